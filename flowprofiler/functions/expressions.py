@@ -21,15 +21,12 @@ def is_floating(dtype: DataType) -> bool:
 
 def finite_or_null(name: str, dtype: DataType) -> Column:
     """The column as double, with NaN and +/-Infinity turned into NULL."""
-    c = F.col(name).cast("double")
-    if not is_floating(dtype):
-        return c
-    return F.when(F.isnan(c) | (F.abs(c) == F.lit(float("inf"))), F.lit(None)).otherwise(c)
+    return F.expr(finite_sql(name, dtype))
 
 
 def filled(name: str, dtype: DataType) -> Column:
     """The column as double, with NULL, NaN and +/-Infinity replaced by 0."""
-    return F.coalesce(finite_or_null(name, dtype), F.lit(0.0))
+    return F.expr(filled_sql(name, dtype))
 
 
 def is_missing(name: str, dtype: DataType) -> Column:
@@ -160,3 +157,21 @@ def with_nearest(df, point: str, centres: str, k: int, n: int, out: str = "_nn")
     ]
     best = options[0] if k == 1 else F.least(*options)
     return staged.withColumn(out, best).drop(*[f"{out}_d{j}" for j in range(k)])
+
+
+def quoted(name: str) -> str:
+    """A column name quoted for a SQL expression string."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def finite_sql(name: str, dtype: DataType) -> str:
+    """SQL text of :func:`finite_or_null`, parsed once on the JVM side."""
+    q = quoted(name)
+    if not is_floating(dtype):
+        return f"CAST({q} AS DOUBLE)"
+    return f"CASE WHEN isnan({q}) OR abs({q}) = double('inf') THEN NULL ELSE CAST({q} AS DOUBLE) END"
+
+
+def filled_sql(name: str, dtype: DataType) -> str:
+    """SQL text of :func:`filled`: NULL, NaN and +/-Infinity become 0."""
+    return f"coalesce({finite_sql(name, dtype)}, 0D)"

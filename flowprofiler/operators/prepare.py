@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     ShortType,
 )
 
-from flowprofiler.functions.expressions import filled, finite_or_null, is_floating
+from flowprofiler.functions.expressions import filled, filled_sql, finite_or_null, finite_sql, is_floating, quoted
 from flowprofiler.functions.names import find_label_column, normalize_name, normalized_names
 
 LABEL = "label"
@@ -147,57 +147,50 @@ def feature_statistics(df: DataFrame, features: list[tuple[str, DataType]], faul
     replaces) and sum_after (the column's sum after filling).  With
     ``faults=False`` the NULL/NaN/Infinity counts are left NULL.
     """
-    aggs: list[Column] = [F.count(F.lit(1)).alias("n_rows")]
+    aggs = ["count(1) AS n_rows"]
     for i, (name, dtype) in enumerate(features):
-        raw = F.col(f"`{name}`")
-        finite = finite_or_null(name, dtype)
-        clean = filled(name, dtype)
+        raw = quoted(name)
+        finite = finite_sql(name, dtype)
+        clean = filled_sql(name, dtype)
         # stddev_pop follows from stddev_samp and the count, so one moment
         # aggregate per column serves both.
         aggs += [
-            F.count(finite).alias(f"v{i}"),
-            F.stddev_samp(finite).alias(f"s{i}"),
-            F.stddev_samp(clean).alias(f"c{i}"),
-            F.sum(clean).alias(f"t{i}"),
+            f"count({finite}) AS v{i}",
+            f"stddev_samp({finite}) AS s{i}",
+            f"stddev_samp({clean}) AS c{i}",
+            f"sum({clean}) AS t{i}",
         ]
-        if faults:
-            floating = is_floating(dtype)
+        if faults and is_floating(dtype):
             aggs += [
-                F.count_if(raw.isNull()).alias(f"n{i}"),
-                (F.count_if(F.isnan(raw)) if floating else F.lit(0).cast("bigint")).alias(f"a{i}"),
-                (F.count_if(raw == F.lit(float("inf"))) if floating else F.lit(0).cast("bigint")).alias(f"i{i}"),
-                (F.count_if(raw == F.lit(float("-inf"))) if floating else F.lit(0).cast("bigint")).alias(f"j{i}"),
+                f"count_if({raw} IS NULL) AS n{i}",
+                f"count_if(isnan({raw})) AS a{i}",
+                f"count_if({raw} = double('inf')) AS i{i}",
+                f"count_if({raw} = double('-inf')) AS j{i}",
             ]
-    wide = df.agg(*aggs)
-
-    def fault(prefix: str, i: int) -> Column:
-        return F.col(f"{prefix}{i}") if faults else F.lit(None).cast("bigint")
-
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("position"),
-                F.lit(name).alias("column_name"),
-                F.col(f"v{i}").alias("n_values"),
-                fault("n", i).alias("n_null"),
-                fault("a", i).alias("n_nan"),
-                fault("i", i).alias("n_pos_inf"),
-                fault("j", i).alias("n_neg_inf"),
-                F.when(F.col(f"v{i}") == 1, F.lit(0.0))
-                .when(F.col(f"v{i}") > 1, F.col(f"s{i}") * F.sqrt((F.col(f"v{i}") - 1) / F.col(f"v{i}")))
-                .alias("stddev_pop"),
-                F.col(f"s{i}").alias("stddev_samp"),
-                F.col(f"c{i}").alias("scale"),
-                (F.col("n_rows") - F.col(f"v{i}")).alias("n_filled"),
-                F.col(f"t{i}").alias("sum_after"),
-            )
-            for i, (name, _) in enumerate(features)
-        ]
+        elif faults:
+            aggs += [f"count_if({raw} IS NULL) AS n{i}", f"0L AS a{i}", f"0L AS i{i}", f"0L AS j{i}"]
+    wide = df.agg(*[F.expr(a) for a in aggs])
+
+    def fault(prefix: str, i: int) -> str:
+        return f"{prefix}{i}" if faults else "CAST(NULL AS BIGINT)"
+
+    def pop(i: int) -> str:
+        return f"CASE WHEN v{i} = 1 THEN 0D WHEN v{i} > 1 THEN s{i} * sqrt((v{i} - 1) / v{i}) END"
+
+    cells = ", ".join(
+        f"{i}, '{name.replace(chr(39), chr(39) * 2)}', v{i}, {fault('n', i)}, {fault('a', i)}, {fault('i', i)}, "
+        f"{fault('j', i)}, {pop(i)}, s{i}, c{i}, n_rows - v{i}, t{i}"
+        for i, (name, _) in enumerate(features)
     )
-    return wide.select("n_rows", F.inline(rows)).select(
-        "position", "column_name", "n_rows", "n_values", "n_null", "n_nan", "n_pos_inf",
-        "n_neg_inf", "stddev_pop", "stddev_samp", "scale", "n_filled", "sum_after",
+    stacked = (
+        f"stack({len(features)}, {cells}) AS (position, column_name, n_values, n_null, n_nan, n_pos_inf, "
+        "n_neg_inf, stddev_pop, stddev_samp, scale, n_filled, sum_after)"
     )
+    return wide.selectExpr("n_rows", stacked).select(
+        F.col("position").cast("int").alias("position"), "column_name", "n_rows", "n_values", "n_null", "n_nan",
+        "n_pos_inf", "n_neg_inf", "stddev_pop", "stddev_samp", "scale", "n_filled", "sum_after",
+    )
+
 
 
 def is_constant(stddev_pop: float | None) -> bool:
@@ -235,12 +228,14 @@ class CleaningPlan:
         items = []
         for n in self.kept:
             s = self.scales.get(n) or 0.0
-            items.append(filled(n, types[n]) / F.lit(s) if s > 0 else F.lit(0.0))
-        return F.array(*items) if items else F.array().cast("array<double>")
+            items.append(f"{filled_sql(n, types[n])} / {float(s)!r}D" if s > 0 else "0D")
+        return F.expr(f"array({', '.join(items)})") if items else F.array().cast("array<double>")
 
     def filled_array(self) -> Column:
         """array<double> of the kept features after cleaning, in schema order."""
-        return F.array(*self.filled_columns()) if self.kept else F.array().cast("array<double>")
+        types = self.types()
+        items = [filled_sql(n, types[n]) for n in self.kept]
+        return F.expr(f"array({', '.join(items)})") if items else F.array().cast("array<double>")
 
 
 def fit_cleaning(

@@ -55,21 +55,25 @@ def _by_group(models: dict) -> dict:
     return out
 
 
-def pick_kernel(models: dict, seed: int, step: int):
-    """Per task, the best candidate row of each model for its next centre."""
-    groups = _by_group(models)
+def pick_kernel(models: dict | None, seed: int, step: int, ks: tuple = ()):
+    """Per task, the best candidate row of each model for its next centre.
+
+    With ``models`` None every group met gets a first centre for each k in
+    ``ks``.
+    """
+    groups = _by_group(models) if models is not None else None
 
     def run(batches):
         best: dict = {}
         for pdf in batches:
             for g, sub in pdf.groupby("_g", sort=False):
-                keys = groups.get(g)
+                keys = groups.get(g) if groups is not None else [(g, k) for k in ks]
                 if not keys:
                     continue
                 x = _points(sub)
                 rid = sub["_rid"].to_numpy()
                 for key in keys:
-                    c = models[key]
+                    c = models[key] if models is not None else None
                     u = _uniform(rid, seed, step, int(key[1]))
                     if c is None:
                         score = np.log(u)
@@ -128,4 +132,32 @@ def lloyd_kernel(models: dict):
     return run
 
 
+def gram_kernel():
+    """Per task and group: row count, coordinate sums and the flattened X'X."""
+
+    def run(batches):
+        acc: dict = {}
+        for pdf in batches:
+            for g, sub in pdf.groupby("_g", sort=False):
+                x = _points(sub)
+                slot = acc.get(g)
+                part = [len(x), x.sum(axis=0), x.T @ x]
+                if slot is None:
+                    acc[g] = part
+                else:
+                    slot[0] += part[0]
+                    slot[1] = slot[1] + part[1]
+                    slot[2] = slot[2] + part[2]
+        yield pd.DataFrame(
+            {
+                "_g": pd.Series(list(acc), dtype=object),
+                "_n": pd.Series([v[0] for v in acc.values()], dtype="int64"),
+                "_s": pd.Series([v[1].tolist() for v in acc.values()], dtype=object),
+                "_q": pd.Series([v[2].ravel().tolist() for v in acc.values()], dtype=object),
+            }
+        )
+
+    return run
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -193,6 +193,16 @@ def feature_statistics(df: DataFrame, features: list[tuple[str, DataType]], faul
 
 
 
+def record_count(df: DataFrame) -> DataFrame:
+    """One row, n_rows: the rows of ``df`` (after sampling, or after cleaning: the same)."""
+    return df.agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def feature_stddev(df: DataFrame, features: list[tuple[str, DataType]]) -> DataFrame:
+    """(column_name, n_values, stddev_pop, stddev_samp) of every feature, in one pass."""
+    return feature_statistics(df, features, faults=False).select("column_name", "n_values", "stddev_pop", "stddev_samp")
+
+
 def is_constant(stddev_pop: float | None) -> bool:
     """A feature is constant when its population stddev is 0 or undefined."""
     return stddev_pop is None or stddev_pop != stddev_pop or stddev_pop == 0.0

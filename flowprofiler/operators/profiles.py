@@ -149,9 +149,7 @@ def fit_profiles(
     pts = _points_frame(points, group_col, features_col)
 
     # First centre of every model: a uniform pick among the group's rows.
-    groups = [r["_g"] for r in pts.select("_g").distinct().collect()]
-    seeds = {(g, kk): None for g in groups for kk in ks}
-    first = _reduce_picks(pts.mapInPandas(_pick_kernel(seeds, seed, 0), _PICK_SCHEMA))
+    first = _reduce_picks(pts.mapInPandas(_pick_kernel(None, seed, 0, tuple(ks)), _PICK_SCHEMA))
     centres = {key: [c] for key, c in first.items()}
 
     # Further centres: D^2-weighted picks, one pass for all models.
@@ -247,3 +245,18 @@ def profile_summary(assigned: DataFrame, group_cols: tuple[str, ...] = ("label",
         F.sum(F.col("distance") * F.col("distance")).alias("within_ss"),
         *extra,
     )
+
+
+def profile_centroids(spark: SparkSession, model: ProfileModel, feature_names, k: int = 3) -> DataFrame:
+    """(label, profile_id, features, centroid) of a fitted model, in scaled units."""
+    return model.centroids(spark, feature_names, k)
+
+
+def fingerprints(assigned: DataFrame, features: list[str], group_cols: tuple[str, ...] = ("label",)) -> DataFrame:
+    """Per (group, profile_id): n_rows and the mean of each of ``features``.
+
+    ``assigned`` carries the features in original units after filling.
+    """
+    return assigned.groupBy(*group_cols, "profile_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), *[F.avg(F.col(f"`{f}`")).alias(f) for f in features]
+    )

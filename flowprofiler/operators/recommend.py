@@ -30,6 +30,8 @@ ACTIONS = (
 
 # A catalogue larger than this is not expanded into literal pairs.
 MAX_CATALOGUE = 10_000
+# Profile and action dictionaries are broadcast up to this many entries.
+MAX_DICTIONARY = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -201,8 +203,8 @@ def fit_recommender(
     n_profiles = profiles.count()
     if n_profiles == 0:
         return None
-    if n_profiles > 1_000_000:
-        raise ValueError("too many profiles for an in-memory profile dictionary")
+    if n_profiles > MAX_DICTIONARY or actions.count() > MAX_DICTIONARY:
+        raise ValueError(f"more than {MAX_DICTIONARY} profiles or actions to index")
     p = profiles.select(F.col("value").alias("profile_key"), F.col("idx").alias("profile_idx"))
     a = actions.select(F.col("value").alias("action"), F.col("idx").alias("action_idx"))
     indexed = ratings.join(F.broadcast(p), "profile_key").join(F.broadcast(a), "action")

@@ -1,0 +1,159 @@
+"""Reference SQL (DuckDB dialect) for the per-feature and catalogue-scoring jobs.
+
+These statements restate, over the ``flow_records`` and
+``signature_centroids`` tables, what the Spark jobs compute, so tests can
+compare the two engines.  They name the candidate features of the
+``flow_records`` table explicitly: its int and double columns other than
+the label, in schema order.
+"""
+
+from __future__ import annotations
+
+# The int and double columns of flow_records, in schema order.
+FLOW_RECORD_FEATURES = (
+    "src_port", "destination_port", "protocol", "flow_duration", "total_fwd_packets", "total_backward_packets",
+    "fwd_packets_length_total", "bwd_packets_length_total", "fwd_packet_length_max", "fwd_packet_length_mean",
+    "bwd_packet_length_mean", "flow_bytes_s", "flow_packets_s", "flow_iat_mean", "flow_iat_max", "fwd_iat_total",
+    "syn_flag_count", "ack_flag_count", "psh_flag_count", "urg_flag_count", "bwd_psh_flags", "fwd_urg_flags",
+    "fwd_avg_bytes_bulk", "init_fwd_win_bytes", "init_bwd_win_bytes", "packet_length_mean", "packet_length_std",
+    "down_up_ratio", "active_mean", "idle_mean",
+)
+
+_AS_DOUBLE = ", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in FLOW_RECORD_FEATURES)
+_NAMES = ", ".join(FLOW_RECORD_FEATURES)
+_QUOTED = ", ".join(f"'{f}'" for f in FLOW_RECORD_FEATURES)
+_ORDER = ", ".join(f"('{f}', {i})" for i, f in enumerate(FLOW_RECORD_FEATURES))
+
+# One row per (flow row, feature) with the raw value as double; rid tells rows apart.
+_LONG = f"""
+w AS (
+  SELECT row_number() OVER () AS rid, flow_uid, label, {_AS_DOUBLE} FROM flow_records
+), u AS (
+  SELECT rid, flow_uid, label, unnest([{_QUOTED}]) AS column_name, unnest([{_NAMES}]) AS v FROM w
+), o AS (SELECT * FROM (VALUES {_ORDER}) AS t(column_name, ord))
+"""
+
+_STATS = f"""
+WITH {_LONG}, st AS (
+  SELECT column_name,
+         count(*) AS n_rows,
+         count(v) FILTER (WHERE isfinite(v)) AS n_values,
+         count(*) FILTER (WHERE v IS NULL) AS n_null,
+         count(*) FILTER (WHERE isnan(v)) AS n_nan,
+         count(*) FILTER (WHERE v = CAST('inf' AS DOUBLE)) AS n_pos_inf,
+         count(*) FILTER (WHERE v = CAST('-inf' AS DOUBLE)) AS n_neg_inf,
+         stddev_pop(v) FILTER (WHERE isfinite(v)) AS stddev_pop,
+         stddev_samp(v) FILTER (WHERE isfinite(v)) AS stddev_samp,
+         stddev_samp(CASE WHEN isfinite(v) THEN v ELSE 0 END) AS scale,
+         sum(CASE WHEN isfinite(v) THEN v ELSE 0 END) AS sum_after
+  FROM u GROUP BY column_name
+)
+"""
+
+RECORD_COUNT_SQL = "SELECT count(*) AS n_input, count(*) AS n_processed FROM flow_records"
+
+FEATURE_STDDEV_SQL = _STATS + "SELECT column_name, n_values, stddev_pop, stddev_samp FROM st"
+
+DROP_CONSTANT_COLUMNS_SQL = (
+    _STATS + "SELECT column_name, stddev_pop, coalesce(stddev_pop = 0, true) AS dropped FROM st"
+)
+
+FEATURE_QUALITY_PROFILE_SQL = (
+    _STATS
+    + "SELECT column_name, n_null, n_nan, n_pos_inf, n_neg_inf, coalesce(stddev_pop = 0, true) AS constant FROM st"
+)
+
+FILL_MISSING_SQL = (
+    _STATS + "SELECT column_name, n_rows, n_rows - n_values AS n_filled, sum_after FROM st WHERE stddev_pop > 0"
+)
+
+FIT_SCALES_SQL = (
+    _STATS
+    + """
+SELECT CAST(row_number() OVER (ORDER BY o.ord) - 1 AS INTEGER) AS position, st.column_name AS feature,
+       st.scale AS stddev
+FROM st JOIN o USING (column_name) WHERE st.stddev_pop > 0
+"""
+)
+
+FILTER_LABELS_SQL = """
+SELECT flow_uid, label FROM flow_records WHERE label IN ('Benign', 'Portscan', 'DDoS-LOIC-HTTP')
+"""
+
+PRESET_SELECTION_SQL = """
+SELECT record_no, label,
+       coalesce(CAST(flow_duration AS DOUBLE), 0) AS flow_duration,
+       coalesce(CAST(destination_port AS DOUBLE), 0) AS destination_port,
+       coalesce(CAST(total_fwd_packets AS DOUBLE), 0) AS total_fwd_packets
+FROM legacy_flows WHERE label IN ('ATTACK', 'BENIGN')
+"""
+
+# Each flow of a catalogue label with its nearest current, complete profile.
+_ASSIGNED = (
+    _STATS
+    + """
+, s AS (
+  SELECT model_version, trim(label) AS label, profile_id, feature, coord, published_at FROM signature_centroids
+), ver AS (
+  SELECT label, model_version,
+         row_number() OVER (PARTITION BY label ORDER BY max(published_at) DESC, model_version DESC) AS rn
+  FROM s GROUP BY label, model_version
+), cur AS (
+  SELECT s.label, s.profile_id, s.feature, s.coord FROM s
+  JOIN ver ON s.label = ver.label AND s.model_version = ver.model_version AND ver.rn = 1
+), cent AS (
+  SELECT cur.* FROM cur JOIN (
+    SELECT label, profile_id FROM cur GROUP BY label, profile_id HAVING count(coord) = count(*)
+  ) k USING (label, profile_id)
+), x AS (
+  SELECT u.rid, u.flow_uid, u.label, u.column_name AS feature,
+         CASE WHEN st.scale > 0 THEN (CASE WHEN isfinite(u.v) THEN u.v ELSE 0 END) / st.scale ELSE 0 END AS x
+  FROM u JOIN st USING (column_name) WHERE st.stddev_pop > 0
+), d AS (
+  SELECT x.rid, x.flow_uid, x.label, c.profile_id, sum((x.x - c.coord) * (x.x - c.coord)) AS sq
+  FROM x JOIN cent c ON x.label = c.label AND x.feature = c.feature
+  GROUP BY x.rid, x.flow_uid, x.label, c.profile_id
+), a AS (
+  SELECT rid, flow_uid, label, arg_min(profile_id, struct_pack(q := sq, p := profile_id)) AS profile_id,
+         sqrt(min(sq)) AS distance
+  FROM d GROUP BY rid, flow_uid, label
+)
+"""
+)
+
+ASSIGN_PROFILES_SQL = _ASSIGNED + "SELECT flow_uid, label, profile_id, distance FROM a"
+
+PROFILE_FINGERPRINTS_SQL = (
+    _ASSIGNED
+    + """
+, f AS (
+  SELECT row_number() OVER () AS rid,
+         coalesce(CAST(flow_duration AS DOUBLE), 0) AS flow_duration,
+         coalesce(CAST(total_fwd_packets AS DOUBLE), 0) AS total_fwd_packets,
+         CASE WHEN isfinite(flow_bytes_s) THEN flow_bytes_s ELSE 0 END AS flow_bytes_s
+  FROM flow_records
+)
+SELECT a.label, a.profile_id, count(*) AS n_rows, avg(f.flow_duration) AS flow_duration,
+       avg(f.total_fwd_packets) AS total_fwd_packets, avg(f.flow_bytes_s) AS flow_bytes_s
+FROM a JOIN f USING (rid) GROUP BY a.label, a.profile_id
+"""
+)
+
+FINGERPRINT_MATRIX_SQL = (
+    "WITH fp AS ("
+    + PROFILE_FINGERPRINTS_SQL
+    + """
+), lf AS (
+  SELECT label, profile_id, unnest(['flow_duration', 'total_fwd_packets', 'flow_bytes_s']) AS feature,
+         unnest([flow_duration, total_fwd_packets, flow_bytes_s]) AS value
+  FROM fp
+)
+SELECT label,
+       list_aggr(list_transform(string_split(feature, '_'), lambda w: upper(w[1]) || lower(w[2:])), 'string_agg', ' ')
+         AS feature_name,
+       max(format('{:,.2f}', value)) FILTER (WHERE profile_id = 0) AS profile_0,
+       max(format('{:,.2f}', value)) FILTER (WHERE profile_id = 1) AS profile_1,
+       max(format('{:,.2f}', value)) FILTER (WHERE profile_id = 2) AS profile_2
+FROM lf GROUP BY label, feature
+"""
+)

@@ -235,7 +235,7 @@ def choose_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
         sizes = [model.sizes.get((g, k, j), 0) for j in range(len(centres))]
         cost = sum(model.errors.get((g, k, j), 0.0) for j in range(len(centres)))
         total = spread[g][1]
-        rows.append((g, int(k), int(sum(1 for n in sizes if n > 0)), float(min(cost, total)), float(total)))
+        rows.append((g, int(k), int(sum(1 for n in sizes if n > 0)), float(cost), float(total)))
     return spark.createDataFrame(rows, "label string, k int, n_clusters int, cost double, total_ss double")
 
 

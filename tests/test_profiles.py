@@ -157,3 +157,37 @@ def test_catalogue_assignment_is_nearest(spark, request, folder):
     got = {r["label"] for r in assigned.select("label").distinct().collect()}
     assert got <= labels_in
     assert assigned.where(F.col("distance") < 0).count() == 0
+
+
+def test_centroids_are_means_of_their_rows(spark, small_dir):
+    points, plan = jobs._profiled_points(spark, small_dir)
+    model = profiles.fit_profiles(points, k=3, seed=42)
+    assigned = profiles.assign_profiles(points, model.frame(spark, 3), k=model.width(3), dim=len(plan.kept))
+    rows = assigned.select("label", "profile_id", "scaled").collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault((r["label"], r["profile_id"]), []).append(r["scaled"])
+    for (label, pid), pts in groups.items():
+        mean = np.mean(np.array(pts), axis=0)
+        centre = model.select(3)[label][pid]
+        assert np.allclose(centre, mean, rtol=1e-4, atol=1e-4)
+
+
+def test_axes_match_numpy_pca(spark):
+    # Made-up correlated points for two labels, each with a dominant direction.
+    rng = np.random.default_rng(3)
+    rows = []
+    for label, direction in (("a", (1.0, 2.0, 0.5)), ("b", (0.0, -1.0, 3.0))):
+        t = rng.normal(size=200)
+        noise = rng.normal(scale=0.1, size=(200, 3))
+        for ti, ni in zip(t, noise):
+            rows.append((label, [float(v) for v in np.array(direction) * ti + ni + 5.0]))
+    df = spark.createDataFrame(rows, "label string, scaled array<double>")
+    loadings = projection.fit_projection(df, ["x", "y", "z"]).collect()
+    for label in ("a", "b"):
+        x = np.array([r[1] for r in rows if r[0] == label])
+        values, vectors = np.linalg.eigh(np.cov(x, rowvar=False))
+        expected = vectors[:, np.argmax(values)]
+        expected = expected if expected[np.argmax(np.abs(expected))] > 0 else -expected
+        got = {r["feature"]: r["loading"] for r in loadings if r["label"] == label and r["component"] == 1}
+        assert np.allclose([got["x"], got["y"], got["z"]], expected, atol=1e-9)

@@ -77,3 +77,25 @@ def test_catalogue_size_is_checked(spark, monkeypatch):
     actions = spark.createDataFrame([(a,) for a in recommend.ACTIONS], "action string")
     with pytest.raises(ValueError, match="more than 2"):
         recommend.catalogue_actions(actions)
+
+
+def test_planted_feature_ranks_first(spark, small_dir):
+    from flowprofiler.operators import features, prepare
+
+    flows = jobs.flows(spark, small_dir).withColumn(
+        "label", F.when(F.col("destination_port") >= 50, "high").otherwise("low")
+    )
+    feats = prepare.numeric_features(flows, exclude=("flow_uid",))
+    ranked = features.top_features(features.feature_importance(flows, feats, key="flow_uid", fraction=1.0)).collect()
+    assert ranked[0]["feature"] == "destination_port"
+    assert ranked[0]["importance"] > 0.9
+    total = sum(r["importance"] for r in features.feature_importance(flows, feats, key="flow_uid").collect())
+    assert total == pytest.approx(1.0)
+
+
+def test_single_label_sample_scores_zero(spark):
+    from flowprofiler.operators import features, prepare
+
+    df = spark.createDataFrame([(i, "only", float(i), float(i % 3)) for i in range(40)], "id long, label string, a double, b double")
+    got = features.feature_importance(df, prepare.numeric_features(df, exclude=("id",)), key="id", fraction=1.0)
+    assert all(r["importance"] == 0.0 for r in got.collect())

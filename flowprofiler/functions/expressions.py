@@ -29,11 +29,6 @@ def filled(name: str, dtype: DataType) -> Column:
     return F.expr(filled_sql(name, dtype))
 
 
-def is_missing(name: str, dtype: DataType) -> Column:
-    """True where cleaning replaces the value: NULL, NaN or +/-Infinity."""
-    return finite_or_null(name, dtype).isNull()
-
-
 def hashed_uniform(*parts: Column | str | int) -> Column:
     """A uniform draw in (0, 1) from the MD5 of the parts joined by ':'.
 
@@ -59,37 +54,6 @@ def hashed_normal(*parts: Column | str | int) -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u_a)) * F.cos(F.lit(2.0 * math.pi) * u_b)
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """Squared Euclidean distance between two equal-length double arrays."""
-    return F.aggregate(
-        F.zip_with(a, b, lambda x, y: (x - y) * (x - y)),
-        F.lit(0.0),
-        lambda acc, v: acc + v,
-    )
-
-
-def dot(a: Column, b: Column) -> Column:
-    """Dot product of two equal-length double arrays."""
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
-
-
-def nearest_centre(point: Column, centres: Column) -> Column:
-    """The nearest of ``centres`` (array of struct<profile_id, centroid>).
-
-    Returns struct<sq_dist double, profile_id int>; ties go to the lowest
-    profile_id because structs compare field by field.
-    """
-    return F.array_min(
-        F.transform(
-            centres,
-            lambda c: F.struct(
-                squared_distance(point, c["centroid"]).alias("sq_dist"),
-                c["profile_id"].alias("profile_id"),
-            ),
-        )
-    )
-
-
 def display_name(c: Column) -> Column:
     """'flow_bytes_s' -> 'Flow Bytes S': underscores to spaces, words capitalized."""
     return F.initcap(F.regexp_replace(c, "_", " "))
@@ -116,8 +80,8 @@ def squared_distance_n(a: Column, b: Column, n: int) -> Column:
     """Squared Euclidean distance over the first ``n`` elements, unrolled.
 
     With the length known on the driver, the sum is plain arithmetic on
-    array elements and stays inside generated code; the lambda-based
-    :func:`squared_distance` is interpreted row by row.
+    array elements and stays inside generated code (lambda functions over
+    arrays would be interpreted row by row).
     """
     if n == 0:
         return F.lit(0.0)

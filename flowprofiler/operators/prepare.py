@@ -335,5 +335,5 @@ __all__ = [
     "require_label", "label_column_report", "numeric_features", "select_numeric_features",
     "feature_schema_report", "feature_statistics", "is_constant", "fit_cleaning",
     "drop_constant_columns", "fill_missing", "clean_flows", "filter_labels",
-    "PRESET_FEATURES", "PRESET_LABELS", "preset_selection", "normalize_name",
+    "PRESET_FEATURES", "PRESET_LABELS", "preset_selection", "normalize_name", "record_count", "feature_stddev",
 ]

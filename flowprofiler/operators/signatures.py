@@ -127,6 +127,14 @@ def signature_version_drift(signatures: DataFrame, older: str, newer: str) -> Da
     )
 
 
+def catalogue_features(centroids: DataFrame) -> list[str]:
+    """The distinct feature names used by any profile of a centroid table."""
+    rows = centroids.select(F.explode("features").alias("feature")).distinct().limit(100_001).collect()
+    if len(rows) > 100_000:
+        raise ValueError("the centroid catalogue names too many features")
+    return sorted(r["feature"] for r in rows)
+
+
 def centroid_catalogue(spark: SparkSession, centroids: DataFrame, kept: list[str] | tuple[str, ...]):
     """Per label, the signature centres mapped onto positions of ``kept`` features.
 

@@ -254,9 +254,17 @@ def signature_version_drift(spark: SparkSession, folder: str) -> DataFrame:
     return sig.signature_version_drift(s, versions[0], versions[-1])
 
 
-def _catalogue_scoring(spark: SparkSession, folder: str):
-    df, plan = _cleaning(spark, folder)
-    centroids = sig.signature_centroids(table(spark, folder, SIGNATURES))
+def _catalogue_scoring(spark: SparkSession, folder: str, restrict: bool = True):
+    """Flows, a cleaning plan, the catalogue and scaled flows.
+
+    With ``restrict`` only the features some catalogue profile uses are
+    read and cleaned, so the Parquet scans prune every other column.
+    """
+    df = flows(spark, folder)
+    centroids = sig.signature_centroids(table(spark, folder, SIGNATURES)).cache()
+    wanted = set(sig.catalogue_features(centroids))
+    others = tuple(n for n, _ in prepare.numeric_features(df) if restrict and n not in wanted)
+    plan = prepare.fit_cleaning(df, exclude=("flow_uid",) + others)
     catalogue = sig.centroid_catalogue(spark, centroids, plan.kept)
     scaled = feat.scale_features(df, plan, keep=("flow_uid",))
     return df, plan, catalogue, scaled
@@ -269,7 +277,7 @@ def assign_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     df, plan, catalogue, _ = _catalogue_scoring(spark, folder)
-    types = plan.types()
+    types = dict(prepare.numeric_features(df))
     points = df.select(
         "label",
         plan.scaled_array().alias("scaled"),
@@ -295,7 +303,8 @@ def fit_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_flows(spark: SparkSession, folder: str) -> DataFrame:
-    df, plan, catalogue, scaled = _catalogue_scoring(spark, folder)
+    # The axes span every kept feature, so nothing is pruned here.
+    df, plan, catalogue, scaled = _catalogue_scoring(spark, folder, restrict=False)
     chosen = _signature_labels(spark, folder, df)
     points = prepare.filter_labels(scaled, chosen).persist(StorageLevel.MEMORY_AND_DISK)
     loadings = projection.fit_projection(points, list(plan.kept))

@@ -20,7 +20,7 @@ from flowprofiler.functions.names import normalized_names
 from flowprofiler.operators import features as feat
 from flowprofiler.operators import labels as lab
 from flowprofiler.operators import prepare, profiles, projection, recommend, report, sampling, stability
-from flowprofiler.operators.prepare import PRESET_FEATURES, PRESET_LABELS, CleaningPlan
+from flowprofiler.operators.prepare import PRESET_FEATURES, CleaningPlan
 
 RESULT_TABLES = (
     "labels",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,17 +37,3 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return job_folder(spark, *parts, uuid.uuid4().hex)
 
 
-def local_path(uri: str) -> str:
-    """The file-system path of a ``file:`` URI or plain path."""
-    return uri[len("file:"):] if uri.startswith("file:") else uri
-
-
-def exists(spark: SparkSession, uri: str) -> bool:
-    """Whether a path exists, through Hadoop's file system so any URI works."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    return path.getFileSystem(conf).exists(path)
-
-
-__all__ = ["shared_root", "job_folder", "fresh_folder", "local_path", "exists", "os"]

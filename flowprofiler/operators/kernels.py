@@ -160,4 +160,58 @@ def gram_kernel():
     return run
 
 
+def score_kernel(groups: dict, group_col: str, point_col: str, assign: bool, project: bool):
+    """Per row: the nearest centre of its group and/or its projection on the group's axes.
+
+    ``groups`` maps a group value to a dict with ``positions`` (indexes of
+    the point's coordinates to use, or None for all), ``ids`` and ``centres``
+    (k x d, ordered by id) and ``axes`` (rows are axes over all coordinates).
+    Rows of other groups are dropped when assigning.  Ties go to the first,
+    lowest id.
+    """
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            n = len(pdf)
+            keep = np.zeros(n, dtype=bool)
+            pid = np.zeros(n, dtype=np.int32)
+            dist = np.zeros(n)
+            pc1 = np.full(n, np.nan)
+            pc2 = np.full(n, np.nan)
+            has2 = np.zeros(n, dtype=bool)
+            labels = pdf[group_col].to_numpy()
+            for g, pos in pd.Series(np.arange(n)).groupby(labels, sort=False).groups.items():
+                spec = groups.get(g)
+                if spec is None:
+                    continue
+                rows = np.asarray(pos)
+                x = np.vstack(pdf[point_col].to_numpy()[rows])
+                keep[rows] = True
+                if assign:
+                    sub = x if spec["positions"] is None else x[:, spec["positions"]]
+                    d2 = _sq_dists(sub, spec["centres"])
+                    j = d2.argmin(axis=1)
+                    pid[rows] = spec["ids"][j]
+                    dist[rows] = np.sqrt(d2[np.arange(len(j)), j])
+                if project:
+                    axes = spec["axes"]
+                    pc1[rows] = x @ axes[0]
+                    if len(axes) > 1:
+                        pc2[rows] = x @ axes[1]
+                        has2[rows] = True
+            out = pdf.loc[keep].copy()
+            if assign:
+                out["profile_id"] = pid[keep]
+                out["distance"] = dist[keep]
+            if project:
+                out["pc1"] = pc1[keep]
+                # NaN reaches Spark as NULL: no second axis.
+                out["pc2"] = np.where(has2[keep], pc2[keep], np.nan)
+            yield out
+
+    return run
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -32,11 +32,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from flowprofiler.functions.expressions import with_nearest
 from flowprofiler.operators.kernels import lloyd_kernel as _lloyd_kernel
 from flowprofiler.operators.kernels import pick_kernel as _pick_kernel
-from flowprofiler.operators.joins import join_small
+from flowprofiler.operators.kernels import score_kernel
 
 _PICK_SCHEMA = "_g string, _k int, _score double, _c array<double>"
 _LLOYD_SCHEMA = "_g string, _k int, _j int, _n bigint, _sse double, _s array<double>"
@@ -59,15 +59,6 @@ class ProfileModel:
         """Group value -> centres of the model with that k."""
         return {key[0]: c for key, c in self.centres.items() if key[1] == k}
 
-    def frame(self, spark: SparkSession, k: int) -> DataFrame:
-        """One row per group: the group column and ``centres``,
-        array<struct<profile_id int, centroid array<double>>>, padded with
-        NULL centroids to a common length."""
-        return centres_frame(spark, f"`{self.group_col}` string", {(g,): c for g, c in self.select(k).items()})
-
-    def width(self, k: int) -> int:
-        return max((len(c) for c in self.select(k).values()), default=0)
-
     def centroids(self, spark: SparkSession, feature_names, k: int) -> DataFrame:
         """One row per (group, profile_id): features and centroid arrays."""
         names = [str(n) for n in feature_names]
@@ -92,19 +83,6 @@ class ProfileModel:
         )
 
 
-def centres_frame(spark: SparkSession, group_schema: str, centres: dict) -> DataFrame:
-    """One row per group with its centres, padded with NULL centroids to a common length."""
-    width = max((len(a) for a in centres.values()), default=0)
-    rows = [
-        (*key, [(int(i), [float(x) for x in c]) for i, c in enumerate(arr)]
-         + [(int(i), None) for i in range(len(arr), width)])
-        for key, arr in centres.items()
-    ]
-    return spark.createDataFrame(
-        rows, f"{group_schema}, centres array<struct<profile_id:int, centroid:array<double>>>"
-    )
-
-
 def _reduce_picks(partials: DataFrame) -> dict:
     rows = partials.groupBy("_g", "_k").agg(F.max_by("_c", "_score").alias("_c")).collect()
     return {(r["_g"], r["_k"]): np.asarray(r["_c"], dtype=float) for r in rows}
@@ -215,27 +193,22 @@ def group_spread(points: DataFrame, group_col: str = "label", features_col: str
 
 
 def assign_profiles(
-    points: DataFrame,
-    model_frame: DataFrame,
-    group_cols: tuple[str, ...] = ("label",),
-    features_col: str = "scaled",
-    known_groups: int | None = None,
-    k: int = 3,
-    dim: int | None = None,
+    points: DataFrame, centres: dict, group_col: str = "label", features_col: str = "scaled"
 ) -> DataFrame:
     """Add ``profile_id`` and ``distance``: the nearest centre of the row's own group.
 
-    ``model_frame`` has the group columns and ``centres`` (exactly ``k``
-    entries per group, NULL-padded, ``dim`` coordinates each).  Rows whose
-    group has no centres drop out.  Ties go to the lowest profile id.  The
-    distances are plain column arithmetic inside generated code.
+    ``centres`` maps a group value to its centres (k x d, row i is profile
+    i), e.g. ``model.select(3)``.  Rows whose group has no centres drop out;
+    ties go to the lowest profile id.  A NumPy kernel scores each task's rows
+    against the few centres it closes over; every other column passes
+    through.
     """
-    joined = join_small(points, model_frame, on=list(group_cols), how="inner", known_rows=known_groups)
-    return with_nearest(joined, features_col, "centres", k, dim).select(
-        *[F.col(f"`{c}`") for c in points.columns],
-        F.col("_nn.profile_id").alias("profile_id"),
-        F.sqrt(F.col("_nn.sq_dist")).alias("distance"),
-    )
+    groups = {
+        g: {"positions": None, "ids": np.arange(len(c), dtype=np.int32), "centres": np.asarray(c, dtype=float)}
+        for g, c in centres.items()
+    }
+    schema = StructType(points.schema.fields + [StructField("profile_id", IntegerType()), StructField("distance", DoubleType())])
+    return points.mapInPandas(score_kernel(groups, group_col, features_col, assign=True, project=False), schema)
 
 
 def profile_summary(assigned: DataFrame, group_cols: tuple[str, ...] = ("label",), extra: list[Column] = ()) -> DataFrame:

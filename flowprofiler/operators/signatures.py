@@ -8,11 +8,13 @@ grouping or a window partitioned by label, never a pass over all pairs.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from flowprofiler.functions.expressions import with_nearest
-from flowprofiler.operators.joins import bounded_rows, join_small
+from flowprofiler.operators.joins import bounded_rows
+from flowprofiler.operators.kernels import score_kernel
 from flowprofiler.operators.labels import strip_ws
 
 LATEST_SIGNATURES_SQL = """
@@ -135,68 +137,40 @@ def catalogue_features(centroids: DataFrame) -> list[str]:
     return sorted(r["feature"] for r in rows)
 
 
-def centroid_catalogue(spark: SparkSession, centroids: DataFrame, kept: list[str] | tuple[str, ...]):
+def centroid_catalogue(spark: SparkSession, centroids: DataFrame, kept: list[str] | tuple[str, ...]) -> dict:
     """Per label, the signature centres mapped onto positions of ``kept`` features.
 
-    Returns (frame, width, dim): frame has (label, positions array<int>,
-    centres array<struct<profile_id, centroid>> padded to ``width``), where
-    ``positions`` index each signature feature in ``kept`` (a feature absent
-    from the flows is skipped).  Centroid rows are few (labels x profiles);
-    their count is checked before they are gathered.
+    Returns label -> {positions, ids, centres}: ``positions`` index each
+    signature feature (sorted by name) in ``kept`` (a feature absent from the
+    flows is skipped), ``ids`` are the profile ids in ascending order and
+    ``centres`` the matching coordinates.  Centroid rows are few (labels x
+    profiles); their count is checked before they are gathered.
     """
-    n = bounded_rows(centroids)
-    if n is None:
+    if bounded_rows(centroids) is None:
         raise ValueError("the centroid catalogue is too large to score flows against")
     pos = {f: i for i, f in enumerate(kept)}
     by_label: dict = {}
     for r in centroids.collect():
-        feats = [f for f in r["features"] if f in pos]
-        coords = [c for f, c in zip(r["features"], r["centroid"]) if f in pos]
-        entry = by_label.setdefault(r["label"], {"positions": [pos[f] for f in feats], "centres": []})
-        entry["centres"].append((int(r["profile_id"]), [float(c) for c in coords]))
-    width = max((len(e["centres"]) for e in by_label.values()), default=0)
-    dim = max((len(e["positions"]) for e in by_label.values()), default=0)
-    rows = []
+        pairs = [(f, c) for f, c in zip(r["features"], r["centroid"]) if f in pos]
+        entry = by_label.setdefault(r["label"], {"positions": [pos[f] for f, _ in pairs], "rows": []})
+        entry["rows"].append((int(r["profile_id"]), [float(c) for _, c in pairs]))
+    catalogue = {}
     for label, e in by_label.items():
-        centres = sorted(e["centres"])
-        # Pad positions and coordinates to a common length with a zero slot.
-        extra = dim - len(e["positions"])
-        positions = e["positions"] + [-1] * extra
-        centres = [(pid, c + [0.0] * extra) for pid, c in centres]
-        centres += [(-1, None)] * (width - len(centres))
-        rows.append((label, positions, centres))
-    frame = spark.createDataFrame(
-        rows, "label string, positions array<int>, centres array<struct<profile_id:int, centroid:array<double>>>"
-    )
-    return frame, width, dim
+        rows = sorted(e["rows"])
+        catalogue[label] = {
+            "positions": np.asarray(e["positions"], dtype=np.int64),
+            "ids": np.asarray([pid for pid, _ in rows], dtype=np.int32),
+            "centres": np.asarray([c for _, c in rows], dtype=float).reshape(len(rows), len(e["positions"])),
+        }
+    return catalogue
 
 
-def score_against_catalogue(
-    scaled: DataFrame, catalogue, features_col: str = "scaled", label_col: str = "label"
-) -> DataFrame:
+def score_against_catalogue(scaled: DataFrame, catalogue: dict, features_col: str = "scaled", label_col: str = "label") -> DataFrame:
     """Add profile_id and distance: each flow's nearest catalogue profile of its label.
 
-    ``catalogue`` is the triple from :func:`centroid_catalogue`.  Labels match
-    exactly (the catalogue's labels are trimmed, the flows' are not); flows
-    of other labels drop out.  Ties go to the lowest profile id.
+    Labels match exactly (the catalogue's labels are trimmed, the flows'
+    are not); flows of other labels drop out.  Ties go to the lowest profile
+    id.  The catalogue is small and travels with the task code.
     """
-    frame, width, dim = catalogue
-    joined = join_small(scaled, frame.withColumnRenamed("label", label_col), on=label_col, how="inner")
-    picked = joined.withColumn(
-        "_pt",
-        F.array(
-            *[
-                F.when(F.col("positions")[i] >= 0, F.col(features_col)[F.greatest(F.col("positions")[i], F.lit(0))])
-                .otherwise(F.lit(0.0))
-                for i in range(dim)
-            ]
-        )
-        if dim
-        else F.array().cast("array<double>"),
-    )
-    out = with_nearest(picked, "_pt", "centres", width, dim)
-    return out.select(
-        *[F.col(f"`{c}`") for c in scaled.columns],
-        F.col("_nn.profile_id").alias("profile_id"),
-        F.sqrt(F.col("_nn.sq_dist")).alias("distance"),
-    )
+    schema = StructType(scaled.schema.fields + [StructField("profile_id", IntegerType()), StructField("distance", DoubleType())])
+    return scaled.mapInPandas(score_kernel(catalogue, label_col, features_col, assign=True, project=False), schema)

@@ -308,9 +308,9 @@ def project_flows(spark: SparkSession, folder: str) -> DataFrame:
     chosen = _signature_labels(spark, folder, df)
     points = prepare.filter_labels(scaled, chosen).persist(StorageLevel.MEMORY_AND_DISK)
     loadings = projection.fit_projection(points, list(plan.kept))
-    axes = projection.axes_frame(spark, loadings, list(plan.kept))
+    axes = projection.axes_by_group(loadings, list(plan.kept))
     assigned = sig.score_against_catalogue(points, catalogue)
-    return projection.project_flows(assigned, axes, len(plan.kept)).select(
+    return projection.project_flows(assigned, axes).select(
         "flow_uid", "label", "profile_id", "pc1", "pc2"
     )
 

@@ -174,19 +174,16 @@ def profile_flows(
         return _empty_run(spark, mode, plan, n_records, fp_features, labels_df, top, scales, summary, cached)
 
     model = profiles.fit_profiles(scaled, "label", "scaled", k=k, seed=seed)
-    width = model.width(k)
     centroids = model.centroids(spark, plan.kept, k).cache()
     cached.append(centroids)
-    assigned = profiles.assign_profiles(
-        scaled, model.frame(spark, k), features_col="scaled", known_groups=len(profiled_names), k=width, dim=dim
-    )
+    assigned = profiles.assign_profiles(scaled, model.select(k), "label", "scaled")
     fingerprints = assigned.groupBy("label", "profile_id").agg(F.count(F.lit(1)).alias("n_rows"), *fp_cols)
 
     loadings = projection.fit_projection(scaled, list(plan.kept))
-    axes = projection.axes_frame(spark, loadings, list(plan.kept))
-    projected = projection.project_flows(
-        assigned, axes, dim, known_groups=len(profiled_names)
-    ).select("label", *[F.col(c) for c in keep], "profile_id", "pc1", "pc2")
+    axes = projection.axes_by_group(loadings, list(plan.kept))
+    projected = projection.project_flows(assigned, axes).select(
+        "label", *[F.col(c) for c in keep], "profile_id", "pc1", "pc2"
+    )
 
     attack = recommend.attack_profiles(centroids.select("label", "profile_id"))
     pairs = recommend.candidate_actions(attack, list(recommend.ACTIONS))

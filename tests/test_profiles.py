@@ -50,7 +50,7 @@ def test_groups_are_fitted_independently(spark):
 def test_assignment_matches_fitted_sizes(spark):
     df = _blobs(spark).cache()
     model = profiles.fit_profiles(df, k=3)
-    assigned = profiles.assign_profiles(df, model.frame(spark, 3), k=model.width(3), dim=2)
+    assigned = profiles.assign_profiles(df, model.select(3))
     counts = {r["profile_id"]: r["count"] for r in assigned.groupBy("profile_id").count().collect()}
     assert counts == {0: 4, 1: 4, 2: 4}
 
@@ -70,8 +70,8 @@ def test_index_order(spark):
 def test_projection_does_not_centre(spark):
     df = spark.createDataFrame([("l", [10.0, 5.0]), ("l", [11.0, 5.0]), ("l", [12.0, 5.0])], "label string, scaled array<double>")
     loadings = projection.fit_projection(df, ["x", "y"])
-    axes = projection.axes_frame(spark, loadings, ["x", "y"])
-    pcs = projection.project_flows(df, axes, 2).orderBy("pc1").collect()
+    axes = projection.axes_by_group(loadings, ["x", "y"])
+    pcs = projection.project_flows(df, axes).orderBy("pc1").collect()
     assert [round(r["pc1"], 9) for r in pcs] == [10.0, 11.0, 12.0]
 
 
@@ -93,8 +93,8 @@ def test_one_feature_gives_no_second_component(spark):
     df = spark.createDataFrame([("l", [1.0]), ("l", [2.0]), ("l", [4.0])], "label string, scaled array<double>")
     loadings = projection.fit_projection(df, ["x"])
     assert {r["component"] for r in loadings.collect()} == {1}
-    axes = projection.axes_frame(spark, loadings, ["x"])
-    assert all(r["pc2"] is None for r in projection.project_flows(df, axes, 1).collect())
+    axes = projection.axes_by_group(loadings, ["x"])
+    assert all(r["pc2"] is None for r in projection.project_flows(df, axes).collect())
 
 
 def test_near_centroids_stability_matches_closed_form(spark):
@@ -162,7 +162,7 @@ def test_catalogue_assignment_is_nearest(spark, request, folder):
 def test_centroids_are_means_of_their_rows(spark, small_dir):
     points, plan = jobs._profiled_points(spark, small_dir)
     model = profiles.fit_profiles(points, k=3, seed=42)
-    assigned = profiles.assign_profiles(points, model.frame(spark, 3), k=model.width(3), dim=len(plan.kept))
+    assigned = profiles.assign_profiles(points, model.select(3))
     rows = assigned.select("label", "profile_id", "scaled").collect()
     groups = {}
     for r in rows:

@@ -91,16 +91,6 @@ def squared_distance_n(a: Column, b: Column, n: int) -> Column:
     return total
 
 
-def dot_n(a: Column, b: Column, n: int) -> Column:
-    """Dot product over the first ``n`` elements, unrolled."""
-    if n == 0:
-        return F.lit(0.0)
-    total = a[0] * b[0]
-    for i in range(1, n):
-        total = total + a[i] * b[i]
-    return total
-
-
 def with_nearest(df, point: str, centres: str, k: int, n: int, out: str = "_nn"):
     """Add ``out``: the nearest of up to ``k`` centres of ``centres``.
 

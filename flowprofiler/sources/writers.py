@@ -10,14 +10,22 @@ from flowprofiler.functions.names import normalized_names
 from flowprofiler.sources.readers import load_flows
 
 
-def write_table(df: DataFrame, path: str, small: bool = False, partition_by: str | None = None) -> None:
+def write_table(
+    df: DataFrame, path: str, small: bool = False, partition_by: str | None = None, compact: bool = False
+) -> None:
     """Write Parquet to ``path``, replacing earlier output.
 
     ``small`` tables (bounded by features, labels or profiles) go to one
-    file; ``partition_by`` splits a large table into one folder per value
-    without a shuffle (each task writes the values it holds).
+    file.  ``partition_by`` splits a large table into one folder per value;
+    by default without a shuffle, each task writing the values it holds
+    (up to tasks x values files).  ``compact`` first rebalances rows by the
+    partition value -- one shuffle, after which adaptive execution splits a
+    value holding most rows into several tasks and merges small ones -- for
+    fewer, evenly sized files.
     """
     out = df.coalesce(1) if small else df
+    if compact and partition_by:
+        out = out.hint("rebalance", partition_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -34,7 +42,12 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
 
 
 def ingest_flows(
-    spark: SparkSession, source: str, out: str, format: str = "parquet", schema: StructType | None = None
+    spark: SparkSession,
+    source: str,
+    out: str,
+    format: str = "parquet",
+    schema: StructType | None = None,
+    compact: bool = False,
 ) -> DataFrame:
     """Load a flow export, normalize names, require a label, store it partitioned by label.
 
@@ -47,7 +60,7 @@ def ingest_flows(
     normalized = raw.toDF(*normalized_names(raw.columns))
     if "label" not in normalized.columns:
         raise ValueError(f"the label column is missing from {source}")
-    write_table(normalized, out, partition_by="label")
+    write_table(normalized, out, partition_by="label", compact=compact)
     stored = read_partitioned(spark, out, _label_last(normalized.schema))
     return stored.groupBy("label").agg(F.count(F.lit(1)).alias("n_rows"))
 

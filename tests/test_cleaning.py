@@ -124,3 +124,13 @@ def test_schema_report_counts_nulls_not_nan(spark):
     rows = {r["column_name"]: r for r in readers.schema_report(df).collect()}
     assert rows["a"]["n_null"] == 0 and rows["b"]["n_null"] == 1
     assert rows["a"]["data_type"] == "double" and rows["a"]["n_rows"] == 2
+
+
+def test_compact_partitioned_write_keeps_every_row(spark, small_dir):
+    from flowprofiler.sources import writers
+    from flowprofiler.sources.storage import fresh_folder
+
+    out = fresh_folder(spark, "compact-test")
+    got = writers.ingest_flows(spark, f"{small_dir}/flow_records.parquet", out, compact=True)
+    expected = jobs.label_counts(spark, small_dir)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)

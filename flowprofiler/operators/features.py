@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
@@ -60,20 +61,25 @@ def feature_importance(
     spark = df.sparkSession
     names = [n for n, _ in features]
     sample = training_sample(df.where(F.col(label).isNotNull()), fraction=fraction, seed=seed, key=key)
+    # The sample is read by the label indexer, the split finder and the
+    # binning pass; persisting it makes that one scan of the flows.
     points = sample.select(
         F.col(label).alias("label"),
         array_to_vector(F.array(*[filled(n, t) for n, t in features])).alias("features"),
-    )
-    indexed = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc").fit(points)
-    n_classes = len(indexed.labels)
-    if n_classes < 2 or not names:
-        values = [0.0] * len(names)
-    else:
-        tree = DecisionTreeClassifier(
-            featuresCol="features", labelCol="label_idx", maxDepth=max_depth, maxBins=max_bins,
-            impurity="gini", seed=seed,
-        ).fit(indexed.transform(points))
-        values = [float(v) for v in tree.featureImportances.toArray()]
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        indexed = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc").fit(points)
+        n_classes = len(indexed.labels)
+        if n_classes < 2 or not names:
+            values = [0.0] * len(names)
+        else:
+            tree = DecisionTreeClassifier(
+                featuresCol="features", labelCol="label_idx", maxDepth=max_depth, maxBins=max_bins,
+                impurity="gini", seed=seed,
+            ).fit(indexed.transform(points))
+            values = [float(v) for v in tree.featureImportances.toArray()]
+    finally:
+        points.unpersist()
     return spark.createDataFrame(list(zip(names, values)), "feature string, importance double")
 
 

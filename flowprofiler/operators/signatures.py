@@ -174,3 +174,40 @@ def score_against_catalogue(scaled: DataFrame, catalogue: dict, features_col: st
     """
     schema = StructType(scaled.schema.fields + [StructField("profile_id", IntegerType()), StructField("distance", DoubleType())])
     return scaled.mapInPandas(score_kernel(catalogue, label_col, features_col, assign=True, project=False), schema)
+
+
+def match_catalogue(fitted: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """(label, profile_id, catalogue_profile_id, n_shared, distance) per fitted profile.
+
+    Both tables hold (label, profile_id, features, centroid) in the same
+    scaled units.  Each fitted profile of a catalogue label is matched with
+    the nearest catalogue profile of that label, by Euclidean distance over
+    the features both describe (ties to the lower catalogue id).  Both sides
+    are unnested to one row per coordinate and joined on (label, feature);
+    the sizes are labels x profiles x features.
+    """
+
+    def long(df: DataFrame, prefix: str) -> DataFrame:
+        return df.select(
+            "label",
+            F.col("profile_id").alias(f"{prefix}_id"),
+            F.inline(F.arrays_zip(F.col("features").alias("feature"), F.col("centroid").alias("coord"))),
+        ).withColumnRenamed("coord", f"{prefix}_coord")
+
+    pairs = long(fitted, "fit").join(long(catalogue, "cat"), on=["label", "feature"], how="inner")
+    dist = pairs.groupBy("label", "fit_id", "cat_id").agg(
+        F.count(F.lit(1)).alias("n_shared"),
+        F.sqrt(F.sum((F.col("fit_coord") - F.col("cat_coord")) ** 2)).alias("distance"),
+    )
+    w = Window.partitionBy("label", "fit_id").orderBy("distance", "cat_id")
+    return (
+        dist.withColumn("_rn", F.row_number().over(w))
+        .where(F.col("_rn") == 1)
+        .select(
+            "label",
+            F.col("fit_id").alias("profile_id"),
+            F.col("cat_id").alias("catalogue_profile_id"),
+            "n_shared",
+            "distance",
+        )
+    )

@@ -225,6 +225,19 @@ def profile_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return model.centroids(spark, plan.kept, 3)
 
 
+def catalogue_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each profile fitted on the flows against the nearest published profile of its label.
+
+    Small distances say the published signatures still describe current
+    traffic; large ones flag a label whose behaviour has moved.
+    """
+    points, plan = _profiled_points(spark, folder)
+    model = profiles.fit_profiles(points, k=3, seed=42)
+    fitted = model.centroids(spark, plan.kept, 3)
+    published = sig.signature_centroids(table(spark, folder, SIGNATURES))
+    return sig.match_catalogue(fitted, published)
+
+
 def choose_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     points, _ = _profiled_points(spark, folder)
     ks = list(range(2, 9))

@@ -191,3 +191,21 @@ def test_axes_match_numpy_pca(spark):
         expected = expected if expected[np.argmax(np.abs(expected))] > 0 else -expected
         got = {r["feature"]: r["loading"] for r in loadings if r["label"] == label and r["component"] == 1}
         assert np.allclose([got["x"], got["y"], got["z"]], expected, atol=1e-9)
+
+
+def test_catalogue_match_is_brute_force_nearest(spark):
+    from flowprofiler.operators import signatures
+
+    fitted = spark.createDataFrame(
+        [("L", 0, ["a", "b", "c"], [0.0, 0.0, 9.0]), ("L", 1, ["a", "b", "c"], [5.0, 5.0, 9.0]), ("M", 0, ["a"], [1.0])],
+        "label string, profile_id int, features array<string>, centroid array<double>",
+    )
+    published = spark.createDataFrame(
+        [("L", 0, ["a", "b"], [4.0, 4.0]), ("L", 2, ["a", "b"], [0.5, 0.0]), ("N", 0, ["a"], [0.0])],
+        "label string, profile_id int, features array<string>, centroid array<double>",
+    )
+    got = {(r["label"], r["profile_id"]): (r["catalogue_profile_id"], r["n_shared"], r["distance"])
+           for r in signatures.match_catalogue(fitted, published).collect()}
+    assert set(got) == {("L", 0), ("L", 1)}
+    assert got[("L", 0)][:2] == (2, 2) and abs(got[("L", 0)][2] - 0.5) < 1e-12
+    assert got[("L", 1)][:2] == (0, 2) and abs(got[("L", 1)][2] - np.sqrt(2.0)) < 1e-12

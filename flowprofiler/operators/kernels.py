@@ -36,8 +36,20 @@ def _uniform(row_ids: np.ndarray, seed: int, step: int, variant: int) -> np.ndar
     return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
 
 
+def _matrix(pdf: pd.DataFrame, point: str | list) -> np.ndarray:
+    """The rows' points as an n x d matrix.
+
+    ``point`` names either d scalar columns (one block copy) or one array
+    column (one NumPy array per row, stacked).
+    """
+    if isinstance(point, list):
+        return pdf[point].to_numpy(dtype=np.float64)
+    return np.vstack(pdf[point].to_numpy()) if len(pdf) else np.empty((0, 0))
+
+
 def _points(pdf: pd.DataFrame) -> np.ndarray:
-    return np.vstack(pdf["_p"].to_numpy()) if len(pdf) else np.empty((0, 0))
+    cols = [c for c in pdf.columns if c.startswith("_x")]
+    return _matrix(pdf, cols) if cols else _matrix(pdf, "_p")
 
 
 def _sq_dists(x: np.ndarray, c: np.ndarray) -> np.ndarray:
@@ -160,14 +172,15 @@ def gram_kernel():
     return run
 
 
-def score_kernel(groups: dict, group_col: str, point_col: str, assign: bool, project: bool):
+def score_kernel(groups: dict, group_col: str, point_col, assign: bool, project: bool, drop_point: bool = False):
     """Per row: the nearest centre of its group and/or its projection on the group's axes.
 
     ``groups`` maps a group value to a dict with ``positions`` (indexes of
     the point's coordinates to use, or None for all), ``ids`` and ``centres``
     (k x d, ordered by id) and ``axes`` (rows are axes over all coordinates).
-    Rows of other groups are dropped when assigning.  Ties go to the first,
-    lowest id.
+    ``point_col`` is an array column or a list of scalar columns; with
+    ``drop_point`` those columns are left out of the output.  Rows of other
+    groups are dropped.  Ties go to the first, lowest id.
     """
 
     def run(batches):
@@ -187,7 +200,7 @@ def score_kernel(groups: dict, group_col: str, point_col: str, assign: bool, pro
                 if spec is None:
                     continue
                 rows = np.asarray(pos)
-                x = np.vstack(pdf[point_col].to_numpy()[rows])
+                x = _matrix(pdf.iloc[rows], point_col)
                 keep[rows] = True
                 if assign:
                     sub = x if spec["positions"] is None else x[:, spec["positions"]]
@@ -195,13 +208,14 @@ def score_kernel(groups: dict, group_col: str, point_col: str, assign: bool, pro
                     j = d2.argmin(axis=1)
                     pid[rows] = spec["ids"][j]
                     dist[rows] = np.sqrt(d2[np.arange(len(j)), j])
-                if project:
+                if project and spec.get("axes") is not None:
                     axes = spec["axes"]
                     pc1[rows] = x @ axes[0]
                     if len(axes) > 1:
                         pc2[rows] = x @ axes[1]
                         has2[rows] = True
-            out = pdf.loc[keep].copy()
+            dropped = (point_col if isinstance(point_col, list) else [point_col]) if drop_point else []
+            out = pdf.loc[keep, [c for c in pdf.columns if c not in dropped]].copy()
             if assign:
                 out["profile_id"] = pid[keep]
                 out["distance"] = dist[keep]

@@ -100,9 +100,20 @@ def _reduce_lloyd(partials: DataFrame) -> list:
     )
 
 
-def _points_frame(points: DataFrame, group_col: str, features_col: str) -> DataFrame:
+def feature_dim(points: DataFrame, features_col: str) -> int:
+    """The length of the array column, read from one row."""
+    row = points.select(F.size(F.col(features_col)).alias("n")).first()
+    return int(row["n"]) if row is not None else 0
+
+
+def coordinates(features_col: str, dim: int, prefix: str = "_x") -> list[Column]:
+    """The array's elements as scalar columns, so task kernels receive one block per batch."""
+    return [F.expr(f"{features_col}[{i}]").alias(f"{prefix}{i}") for i in range(dim)]
+
+
+def _points_frame(points: DataFrame, group_col: str, features_col: str, dim: int) -> DataFrame:
     return (
-        points.select(F.col(group_col).cast("string").alias("_g"), F.col(features_col).alias("_p"))
+        points.select(F.col(group_col).cast("string").alias("_g"), *coordinates(features_col, dim))
         .where(F.col("_g").isNotNull())
         .withColumn("_rid", F.monotonically_increasing_id())
     )
@@ -116,15 +127,17 @@ def fit_profiles(
     seed: int = 42,
     max_iter: int = 20,
     tol: float = 1e-4,
+    dim: int | None = None,
 ) -> ProfileModel:
     """Fit k-means for every group value, all groups sharing each pass.
 
-    ``points`` holds the group column and an array<double> column; persist
-    it first, since every pass reads it.  A list for ``k`` fits one model
-    per (group, k), for sweeps.
+    ``points`` holds the group column and an array<double> column of
+    ``dim`` elements; persist it first, since every pass reads it.  A list
+    for ``k`` fits one model per (group, k), for sweeps.
     """
     ks = [int(v) for v in (k if isinstance(k, (list, tuple)) else [k])]
-    pts = _points_frame(points, group_col, features_col)
+    dim = feature_dim(points, features_col) if dim is None else dim
+    pts = _points_frame(points, group_col, features_col, dim)
 
     # First centre of every model: a uniform pick among the group's rows.
     first = _reduce_picks(pts.mapInPandas(_pick_kernel(None, seed, 0, tuple(ks)), _PICK_SCHEMA))
@@ -180,14 +193,10 @@ def group_spread(points: DataFrame, group_col: str = "label", features_col: str
     Two light passes -- the mean per group, then squared distances to it --
     so the total has no cancellation error.
     """
-    pts = _points_frame(points, group_col, features_col)
-    means = {
-        r["_g"]: np.asarray(r["_m"], dtype=float)
-        for r in pts.groupBy("_g")
-        .agg(vector_to_array(Summarizer.mean(array_to_vector(F.col("_p")))).alias("_m"))
-        .collect()
-    }
-    one = {(g, 1): m[None, :] for g, m in means.items()}
+    dim = feature_dim(points, features_col)
+    pts = _points_frame(points, group_col, features_col, dim)
+    sums = pts.groupBy("_g").agg(*[F.avg(f"_x{i}").alias(f"_m{i}") for i in range(dim)]).collect()
+    one = {(r["_g"], 1): np.array([[r[f"_m{i}"] for i in range(dim)]], dtype=float) for r in sums}
     rows = _reduce_lloyd(pts.mapInPandas(_lloyd_kernel(one), _LLOYD_SCHEMA))
     return {r["_g"]: (int(r["_n"]), float(r["_sse"])) for r in rows}
 
@@ -211,6 +220,43 @@ def assign_profiles(
     return points.mapInPandas(score_kernel(groups, group_col, features_col, assign=True, project=False), schema)
 
 
+def score_profiles(
+    points: DataFrame,
+    centres: dict,
+    axes: dict | None = None,
+    keep: tuple[str, ...] = (),
+    group_col: str = "label",
+    features_col: str = "scaled",
+    dim: int | None = None,
+) -> DataFrame:
+    """(group, keep..., profile_id, distance[, pc1, pc2]) for every row of a profiled group.
+
+    One task-kernel pass assigns each row to its nearest centre and, with
+    ``axes`` (group -> axes over all coordinates), projects it.  The point
+    reaches the kernel as scalar columns and does not come back, so the
+    output is narrow.
+    """
+    dim = feature_dim(points, features_col) if dim is None else dim
+    groups = {
+        g: {
+            "positions": None,
+            "ids": np.arange(len(c), dtype=np.int32),
+            "centres": np.asarray(c, dtype=float),
+            "axes": None if axes is None else axes.get(g),
+        }
+        for g, c in centres.items()
+        if axes is None or g in axes
+    }
+    cols = [f"_x{i}" for i in range(dim)]
+    narrow = points.select(F.col(group_col), *[F.col(f"`{c}`") for c in keep], *coordinates(features_col, dim))
+    fields = [f for f in narrow.schema.fields if f.name not in cols]
+    fields += [StructField("profile_id", IntegerType()), StructField("distance", DoubleType())]
+    if axes is not None:
+        fields += [StructField("pc1", DoubleType()), StructField("pc2", DoubleType())]
+    kernel = score_kernel(groups, group_col, cols, assign=True, project=axes is not None, drop_point=True)
+    return narrow.mapInPandas(kernel, StructType(fields))
+
+
 def profile_summary(assigned: DataFrame, group_cols: tuple[str, ...] = ("label",), extra: list[Column] = ()) -> DataFrame:
     """Per (group, profile_id): n_rows, within_ss (sum of squared distances) and ``extra`` aggregates."""
     return assigned.groupBy(*group_cols, "profile_id").agg(

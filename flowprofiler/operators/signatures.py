@@ -165,15 +165,33 @@ def centroid_catalogue(spark: SparkSession, centroids: DataFrame, kept: list[str
     return catalogue
 
 
-def score_against_catalogue(scaled: DataFrame, catalogue: dict, features_col: str = "scaled", label_col: str = "label") -> DataFrame:
-    """Add profile_id and distance: each flow's nearest catalogue profile of its label.
-
-    Labels match exactly (the catalogue's labels are trimmed, the flows'
-    are not); flows of other labels drop out.  Ties go to the lowest profile
-    id.  The catalogue is small and travels with the task code.
+def score_against_catalogue(
+    scaled: DataFrame,
+    catalogue: dict,
+    dim: int,
+    axes: dict | None = None,
+    features_col: str = "scaled",
+    label_col: str = "label",
+) -> DataFrame:
+    """Replace the scaled array by profile_id and distance: each flow's nearest catalogue profile.
+
+    ``dim`` is the length of the scaled array.  Labels match exactly (the
+    catalogue's labels are trimmed, the flows' are not); flows of other
+    labels drop out.  Ties go to the lowest profile id.  With ``axes``
+    (label -> axes over all coordinates) the same pass adds pc1 and pc2.
+    The catalogue is small and travels with the task code; the point
+    reaches the kernel as scalar columns.
     """
-    schema = StructType(scaled.schema.fields + [StructField("profile_id", IntegerType()), StructField("distance", DoubleType())])
-    return scaled.mapInPandas(score_kernel(catalogue, label_col, features_col, assign=True, project=False), schema)
+    groups = {g: dict(spec, axes=None if axes is None else axes.get(g)) for g, spec in catalogue.items()}
+    cols = [f"_x{i}" for i in range(dim)]
+    others = [F.col(f"`{c}`") for c in scaled.columns if c != features_col]
+    narrow = scaled.select(*others, *[F.expr(f"{features_col}[{i}]").alias(c) for i, c in enumerate(cols)])
+    fields = [f for f in narrow.schema.fields if f.name not in cols]
+    fields += [StructField("profile_id", IntegerType()), StructField("distance", DoubleType())]
+    if axes is not None:
+        fields += [StructField("pc1", DoubleType()), StructField("pc2", DoubleType())]
+    kernel = score_kernel(groups, label_col, cols, assign=True, project=axes is not None, drop_point=True)
+    return narrow.mapInPandas(kernel, StructType(fields))
 
 
 def match_catalogue(fitted: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -284,8 +284,10 @@ def _catalogue_scoring(spark: SparkSession, folder: str, restrict: bool = True):
 
 
 def assign_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, catalogue, scaled = _catalogue_scoring(spark, folder)
-    return sig.score_against_catalogue(scaled, catalogue).select("flow_uid", "label", "profile_id", "distance")
+    _, plan, catalogue, scaled = _catalogue_scoring(spark, folder)
+    return sig.score_against_catalogue(scaled, catalogue, len(plan.kept)).select(
+        "flow_uid", "label", "profile_id", "distance"
+    )
 
 
 def profile_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,7 +298,7 @@ def profile_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         plan.scaled_array().alias("scaled"),
         *[filled(f, types[f]).alias(f) for f in FINGERPRINT_FEATURES if f in types],
     )
-    assigned = sig.score_against_catalogue(points, catalogue)
+    assigned = sig.score_against_catalogue(points, catalogue, len(plan.kept))
     return assigned.groupBy("label", "profile_id").agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.avg(f).alias(f) for f in FINGERPRINT_FEATURES if f in types]
     )
@@ -322,8 +324,8 @@ def project_flows(spark: SparkSession, folder: str) -> DataFrame:
     points = prepare.filter_labels(scaled, chosen).persist(StorageLevel.MEMORY_AND_DISK)
     loadings = projection.fit_projection(points, list(plan.kept))
     axes = projection.axes_by_group(loadings, list(plan.kept))
-    assigned = sig.score_against_catalogue(points, catalogue)
-    return projection.project_flows(assigned, axes).select(
+    scored = sig.score_against_catalogue(points, catalogue, len(plan.kept), axes=axes)
+    return scored.select(
         "flow_uid", "label", "profile_id", "pc1", "pc2"
     )
 

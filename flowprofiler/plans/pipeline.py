@@ -173,17 +173,21 @@ def profile_flows(
     if not profiled_names or dim == 0:
         return _empty_run(spark, mode, plan, n_records, fp_features, labels_df, top, scales, summary, cached)
 
-    model = profiles.fit_profiles(scaled, "label", "scaled", k=k, seed=seed)
+    model = profiles.fit_profiles(scaled, "label", "scaled", k=k, seed=seed, dim=dim)
     centroids = model.centroids(spark, plan.kept, k).cache()
     cached.append(centroids)
-    assigned = profiles.assign_profiles(scaled, model.select(k), "label", "scaled")
-    fingerprints = assigned.groupBy("label", "profile_id").agg(F.count(F.lit(1)).alias("n_rows"), *fp_cols)
 
+    # One narrow scoring pass gives every profiled flow its profile and
+    # projection; fingerprints and the stored projection both read it.
     loadings = projection.fit_projection(scaled, list(plan.kept))
     axes = projection.axes_by_group(loadings, list(plan.kept))
-    projected = projection.project_flows(assigned, axes).select(
-        "label", *[F.col(c) for c in keep], "profile_id", "pc1", "pc2"
-    )
+    fp_names = [f"_fp_{i}" for i in range(len(fp_features))]
+    scored = profiles.score_profiles(
+        scaled, model.select(k), axes, keep=tuple(keep) + tuple(fp_names), dim=dim
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    cached.append(scored)
+    fingerprints = scored.groupBy("label", "profile_id").agg(F.count(F.lit(1)).alias("n_rows"), *fp_cols)
+    projected = scored.select("label", *[F.col(c) for c in keep], "profile_id", "pc1", "pc2")
 
     attack = recommend.attack_profiles(centroids.select("label", "profile_id"))
     pairs = recommend.candidate_actions(attack, list(recommend.ACTIONS))

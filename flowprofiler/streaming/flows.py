@@ -149,7 +149,9 @@ def assigned_stream(flows: DataFrame, plan: CleaningPlan, catalogue) -> DataFram
     catalogue is a small static table joined by broadcast.
     """
     scaled = flows.select("flow_uid", "label", plan.scaled_array().alias("scaled"))
-    return sig.score_against_catalogue(scaled, catalogue).select("flow_uid", "label", "profile_id", "distance")
+    return sig.score_against_catalogue(scaled, catalogue, len(plan.kept)).select(
+        "flow_uid", "label", "profile_id", "distance"
+    )
 
 
 def assign_profiles(

@@ -28,6 +28,89 @@ from flowprofiler.functions.names import find_label_column, normalize_name, norm
 
 LABEL = "label"
 
+# Reference SQL (DuckDB) restating the per-feature jobs over the flow_records
+# table, used by tests.  It names that table's candidate features explicitly.
+
+# The int and double columns of flow_records, in schema order.
+FLOW_RECORD_FEATURES = (
+    "src_port", "destination_port", "protocol", "flow_duration", "total_fwd_packets", "total_backward_packets",
+    "fwd_packets_length_total", "bwd_packets_length_total", "fwd_packet_length_max", "fwd_packet_length_mean",
+    "bwd_packet_length_mean", "flow_bytes_s", "flow_packets_s", "flow_iat_mean", "flow_iat_max", "fwd_iat_total",
+    "syn_flag_count", "ack_flag_count", "psh_flag_count", "urg_flag_count", "bwd_psh_flags", "fwd_urg_flags",
+    "fwd_avg_bytes_bulk", "init_fwd_win_bytes", "init_bwd_win_bytes", "packet_length_mean", "packet_length_std",
+    "down_up_ratio", "active_mean", "idle_mean",
+)
+
+_AS_DOUBLE = ", ".join(f"CAST({f} AS DOUBLE) AS {f}" for f in FLOW_RECORD_FEATURES)
+_NAMES = ", ".join(FLOW_RECORD_FEATURES)
+_QUOTED = ", ".join(f"'{f}'" for f in FLOW_RECORD_FEATURES)
+_ORDER = ", ".join(f"('{f}', {i})" for i, f in enumerate(FLOW_RECORD_FEATURES))
+
+# One row per (flow row, feature) with the raw value as double; rid tells rows apart.
+_LONG = f"""
+w AS (
+  SELECT row_number() OVER () AS rid, flow_uid, label, {_AS_DOUBLE} FROM flow_records
+), u AS (
+  SELECT rid, flow_uid, label, unnest([{_QUOTED}]) AS column_name, unnest([{_NAMES}]) AS v FROM w
+), o AS (SELECT * FROM (VALUES {_ORDER}) AS t(column_name, ord))
+"""
+
+STATISTICS_CTE = f"""
+WITH {_LONG}, st AS (
+  SELECT column_name,
+         count(*) AS n_rows,
+         count(v) FILTER (WHERE isfinite(v)) AS n_values,
+         count(*) FILTER (WHERE v IS NULL) AS n_null,
+         count(*) FILTER (WHERE isnan(v)) AS n_nan,
+         count(*) FILTER (WHERE v = CAST('inf' AS DOUBLE)) AS n_pos_inf,
+         count(*) FILTER (WHERE v = CAST('-inf' AS DOUBLE)) AS n_neg_inf,
+         stddev_pop(v) FILTER (WHERE isfinite(v)) AS stddev_pop,
+         stddev_samp(v) FILTER (WHERE isfinite(v)) AS stddev_samp,
+         stddev_samp(CASE WHEN isfinite(v) THEN v ELSE 0 END) AS scale,
+         sum(CASE WHEN isfinite(v) THEN v ELSE 0 END) AS sum_after
+  FROM u GROUP BY column_name
+)
+"""
+
+RECORD_COUNT_SQL = "SELECT count(*) AS n_input, count(*) AS n_processed FROM flow_records"
+
+FEATURE_STDDEV_SQL = STATISTICS_CTE + "SELECT column_name, n_values, stddev_pop, stddev_samp FROM st"
+
+DROP_CONSTANT_COLUMNS_SQL = (
+    STATISTICS_CTE + "SELECT column_name, stddev_pop, coalesce(stddev_pop = 0, true) AS dropped FROM st"
+)
+
+FEATURE_QUALITY_PROFILE_SQL = (
+    STATISTICS_CTE
+    + "SELECT column_name, n_null, n_nan, n_pos_inf, n_neg_inf, coalesce(stddev_pop = 0, true) AS constant FROM st"
+)
+
+FILL_MISSING_SQL = (
+    STATISTICS_CTE + "SELECT column_name, n_rows, n_rows - n_values AS n_filled, sum_after FROM st WHERE stddev_pop > 0"
+)
+
+FIT_SCALES_SQL = (
+    STATISTICS_CTE
+    + """
+SELECT CAST(row_number() OVER (ORDER BY o.ord) - 1 AS INTEGER) AS position, st.column_name AS feature,
+       st.scale AS stddev
+FROM st JOIN o USING (column_name) WHERE st.stddev_pop > 0
+"""
+)
+
+FILTER_LABELS_SQL = """
+SELECT flow_uid, label FROM flow_records WHERE label IN ('Benign', 'Portscan', 'DDoS-LOIC-HTTP')
+"""
+
+PRESET_SELECTION_SQL = """
+SELECT record_no, label,
+       coalesce(CAST(flow_duration AS DOUBLE), 0) AS flow_duration,
+       coalesce(CAST(destination_port AS DOUBLE), 0) AS destination_port,
+       coalesce(CAST(total_fwd_packets AS DOUBLE), 0) AS total_fwd_packets
+FROM legacy_flows WHERE label IN ('ATTACK', 'BENIGN')
+"""
+
+
 # The types the original profiler accepts as features: 32-bit int and double.
 DEFAULT_FEATURE_TYPES = ("int", "double")
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from flowprofiler.operators.joins import bounded_rows
 from flowprofiler.operators.kernels import score_kernel
 from flowprofiler.operators.labels import strip_ws
+from flowprofiler.operators.prepare import STATISTICS_CTE
 
 LATEST_SIGNATURES_SQL = """
 WITH s AS (
@@ -53,6 +54,59 @@ FROM both_profiles p LEFT JOIN shared s ON p.label = s.label AND p.profile_id =
 """
 
 
+# Reference SQL (DuckDB) for catalogue scoring, used by tests: each flow of a
+# catalogue label with its nearest current, complete profile.
+_ASSIGNED = (
+    STATISTICS_CTE
+    + """
+, s AS (
+  SELECT model_version, trim(label) AS label, profile_id, feature, coord, published_at FROM signature_centroids
+), ver AS (
+  SELECT label, model_version,
+         row_number() OVER (PARTITION BY label ORDER BY max(published_at) DESC, model_version DESC) AS rn
+  FROM s GROUP BY label, model_version
+), cur AS (
+  SELECT s.label, s.profile_id, s.feature, s.coord FROM s
+  JOIN ver ON s.label = ver.label AND s.model_version = ver.model_version AND ver.rn = 1
+), cent AS (
+  SELECT cur.* FROM cur JOIN (
+    SELECT label, profile_id FROM cur GROUP BY label, profile_id HAVING count(coord) = count(*)
+  ) k USING (label, profile_id)
+), x AS (
+  SELECT u.rid, u.flow_uid, u.label, u.column_name AS feature,
+         CASE WHEN st.scale > 0 THEN (CASE WHEN isfinite(u.v) THEN u.v ELSE 0 END) / st.scale ELSE 0 END AS x
+  FROM u JOIN st USING (column_name) WHERE st.stddev_pop > 0
+), d AS (
+  SELECT x.rid, x.flow_uid, x.label, c.profile_id, sum((x.x - c.coord) * (x.x - c.coord)) AS sq
+  FROM x JOIN cent c ON x.label = c.label AND x.feature = c.feature
+  GROUP BY x.rid, x.flow_uid, x.label, c.profile_id
+), a AS (
+  SELECT rid, flow_uid, label, arg_min(profile_id, struct_pack(q := sq, p := profile_id)) AS profile_id,
+         sqrt(min(sq)) AS distance
+  FROM d GROUP BY rid, flow_uid, label
+)
+"""
+)
+
+ASSIGN_PROFILES_SQL = _ASSIGNED + "SELECT flow_uid, label, profile_id, distance FROM a"
+
+PROFILE_FINGERPRINTS_SQL = (
+    _ASSIGNED
+    + """
+, f AS (
+  SELECT row_number() OVER () AS rid,
+         coalesce(CAST(flow_duration AS DOUBLE), 0) AS flow_duration,
+         coalesce(CAST(total_fwd_packets AS DOUBLE), 0) AS total_fwd_packets,
+         CASE WHEN isfinite(flow_bytes_s) THEN flow_bytes_s ELSE 0 END AS flow_bytes_s
+  FROM flow_records
+)
+SELECT a.label, a.profile_id, count(*) AS n_rows, avg(f.flow_duration) AS flow_duration,
+       avg(f.total_fwd_packets) AS total_fwd_packets, avg(f.flow_bytes_s) AS flow_bytes_s
+FROM a JOIN f USING (rid) GROUP BY a.label, a.profile_id
+"""
+)
+
+
 def _trimmed(signatures: DataFrame) -> DataFrame:
     return signatures.withColumn("label", strip_ws(F.col("label")))
 

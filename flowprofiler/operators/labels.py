@@ -129,7 +129,9 @@ def index_strings(df: DataFrame, col: str = LABEL) -> DataFrame:
     """(value, n_rows, idx): distinct non-NULL values numbered by falling count.
 
     Ties are broken by value in code-point order, as Spark's StringIndexer
-    does.  The window runs over the count table, one row per value.
+    does.  The ranking window has no partition key, but it runs over the
+    count table, one row per distinct value, after a partially aggregated
+    count; the values are categories (labels, profiles, actions).
     """
     counts = (
         df.where(F.col(col).isNotNull())

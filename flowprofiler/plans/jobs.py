@@ -532,24 +532,36 @@ def threat_report_tables(spark: SparkSession, folder: str) -> DataFrame:
 def family_vs_label_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Profile stability and compactness per fine label and per coarse family.
 
-    Both granularities are profiled on the same cleaning and scaling; each
-    group reports its profile count, mean and minimum stability and the
-    within-profile sum of squares per row, so the two can be compared.
+    Both granularities share one cleaning and scaling of the flows.  For
+    each, the six most frequent non-benign groups with at least three rows
+    are split into three profiles; each group reports its profile count,
+    mean and minimum stability and the within-profile sum of squares per
+    row, so the two granularities can be compared.
     """
-    rows = []
-    for granularity, label_col in (("label", "label"), ("family", "classlabel")):
-        run = pipeline.profile_flows(
-            table(spark, folder, FLOWS), mode="full", id_col="flow_uid", label_col=label_col
-        )
-        summary = run.stability.join(run.profiles, ["label", "profile_id"]).groupBy("label").agg(
-            F.count(F.lit(1)).alias("n_profiles"),
-            F.avg("stability_pct").alias("mean_stability_pct"),
-            F.min("stability_pct").alias("min_stability_pct"),
-            (F.sum("within_ss") / F.sum("n_rows")).alias("within_ss_per_row"),
+    df, plan = _cleaning(spark, folder)
+    points = feat.scale_features(df, plan, keep=("classlabel",)).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = []
+    for granularity, column in (("label", "label"), ("family", "classlabel")):
+        counts = lab.label_counts(df.select(F.col(column).alias("label")))
+        chosen = [r["label"] for r in lab.top_attack_labels(counts).collect() if r["n_rows"] >= 3]
+        subset = prepare.filter_labels(points, chosen, label=column)
+        model = profiles.fit_profiles(subset, group_col=column, k=3, seed=42, dim=len(plan.kept))
+        centroids = model.centroids(spark, plan.kept, 3).withColumnRenamed(column, "label")
+        fitted = model.summary(spark, 3).withColumnRenamed(column, "label")
+        scores = stability.profile_stability(centroids.select("label", "profile_id", "centroid"))
+        parts.append(
+            scores.join(fitted, ["label", "profile_id"])
+            .groupBy("label")
+            .agg(
+                F.count(F.lit(1)).alias("n_profiles"),
+                F.avg("stability_pct").alias("mean_stability_pct"),
+                F.min("stability_pct").alias("min_stability_pct"),
+                (F.sum("within_ss") / F.sum("n_rows")).alias("within_ss_per_row"),
+            )
+            .select(F.lit(granularity).alias("granularity"), F.col("label").alias("group"), "n_profiles",
+                    "mean_stability_pct", "min_stability_pct", "within_ss_per_row")
         )
-        rows.append(summary.select(F.lit(granularity).alias("granularity"), F.col("label").alias("group"), "*").drop("label"))
-        run.release()
-    return rows[0].unionByName(rows[1])
+    return parts[0].unionByName(parts[1])
 
 
 # --- ingestion -----------------------------------------------------------------------------

@@ -247,20 +247,23 @@ def _empty_run(spark, mode, plan, n_records, fp_features, labels_df, top, scales
     )
 
 
-def write_results(run: ProfilingRun, path: str, format: str = "parquet") -> DataFrame:
+def write_results(run: ProfilingRun, path: str, format: str = "parquet", compact: bool = False) -> DataFrame:
     """Store every result table under ``path/<table>``, replacing earlier output.
 
     The per-flow projection is partitioned by label; the other tables are
     small.  Each table is written with overwrite semantics, so a rerun after
     a stop replaces partial output instead of appending to it.  ``format``
     is any file format Spark writes (parquet, orc, json); array columns
-    need a format that holds them.  Returns (table_name, n_rows) read back
-    from the stored tables.
+    need a format that holds them.  ``compact`` rebalances the projection
+    by label before writing (one shuffle; adaptive execution splits a hot
+    label) for fewer, evenly sized files.  Returns (table_name, n_rows) read
+    back from the stored tables.
     """
     spark = run.labels.sparkSession
     for name, df in run.tables().items():
         if name == "projection":
-            df.write.mode("overwrite").partitionBy("label").format(format).save(f"{path}/{name}")
+            out = df.hint("rebalance", "label") if compact else df
+            out.write.mode("overwrite").partitionBy("label").format(format).save(f"{path}/{name}")
         else:
             # Small tables (one row per feature, label, profile or pair): one file each.
             df.coalesce(1).write.mode("overwrite").format(format).save(f"{path}/{name}")

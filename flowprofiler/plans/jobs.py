@@ -216,12 +216,14 @@ def _profiled_points(spark: SparkSession, folder: str):
 def fit_profiles(spark: SparkSession, folder: str) -> DataFrame:
     points, _ = _profiled_points(spark, folder)
     model = profiles.fit_profiles(points, k=3, seed=42)
+    points.unpersist()
     return model.summary(spark, 3)
 
 
 def profile_centroids(spark: SparkSession, folder: str) -> DataFrame:
     points, plan = _profiled_points(spark, folder)
     model = profiles.fit_profiles(points, k=3, seed=42)
+    points.unpersist()
     return model.centroids(spark, plan.kept, 3)
 
 
@@ -233,6 +235,7 @@ def catalogue_match(spark: SparkSession, folder: str) -> DataFrame:
     """
     points, plan = _profiled_points(spark, folder)
     model = profiles.fit_profiles(points, k=3, seed=42)
+    points.unpersist()
     fitted = model.centroids(spark, plan.kept, 3)
     published = sig.signature_centroids(table(spark, folder, SIGNATURES))
     return sig.match_catalogue(fitted, published)
@@ -243,6 +246,7 @@ def choose_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     ks = list(range(2, 9))
     model = profiles.fit_profiles(points, k=ks, seed=42)
     spread = profiles.group_spread(points)
+    points.unpersist()
     rows = []
     for (g, k), centres in sorted(model.centres.items()):
         sizes = [model.sizes.get((g, k, j), 0) for j in range(len(centres))]
@@ -279,6 +283,7 @@ def _catalogue_scoring(spark: SparkSession, folder: str, restrict: bool = True):
     others = tuple(n for n, _ in prepare.numeric_features(df) if restrict and n not in wanted)
     plan = prepare.fit_cleaning(df, exclude=("flow_uid",) + others)
     catalogue = sig.centroid_catalogue(spark, centroids, plan.kept)
+    centroids.unpersist()
     scaled = feat.scale_features(df, plan, keep=("flow_uid",))
     return df, plan, catalogue, scaled
 
@@ -324,6 +329,7 @@ def project_flows(spark: SparkSession, folder: str) -> DataFrame:
     points = prepare.filter_labels(scaled, chosen).persist(StorageLevel.MEMORY_AND_DISK)
     loadings = projection.fit_projection(points, list(plan.kept))
     axes = projection.axes_by_group(loadings, list(plan.kept))
+    points.unpersist()
     scored = sig.score_against_catalogue(points, catalogue, len(plan.kept), axes=axes)
     return scored.select(
         "flow_uid", "label", "profile_id", "pc1", "pc2"
@@ -561,6 +567,7 @@ def family_vs_label_stability(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.lit(granularity).alias("granularity"), F.col("label").alias("group"), "n_profiles",
                     "mean_stability_pct", "min_stability_pct", "within_ss_per_row")
         )
+    points.unpersist()
     return parts[0].unionByName(parts[1])
 
 

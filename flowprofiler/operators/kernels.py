@@ -1,9 +1,12 @@
-"""NumPy kernels that run inside Spark tasks for the k-means passes.
-
-Each kernel receives the task's rows as pandas batches and returns a few
-partial rows per model; Spark shuffles and reduces the partials.  The
-module depends only on NumPy and pandas and is pickled by value, so
-executors need no copy of this package.
+"""NumPy kernels that run inside Spark tasks (``mapInPandas``).
+
+The k-means, seeding and covariance kernels turn a task's rows into a few
+partial rows per model or group, which Spark shuffles and reduces; the
+scoring kernel returns one narrow row per input row (its profile, distance
+and projection).  Points arrive as scalar columns, one block copy per
+batch.  Batches are processed one at a time, so a task's memory does not
+grow with its share of the data.  The module depends only on NumPy and
+pandas and is pickled by value, so executors need no copy of this package.
 """
 
 from __future__ import annotations
@@ -57,9 +60,6 @@ def _sq_dists(x: np.ndarray, c: np.ndarray) -> np.ndarray:
     return ((x[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
 
 
-ModelKey = tuple  # (group value, k)
-
-
 def _by_group(models: dict) -> dict:
     out: dict = {}
     for key in models:

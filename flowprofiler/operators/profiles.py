@@ -119,6 +119,15 @@ def _points_frame(points: DataFrame, group_col: str, features_col: str, dim: int
     )
 
 
+def _only(pts: DataFrame, models: dict) -> DataFrame:
+    """The rows of groups that still have a model to update.
+
+    Groups whose models have converged (or stopped growing) are filtered
+    out in the JVM, so their rows are not sent to the task kernel again.
+    """
+    return pts.where(F.col("_g").isin(sorted({key[0] for key in models})))
+
+
 def fit_profiles(
     points: DataFrame,
     group_col: str = "label",
@@ -150,7 +159,7 @@ def fit_profiles(
         wanting = {key: np.vstack(c) for key, c in centres.items() if len(c) < key[1] and key not in stalled}
         if not wanting:
             break
-        picked = _reduce_picks(pts.mapInPandas(_pick_kernel(wanting, seed, step), _PICK_SCHEMA))
+        picked = _reduce_picks(_only(pts, wanting).mapInPandas(_pick_kernel(wanting, seed, step), _PICK_SCHEMA))
         for key in wanting:
             if key in picked:
                 centres[key].append(picked[key])
@@ -166,7 +175,7 @@ def fit_profiles(
         active = {key: c for key, c in model.items() if key not in converged}
         if not active:
             break
-        rows = _reduce_lloyd(pts.mapInPandas(_lloyd_kernel(active), _LLOYD_SCHEMA))
+        rows = _reduce_lloyd(_only(pts, active).mapInPandas(_lloyd_kernel(active), _LLOYD_SCHEMA))
         updated = {key: c.copy() for key, c in active.items()}
         for r in rows:
             key = (r["_g"], r["_k"])

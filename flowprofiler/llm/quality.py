@@ -144,7 +144,8 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 4) -> Da
     p = range(len(STATISTICS))
     centre = rows.groupBy("group").agg(*[F.percentile_approx(f"x{i}", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(f"q{i}") for i in p]).checkpoint()
     off = [F.abs(F.col(f"x{i}") - F.col(f"q{i}")[1]) / F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.35, F.lit(LEAST_SPREAD[i])) for i in p]
-    far = rows.join(centre, "group").select(
+    groups = centre.count()  # every estimate has a row or two for each; rows of a large group stay where they are
+    far = join_small(rows, centre, "group", known_rows=groups).select(
         "group", *[f"x{i}" for i in p],
         F.posexplode(F.array(_sum([o * o for o in off]), F.greatest(*off))).alias("start", "d"),
     )
@@ -152,9 +153,9 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 4) -> Da
     est = None
     for _ in range(steps):
         cut = far.groupBy("group", "start").agg(F.percentile_approx("d", share, 1000).alias("cut")).checkpoint()
-        near = far.join(cut, ["group", "start"]).where(F.col("d") <= F.col("cut"))
+        near = join_small(far, cut, ["group", "start"], known_rows=2 * groups).where(F.col("d") <= F.col("cut"))
         est = _estimate(near, consistency).checkpoint()
-        far = rows.join(est, "group").select("group", "start", *[f"x{i}" for i in p], _distance().alias("d"))
+        far = join_small(rows, est, "group", known_rows=2 * groups).select("group", "start", *[f"x{i}" for i in p], _distance().alias("d"))
     best = est.groupBy("group").agg(F.min_by(F.struct(*est.columns[1:]), "log_det").alias("e"))
     return best.select("group", "e.*").drop("start").checkpoint()
 

@@ -118,7 +118,7 @@ class HashTable:
     """64-bit keys to row numbers, looked up for whole arrays at once."""
 
     def __init__(self, keys: np.ndarray):
-        self.bits = max(10, int(len(keys) * 3).bit_length())
+        self.bits = max(10, (len(keys) * 2).bit_length())
         self.keys = np.zeros(1 << self.bits, _U)
         self.rows = np.full(1 << self.bits, -1, np.int32)
         keys = keys.astype(_U)

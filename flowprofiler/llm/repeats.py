@@ -15,7 +15,6 @@ number of batches.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,16 +23,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprofiler.llm.textbytes import prefix_hashes, span_hashes, text_blocks
+from flowprofiler.llm.workspace import Workspace
+from flowprofiler.operators.joins import join_small
 
 LENGTH = 400
 ANCHOR_BYTES = 200
+STRIDE = 16  # starts in a block, the unit between regions and single strings
 _U = np.uint64
 
 
 class SuffixIndex:
     """Sorted arrays of suffixes in levels of 1, 2, 4, ... batches."""
 
-    def __init__(self):
+    def __init__(self, workspace: Workspace):
+        self.workspace = workspace
         self.levels: list[tuple[int, DataFrame]] = []  # number of batches, suffixes and how often each occurs
 
     def add(self, suffixes: DataFrame) -> DataFrame:
@@ -48,17 +51,16 @@ class SuffixIndex:
         self.levels.append((1, batch))
         return met
 
-    @staticmethod
-    def _sorted(suffixes: DataFrame, count) -> DataFrame:
-        return suffixes.groupBy("suffix").agg(count.alias("n")).sortWithinPartitions("suffix").checkpoint()
+    def _sorted(self, suffixes: DataFrame, count) -> DataFrame:
+        return self.workspace.keep(suffixes.groupBy("suffix").agg(count.alias("n")).sortWithinPartitions("suffix"))
 
 
 def _regions(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Runs of starts that share an anchor: first and last start, and hashes of the anchor and of all bytes covered."""
+    """Runs of starts that share an anchor: first and last start, the anchor, and hashes of it and of all bytes covered."""
     hashes = prefix_hashes(data)
     starts = [np.arange(a, b - length + 1) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) if b - a >= length]
     if not starts:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, _U),) * 2
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, _U),) * 2
     at = np.arange(len(data) - anchor + 1)
     least = span_hashes(hashes, at, at + anchor) & _U(0xFFFFFFFF00000000) | at.astype(_U)
     window, width = length - anchor + 1, 1
@@ -71,78 +73,108 @@ def _regions(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) ->
     edges = np.flatnonzero(np.r_[True, (chosen[1:] != chosen[:-1]) | (np.diff(starts) != 1), True])
     first, last = starts[edges[:-1]], starts[edges[1:] - 1]
     at = (chosen[edges[:-1]] & _U(0xFFFFFFFF)).astype(np.int64)
-    return first, last, span_hashes(hashes, at, at + anchor), span_hashes(hashes, first, last + length)
+    return first, last, at, span_hashes(hashes, at, at + anchor), span_hashes(hashes, first, last + length)
+
+
+_REGION = "row long, first int, last int, anchor int, suffix long, content long"
+
+
+def _region_batch(rows: pa.Array, owner: np.ndarray, places: list[np.ndarray], hashes: list[np.ndarray]) -> pa.RecordBatch:
+    columns = [rows.take(pa.array(owner)), *(pa.array(p.astype(np.int32)) for p in places), *(pa.array(h.view(np.int64)) for h in hashes)]
+    return pa.RecordBatch.from_arrays(columns, ["row", "first", "last", "anchor", "suffix", "content"])
 
 
 def sample_suffixes(texts: DataFrame, length: int, anchor: int) -> DataFrame:
-    """One row for each anchor of each text: ``row``, ``first``, ``last``, ``suffix``, ``content``."""
+    """One row for each anchor of each text, with the first and last start that chose it."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in text_blocks(batch["text"]):
-                first, last, suffix, content = _regions(data, offsets, length, anchor)
+                first, last, at, suffix, content = _regions(data, offsets, length, anchor)
                 owner = np.searchsorted(offsets, first, "right") - 1
-                begin = offsets[owner]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["row"].take(pa.array(owner + row)), pa.array((first - begin).astype(np.int32)), pa.array((last - begin).astype(np.int32)),
-                     pa.array(suffix.view(np.int64)), pa.array(content.view(np.int64))], ["row", "first", "last", "suffix", "content"])
+                yield _region_batch(batch["row"], owner + row, [x - offsets[owner] for x in (first, last, at)], [suffix, content])
 
-    return texts.select("row", "text").mapInArrow(kernel, "row long, first int, last int, suffix long, content long")
+    return texts.select("row", "text").mapInArrow(kernel, _REGION)
 
 
-def _judge_regions(regions: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Regions with a repeated anchor, and what is known of their strings.
+def split_regions(texts: DataFrame, length: int) -> DataFrame:
+    """The open regions of ``texts`` in blocks of ``STRIDE`` starts, counted from the anchor.
+
+    ``suffix`` now hashes the bytes that all strings of a full block share.
+    """
+
+    def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                hashes = prefix_hashes(np.frombuffer(batch["text"][i].as_buffer(), np.uint8))
+                first, last, anchor = (batch["regions"][i].values.field(c).to_numpy().astype(np.int64) for c in ("first", "last", "anchor"))
+                low, high = (first - anchor) // STRIDE, (last - anchor) // STRIDE
+                n = high - low + 1
+                anchor, first, last = (np.repeat(x, n) for x in (anchor, first, last))
+                block = anchor + STRIDE * (np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n))
+                first, last = np.maximum(first, block), np.minimum(last, block + STRIDE - 1)
+                shared = span_hashes(hashes, block + STRIDE - 1, block + length)
+                yield _region_batch(batch["row"], np.full(len(block), i), [first, last, anchor], [shared, span_hashes(hashes, first, last + length)])
+
+    return texts.mapInArrow(kernel, _REGION)
+
+
+def judge_regions(regions: DataFrame, repeated: DataFrame, workspace: Workspace) -> DataFrame:
+    """Regions with a repeated suffix, and what is known of their strings.
 
     ``whole``: the region's bytes occur elsewhere, so all its strings repeat.
-    ``open``: other regions with this anchor have other bytes, so single strings
+    ``open``: other regions with this suffix have other bytes, so their parts
     must be compared; of equal regions only one needs to be.
     """
-    met = regions.join(repeated, "suffix").checkpoint()
-    contents = met.groupBy("suffix", "content").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one")).checkpoint()
-    several = contents.groupBy("suffix").agg(F.count("*").alias("_contents")).where("_contents > 1").checkpoint()
-    contents = contents.join(several, "suffix", "left").select("content", (F.col("n") > 1).alias("whole"), F.when(F.col("_contents").isNotNull(), F.col("one")).alias("one"))
-    judged = met.join(contents.checkpoint(), "content")
-    return judged.select("row", "first", "last", "whole", F.coalesce(F.struct("row", "first") == F.col("one"), F.lit(False)).alias("open"))
+    met = workspace.keep(regions.join(repeated, "suffix"))
+    contents = met.groupBy("suffix", "content").agg(F.count("*").alias("n"), F.min(F.struct("row", "first")).alias("one"))
+    contents = workspace.keep(contents)
+    several = workspace.keep(contents.groupBy("suffix").agg(F.count("*").alias("_contents")).where("_contents > 1").select("suffix"))
+    known = contents.join(several.withColumn("_open", F.lit(True)), "suffix", "left")
+    known = workspace.keep(known.where("n > 1 OR _open").select("suffix", "content", (F.col("n") > 1).alias("whole"), F.when(F.col("_open"), F.col("one")).alias("one")))
+    judged = met.join(known, ["suffix", "content"])
+    return judged.select("row", "first", "last", "anchor", "whole", F.coalesce(F.struct("row", "first") == F.col("one"), F.lit(False)).alias("open"))
 
 
-def _string_hashes(texts: DataFrame, length: int) -> DataFrame:
-    """``row``, ``start`` and hash of every string that starts in an open region."""
+def hash_strings(texts: DataFrame, length: int) -> DataFrame:
+    """``row``, ``start`` and hash of every string that starts in one of the texts' regions."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, row in enumerate(batch["row"].to_pylist()):
                 hashes = prefix_hashes(np.frombuffer(batch["text"][i].as_buffer(), np.uint8))
-                regions = batch["regions"][i].values
-                first, last, open_ = (regions.field(c).to_numpy(zero_copy_only=False) for c in ("first", "last", "open"))
-                starts = np.unique(np.concatenate([np.arange(a, b + 1) for a, b in zip(first[open_], last[open_])] or [np.zeros(0, np.int64)]))
-                for at in range(0, len(starts), 500_000):
-                    some = starts[at : at + 500_000]
-                    found = span_hashes(hashes, some, some + length).view(np.int64)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(some), row)), pa.array(some.astype(np.int32)), pa.array(found)], ["row", "start", "string"])
+                first, last = (batch["regions"][i].values.field(c).to_numpy().astype(np.int64) for c in ("first", "last"))
+                n = last - first + 1
+                starts = np.repeat(first, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                found = span_hashes(hashes, starts, starts + length).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), row)), pa.array(starts.astype(np.int32)), pa.array(found)], ["row", "start", "string"])
 
-    return texts.where(F.exists("regions", lambda r: r["open"])).select("row", "text", "regions").mapInArrow(kernel, "row long, start int, string long")
+    return texts.mapInArrow(kernel, "row long, start int, string long")
 
 
 def _cut(texts: DataFrame, length: int) -> DataFrame:
-    """Remove what repeats: ``row``, ``n_removed``, ``n_spans``, and the bytes kept."""
+    """Remove the strings that start in the texts' regions: ``row``, ``n_removed``, ``n_spans``, and the bytes kept."""
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                data = np.frombuffer(batch["text"][i].as_buffer(), np.uint8)
-                regions = batch["regions"][i].values
-                whole = regions.field("whole").to_numpy(zero_copy_only=False)
-                single = batch["starts"][i].values.to_numpy() if batch["starts"][i].is_valid else np.zeros(0, np.int32)
-                depth = np.zeros(len(data) + 1, np.int64)
-                np.add.at(depth, np.r_[regions.field("first").to_numpy()[whole], single], 1)
-                np.subtract.at(depth, np.r_[regions.field("last").to_numpy()[whole], single] + length, 1)
+            counts, spans, kept = [], [], []
+            for text, regions in zip(batch["text"], batch["regions"]):
+                data = np.frombuffer(text.as_buffer(), np.uint8)
+                depth = np.bincount(regions.values.field("first").to_numpy(), minlength=len(data) + 1)
+                depth -= np.bincount(regions.values.field("last").to_numpy() + length, minlength=len(data) + 1)
                 removed = np.cumsum(depth)[:-1] > 0
-                spans = int(np.count_nonzero(np.diff(np.r_[0, removed.view(np.int8)]) == 1))
-                yield pa.RecordBatch.from_arrays(
-                    [batch["row"].slice(i, 1), pa.array([int(removed.sum())]), pa.array([spans]), pa.array([data[~removed].tobytes()], pa.binary())],
-                    ["row", "n_removed", "n_spans", "kept"])
+                counts.append(int(removed.sum()))
+                spans.append(int(np.count_nonzero(np.diff(np.r_[0, removed.view(np.int8)]) == 1)))
+                kept.append(data[~removed].tobytes())
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(counts, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())], ["row", "n_removed", "n_spans", "kept"])
+
+    return texts.mapInArrow(kernel, "row long, n_removed long, n_spans long, kept binary")
+
 
-    return texts.select("row", "text", "regions", "starts").mapInArrow(kernel, "row long, n_removed long, n_spans long, kept binary")
+def _with_regions(texts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Texts that have any of the regions, with all of theirs in a list; a text's list is no longer than the text."""
+    lists = regions.groupBy("row").agg(F.collect_set(F.struct(*[c for c in regions.columns if c != "row"])).alias("regions"))
+    return texts.select("row", "text").join(lists.hint("shuffle_hash"), "row")
 
 
 def cut_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR_BYTES, batches: int = 4) -> DataFrame:
@@ -155,19 +187,27 @@ def cut_repeats(documents: DataFrame, length: int = LENGTH, anchor: int = ANCHOR
     enter the index in ``batches`` batches; the result does not depend on how
     many.  A text shorter than ``length`` keeps all its bytes.
     """
-    regions = sample_suffixes(documents, length, anchor).checkpoint()
-    index, repeated = SuffixIndex(), None
+    workspace = Workspace(documents.sparkSession)
+    regions = workspace.keep(sample_suffixes(documents, length, anchor))
+    index, repeated = SuffixIndex(workspace), None
     for batch in range(batches):
         met = index.add(regions.where(F.pmod("row", F.lit(batches)) == batch).select("suffix"))
         repeated = met if repeated is None else repeated.union(met)
-    judged = _judge_regions(regions, repeated.distinct().checkpoint())
-    by_text = judged.groupBy("row").agg(F.collect_set(F.struct("first", "last", "whole", "open")).alias("regions")).checkpoint()
-    texts = documents.join(by_text.hint("shuffle_hash"), "row").checkpoint()
-
-    strings = _string_hashes(texts, length).checkpoint()
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string").checkpoint()
-    starts = strings.join(twice, "string").groupBy("row").agg(F.collect_set("start").alias("starts")).checkpoint()
-    return _cut(texts.join(starts.hint("shuffle_hash"), "row", "left"), length)
+    judged = workspace.keep(judge_regions(regions, workspace.keep(repeated.distinct()), workspace))
+    marked = judged.where("whole OR open").select("row").distinct()
+    texts = workspace.keep(join_small(documents.select("row", "text"), workspace.keep(marked), "row", "left_semi"))
+
+    blocks = workspace.keep(split_regions(_with_regions(texts, judged.where("open").select("row", "first", "last", "anchor")), length))
+    shared = blocks.groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix")
+    parts = workspace.keep(judge_regions(blocks, workspace.keep(shared), workspace))
+
+    strings = workspace.keep(hash_strings(_with_regions(texts, parts.where("open").select("row", "first", "last")), length))
+    twice = workspace.keep(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"))
+    single = strings.join(twice, "string").select("row", F.col("start").alias("first"), F.col("start").alias("last"))
+    whole = judged.union(parts).where("whole").select("row", "first", "last")
+    cut = _cut(_with_regions(texts, whole.union(single)), length).checkpoint()
+    workspace.clear()
+    return cut
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,20 +60,20 @@ def display_name(c: Column) -> Column:
 
 
 def standard_normal_cdf(x: Column) -> Column:
-    """Phi(x) through the error function identity, using a rational erf.
+    """Phi(x), accurate to about 1e-15.
 
-    Spark SQL has no erf; this uses the Abramowitz-Stegun 7.1.26
-    approximation (absolute error below 1.5e-7).
+    Spark SQL has no error function; this sums its series
+    exp(-z^2) * (z + 2 z^3 / 3 + 4 z^5 / 15 + ...), which has settled after 150
+    terms for any z up to 6, where the function is 1 to double precision.
     """
-    z = F.abs(x) / F.lit(math.sqrt(2.0))
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(0.3275911) * z)
-    poly = t * (
-        F.lit(0.254829592)
-        + t * (F.lit(-0.284496736) + t * (F.lit(1.421413741) + t * (F.lit(-1.453152027) + t * F.lit(1.061405429))))
-    )
-    erf_abs = F.lit(1.0) - poly * F.exp(-(z * z))
-    erf = F.when(x >= 0, erf_abs).otherwise(-erf_abs)
-    return F.lit(0.5) * (F.lit(1.0) + erf)
+    z = F.least(F.abs(x) / F.lit(math.sqrt(2.0)), F.lit(6.0))
+
+    def add(state: Column, n: Column) -> Column:
+        term = state["term"] * 2 * z * z / (2 * n + 1)
+        return F.struct(term.alias("term"), (state["total"] + term).alias("total"))
+
+    series = F.aggregate(F.sequence(F.lit(1), F.lit(150)), F.struct(z.alias("term"), z.alias("total")), add, lambda state: state["total"])
+    return F.lit(0.5) * (F.lit(1.0) + F.signum(x) * F.lit(2.0 / math.sqrt(math.pi)) * F.exp(-z * z) * series)
 
 
 def squared_distance_n(a: Column, b: Column, n: int) -> Column:
@@ -81,13 +81,13 @@ def squared_distance_n(a: Column, b: Column, n: int) -> Column:
 
     With the length known on the driver, the sum is plain arithmetic on
     array elements and stays inside generated code (lambda functions over
-    arrays would be interpreted row by row).
+    arrays would be interpreted row by row).  Arrays may be shorter than
+    ``n``; the distance then runs over their own length, and is NULL if one of
+    them is NULL.
     """
-    if n == 0:
-        return F.lit(0.0)
-    total = F.pow(a[0] - b[0], 2)
-    for i in range(1, n):
-        total = total + F.pow(a[i] - b[i], 2)
+    total = F.when(a.isNotNull() & b.isNotNull(), F.lit(0.0))
+    for i in range(n):
+        total = total + F.coalesce(F.pow(F.get(a, F.lit(i)) - F.get(b, F.lit(i)), 2), F.lit(0.0))
     return total
 
 

@@ -1,6 +1,6 @@
 """NumPy kernels that run inside Spark tasks (``mapInPandas``).
 
-The k-means, seeding and covariance kernels turn a task's rows into a few
+The k-means and covariance kernels turn a task's rows into a few
 partial rows per model or group, which Spark shuffles and reduces; the
 scoring kernel returns one narrow row per input row (its profile, distance
 and projection).  Points arrive as scalar columns, one block copy per
@@ -17,28 +17,6 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mix64(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finalizer, vectorized over uint64."""
-    z = x.astype(np.uint64, copy=True)
-    z ^= z >> np.uint64(30)
-    z *= np.uint64(0xBF58476D1CE4E5B9)
-    z ^= z >> np.uint64(27)
-    z *= np.uint64(0x94D049BB133111EB)
-    z ^= z >> np.uint64(31)
-    return z
-
-
-def _uniform(row_ids: np.ndarray, seed: int, step: int, variant: int) -> np.ndarray:
-    """Deterministic uniforms in (0, 1) per row id, seed, pass and model."""
-    with np.errstate(over="ignore"):
-        base = np.uint64(seed) * _GOLDEN + np.uint64(step) * np.uint64(0xD1B54A32D192ED03) + np.uint64(variant)
-        h = _mix64(row_ids.astype(np.uint64) * _GOLDEN + base)
-    return ((h >> np.uint64(11)).astype(np.float64) + 0.5) / float(1 << 53)
-
-
 def _matrix(pdf: pd.DataFrame, point: str | list) -> np.ndarray:
     """The rows' points as an n x d matrix.
 
@@ -67,47 +45,6 @@ def _by_group(models: dict) -> dict:
     return out
 
 
-def pick_kernel(models: dict | None, seed: int, step: int, ks: tuple = ()):
-    """Per task, the best candidate row of each model for its next centre.
-
-    With ``models`` None every group met gets a first centre for each k in
-    ``ks``.
-    """
-    groups = _by_group(models) if models is not None else None
-
-    def run(batches):
-        best: dict = {}
-        for pdf in batches:
-            for g, sub in pdf.groupby("_g", sort=False):
-                keys = groups.get(g) if groups is not None else [(g, k) for k in ks]
-                if not keys:
-                    continue
-                x = _points(sub)
-                rid = sub["_rid"].to_numpy()
-                for key in keys:
-                    c = models[key] if models is not None else None
-                    u = _uniform(rid, seed, step, int(key[1]))
-                    if c is None:
-                        score = np.log(u)
-                    else:
-                        d2 = _sq_dists(x, c).min(axis=1)
-                        safe = np.where(d2 > 0, d2, 1.0)
-                        score = np.where(d2 > 0, np.log(u) / safe, -np.inf)
-                    i = int(np.argmax(score))
-                    if np.isfinite(score[i]) and (key not in best or score[i] > best[key][0]):
-                        best[key] = (float(score[i]), x[i])
-        yield pd.DataFrame(
-            {
-                "_g": pd.Series([k[0] for k in best], dtype=object),
-                "_k": pd.Series([int(k[1]) for k in best], dtype="int32"),
-                "_score": pd.Series([v[0] for v in best.values()], dtype="float64"),
-                "_c": pd.Series([v[1].tolist() for v in best.values()], dtype=object),
-            }
-        )
-
-    return run
-
-
 def lloyd_kernel(models: dict):
     """Per task, partial (count, squared error, sums) per (model, nearest centre)."""
     groups = _by_group(models)

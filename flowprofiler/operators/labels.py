@@ -84,8 +84,8 @@ FROM pairs p JOIN fam f USING (label)
 
 
 def strip_ws(c):
-    """Remove leading and trailing white space (not only the space character)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space of any Unicode kind, no-break spaces included."""
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def label_counts(df: DataFrame, label: str = LABEL) -> DataFrame:
@@ -103,18 +103,18 @@ def eligible_labels(counts: DataFrame, min_rows: int = 3) -> DataFrame:
     return counts.where(F.col("label").isNotNull()).withColumn("eligible", F.col("n_rows") >= F.lit(min_rows))
 
 
-def top_attack_labels(counts: DataFrame, n: int = 6, pool: int = 7) -> DataFrame:
+def top_attack_labels(counts: DataFrame, n: int = 6) -> DataFrame:
     """(rank, label, n_rows) of the labels to profile.
 
-    Take the ``pool`` most frequent non-NULL labels (ties by label), drop
+    Take the ``n + 1`` most frequent non-NULL labels (ties by label), drop
     those whose lower-case form is exactly 'benign' (no trimming), keep the
     first ``n``.  The top-k runs as a bounded TakeOrderedAndProject; the
-    ranking window sees at most ``pool`` rows.
+    ranking window sees no more rows than that.
     """
     top = (
         counts.where(F.col("label").isNotNull())
         .orderBy(F.desc("n_rows"), F.asc("label"))
-        .limit(pool)
+        .limit(n + 1)
         .where(F.lower(F.col("label")) != F.lit("benign"))
     )
     w = Window.orderBy(F.desc("n_rows"), F.asc("label"))

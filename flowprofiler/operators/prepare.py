@@ -111,7 +111,7 @@ FROM legacy_flows WHERE label IN ('ATTACK', 'BENIGN')
 """
 
 
-# The types the original profiler accepts as features: 32-bit int and double.
+# Measured quantities come as 32-bit int or double; wider integers are identifiers and header sizes.
 DEFAULT_FEATURE_TYPES = ("int", "double")
 
 _TYPE_NAMES: dict[str, tuple[type, ...]] = {

@@ -10,16 +10,15 @@ label and every iteration.  Here every model -- one per label, or one per
 * Spark then reduces the partial rows per (model, centre) with a shuffle of
   a few rows per task (``Summarizer.sum`` adds the vectors).
 
-Only the centres, models x k x features numbers, reach the driver, so a
+Only that sample and the centres reach the driver, so a
 label holding most of the rows costs no more than its share of one scan
 and no group is ever gathered in one task.
 
-Seeding is k-means++: the first centre is a uniform pick per model, each
-next one a pick weighted by the squared distance to the nearest chosen
-centre (an exponential race: the row maximizing ``ln(u) / d^2`` wins).
-Lloyd iterations follow until every centre of a model moves less than
-``tol`` or ``max_iter`` passes are done.  Models whose label has fewer
-distinct points than k get fewer centres.  Centres are finally numbered per
+Two passes draw a weighted sample of bounded size for every label.  The sample
+is clustered on the driver, for every k of a sweep, and its best fit is the
+start; passes over all rows follow until every centre of a model moves less
+than ``tol``, which from there takes few.  Models whose label has fewer
+distinct points than k get fewer centres, and a centre without rows is dropped.  Centres are finally numbered per
 model in ascending lexicographic order, so ids do not depend on seeding.
 """
 
@@ -35,10 +34,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from flowprofiler.operators.kernels import lloyd_kernel as _lloyd_kernel
-from flowprofiler.operators.kernels import pick_kernel as _pick_kernel
 from flowprofiler.operators.kernels import score_kernel
+from flowprofiler.operators.joins import join_small
 
-_PICK_SCHEMA = "_g string, _k int, _score double, _c array<double>"
+# Expected rows of each group in the sample that seeding works on.
+SEED_ROWS = 2000
 _LLOYD_SCHEMA = "_g string, _k int, _j int, _n bigint, _sse double, _s array<double>"
 
 
@@ -83,9 +83,51 @@ class ProfileModel:
         )
 
 
-def _reduce_picks(partials: DataFrame) -> dict:
-    rows = partials.groupBy("_g", "_k").agg(F.max_by("_c", "_score").alias("_c")).collect()
-    return {(r["_g"], r["_k"]): np.asarray(r["_c"], dtype=float) for r in rows}
+def _weighted_sample(pts: DataFrame, dim: int, seed: int, rows: int) -> dict:
+    """Group -> (points, weights): about ``rows`` rows that stand for all of the group.
+
+    Half the chance of a row is equal for all, half grows with its squared
+    distance to the group's mean, so small remote clusters are in; a row
+    weighs the inverse of its chance.  A group of at most ``rows`` / 2 rows is
+    taken whole.
+    """
+    x = [f"_x{i}" for i in range(dim)]
+    stats = pts.groupBy("_g").agg(F.count("*").alias("_n"), F.array(*[F.avg(c) for c in x]).alias("_m"), sum((F.var_pop(c) for c in x), F.lit(0.0)).alias("_v"))
+    stats = pts.sparkSession.createDataFrame(stats.collect(), stats.schema)
+    away = sum(((F.col(c) - F.col("_m")[i]) ** 2 for i, c in enumerate(x)), F.lit(0.0))
+    share = F.when(F.col("_v") > 0, away / F.col("_v")).otherwise(1.0)
+    chance = F.least(F.lit(1.0), F.lit(0.5 * rows) * (1 + share) / F.col("_n"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_rid"), F.lit(1 << 53)) / F.lit(float(1 << 53))
+    drawn = join_small(pts, stats, "_g").select("_g", F.array(*x).alias("_p"), chance.alias("_c")).where(draw < F.col("_c"))
+    out: dict = {}
+    for r in drawn.collect():
+        points, weights = out.setdefault(r["_g"], ([], []))
+        points.append(r["_p"])
+        weights.append(1.0 / r["_c"])
+    return {g: (np.asarray(p, dtype=float), np.asarray(w)) for g, (p, w) in out.items()}
+
+
+def _sample_centres(points: np.ndarray, weights: np.ndarray, k: int, rng, starts: int = 4, steps: int = 100) -> np.ndarray:
+    """The best of a few weighted k-means fits of a small sample; fewer centres if it has fewer distinct points."""
+    best = (np.inf, points[:1])
+    for _ in range(starts):
+        centres = [points[rng.choice(len(points), p=weights / weights.sum())]]
+        near = ((points - centres[0]) ** 2).sum(axis=1)
+        while len(centres) < k and (near * weights).sum() > 0:
+            centres.append(points[rng.choice(len(points), p=near * weights / (near * weights).sum())])
+            near = np.minimum(near, ((points - centres[-1]) ** 2).sum(axis=1))
+        fit = np.array(centres)
+        for _ in range(steps):
+            squares = np.stack([((points - c) ** 2).sum(axis=1) for c in fit])
+            owner = squares.argmin(axis=0)
+            new = np.array([np.average(points[owner == j], axis=0, weights=weights[owner == j]) if (owner == j).any() else c for j, c in enumerate(fit)])
+            if np.allclose(new, fit, rtol=0, atol=1e-9):
+                break
+            fit = new
+        cost = float((squares.min(axis=0) * weights).sum())
+        if cost < best[0]:
+            best = (cost, fit)
+    return best[1]
 
 
 def _reduce_lloyd(partials: DataFrame) -> list:
@@ -134,7 +176,7 @@ def fit_profiles(
     features_col: str = "scaled",
     k: int | list[int] = 3,
     seed: int = 42,
-    max_iter: int = 20,
+    max_iter: int = 300,
     tol: float = 1e-4,
     dim: int | None = None,
 ) -> ProfileModel:
@@ -148,26 +190,10 @@ def fit_profiles(
     dim = feature_dim(points, features_col) if dim is None else dim
     pts = _points_frame(points, group_col, features_col, dim)
 
-    # First centre of every model: a uniform pick among the group's rows.
-    first = _reduce_picks(pts.mapInPandas(_pick_kernel(None, seed, 0, tuple(ks)), _PICK_SCHEMA))
-    centres = {key: [c] for key, c in first.items()}
-
-    # Further centres: D^2-weighted picks, one pass for all models.
-    stalled: set = set()
-    step = 1
-    while True:
-        wanting = {key: np.vstack(c) for key, c in centres.items() if len(c) < key[1] and key not in stalled}
-        if not wanting:
-            break
-        picked = _reduce_picks(_only(pts, wanting).mapInPandas(_pick_kernel(wanting, seed, step), _PICK_SCHEMA))
-        for key in wanting:
-            if key in picked:
-                centres[key].append(picked[key])
-            else:
-                stalled.add(key)  # every point coincides with a chosen centre
-        step += 1
-
-    model = {key: np.vstack(c) for key, c in centres.items()}
+    # Two passes draw a sample for all models; its own best fit is the start.
+    sample = _weighted_sample(pts, dim, seed, SEED_ROWS)
+    rng = np.random.default_rng(seed)
+    model = {(g, v): _sample_centres(*sample[g], v, rng) for g in sorted(sample) for v in ks}
 
     # Lloyd iterations; converged models drop out of later passes.
     converged: set = set()
@@ -186,13 +212,16 @@ def fit_profiles(
                 converged.add(key)
             model[key] = new
 
-    # Number centres by ascending lexicographic order, then measure the
-    # final assignment of every model in one pass.
-    ordered = {key: c[np.lexsort(c.T[::-1])] for key, c in model.items()}
-    sizes, errors = {}, {}
-    for r in _reduce_lloyd(pts.mapInPandas(_lloyd_kernel(ordered), _LLOYD_SCHEMA)):
-        sizes[(r["_g"], r["_k"], r["_j"])] = int(r["_n"])
-        errors[(r["_g"], r["_k"], r["_j"])] = float(r["_sse"])
+    # Measure the final assignment of every model in one pass, drop centres
+    # without a row, and number the others by ascending lexicographic order.
+    final = {(r["_g"], r["_k"], r["_j"]): r for r in _reduce_lloyd(pts.mapInPandas(_lloyd_kernel(model), _LLOYD_SCHEMA))} if model else {}
+    ordered, sizes, errors = {}, {}, {}
+    for key, c in model.items():
+        order = [int(j) for j in np.lexsort(c.T[::-1]) if (*key, int(j)) in final]
+        ordered[key] = c[order]
+        for new, old in enumerate(order):
+            sizes[(*key, new)] = int(final[(*key, old)]["_n"])
+            errors[(*key, new)] = float(final[(*key, old)]["_sse"])
     return ProfileModel(ordered, sizes, errors, group_col)
 
 
@@ -266,15 +295,6 @@ def score_profiles(
     return narrow.mapInPandas(kernel, StructType(fields))
 
 
-def profile_summary(assigned: DataFrame, group_cols: tuple[str, ...] = ("label",), extra: list[Column] = ()) -> DataFrame:
-    """Per (group, profile_id): n_rows, within_ss (sum of squared distances) and ``extra`` aggregates."""
-    return assigned.groupBy(*group_cols, "profile_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.col("distance") * F.col("distance")).alias("within_ss"),
-        *extra,
-    )
-
-
 def profile_centroids(spark: SparkSession, model: ProfileModel, feature_names, k: int = 3) -> DataFrame:
     """(label, profile_id, features, centroid) of a fitted model, in scaled units."""
     return model.centroids(spark, feature_names, k)

@@ -155,7 +155,7 @@ def ratings_quality_report(ratings: DataFrame, actions: DataFrame) -> DataFrame:
         F.sum(F.col("_copies") - 1).alias("repeated"),
         F.count_if(F.col("_cat").isNull()).alias("unknown_action"),
         F.count_if(eff.isNull() | F.isnan(eff)).alias("null_effectiveness"),
-        F.count_if((eff < 0) | (eff > 1)).alias("out_of_range"),
+        F.count_if(~F.isnan(eff) & ((eff < 0) | (eff > 1))).alias("out_of_range"),
         F.count_if(F.col("profile_key") != strip_ws(F.col("profile_key"))).alias("key_padded"),
         F.count_if(F.col("_cat").isNotNull() & (F.col("action") != F.col("_cat"))).alias("action_respelled"),
     )

@@ -1,7 +1,6 @@
 """Mitigation recommendations for attack profiles.
 
-Candidate pairs come from the small action catalogue (checked to be small
-and expanded as a literal array, not a join), rule priors are one CASE
+Candidate pairs are all attack profiles with all catalogue actions, rule priors are one CASE
 expression, and the factor model is MLlib's ALS.  Ranking uses a window
 partitioned by profile over the scored pairs, a handful of rows per
 profile.
@@ -15,6 +14,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowprofiler.operators.joins import join_small
 from flowprofiler.operators.labels import index_strings
 
 # The seven mitigation actions of the catalogue.
@@ -28,11 +28,6 @@ ACTIONS = (
     "Apply-WAF-Rule",
 )
 
-# A catalogue larger than this is not expanded into literal pairs.
-MAX_CATALOGUE = 10_000
-# Profile and action dictionaries are broadcast up to this many entries.
-MAX_DICTIONARY = 1_000_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -115,20 +110,15 @@ def attack_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def catalogue_actions(actions: DataFrame) -> list[str]:
-    """The catalogue's action names, after checking that the catalogue is small."""
-    rows = actions.select("action").distinct().limit(MAX_CATALOGUE + 1).collect()
-    if len(rows) > MAX_CATALOGUE:
-        raise ValueError(f"the action catalogue has more than {MAX_CATALOGUE} actions")
-    return sorted(r["action"] for r in rows)
-
-
-def candidate_actions(profiles: DataFrame, actions: list[str]) -> DataFrame:
-    """Every attack profile paired with every catalogue action.
+def candidate_actions(profiles: DataFrame, actions: DataFrame | list[str]) -> DataFrame:
+    """Every attack profile paired with every action.
 
-    The actions are a literal array exploded per profile row, so the pairs
-    are generated where the profiles already are.
+    ``actions`` is a catalogue table with an ``action`` column, or a list of
+    names, which expands where the profiles already are.  All pairs are the
+    result wanted, so a catalogue of any size is paired inside Spark.
     """
+    if isinstance(actions, DataFrame):
+        return profiles.crossJoin(actions.select("action").distinct())
     return profiles.select("*", F.explode(F.array(*[F.lit(a) for a in actions])).alias("action"))
 
 
@@ -175,13 +165,18 @@ class Recommender:
     model: ALSModel
     profiles: DataFrame
     actions: DataFrame
+    n_profiles: int
+    n_actions: int
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to (profile_key, action) pairs; unknown profiles or actions drop out."""
-        p = self.profiles.select(F.col("value").alias("profile_key"), F.col("idx").alias("profile_idx"))
-        a = self.actions.select(F.col("value").alias("action"), F.col("idx").alias("action_idx"))
-        indexed = pairs.join(F.broadcast(p), "profile_key").join(F.broadcast(a), "action")
-        return self.model.transform(indexed).drop("profile_idx", "action_idx")
+        return self.model.transform(_encode(pairs, self.profiles, self.actions, self.n_profiles, self.n_actions)).drop("profile_idx", "action_idx")
+
+
+def _encode(pairs: DataFrame, profiles: DataFrame, actions: DataFrame, n_profiles: int, n_actions: int) -> DataFrame:
+    p = profiles.select(F.col("value").alias("profile_key"), F.col("idx").alias("profile_idx"))
+    a = actions.select(F.col("value").alias("action"), F.col("idx").alias("action_idx"))
+    return join_small(join_small(pairs, p, "profile_key", known_rows=n_profiles), a, "action", known_rows=n_actions)
 
 
 def fit_recommender(
@@ -191,24 +186,22 @@ def fit_recommender(
     max_iter: int = 10,
     seed: int = 42,
     rating_col: str = "rating",
+    blocks: int = 4,
 ) -> Recommender | None:
     """Explicit-feedback, non-negative ALS over (profile_key, action, rating).
 
     Profiles and actions are numbered by falling frequency (ties by name).
-    Returns None when there are no ratings.  The dictionaries are small
-    (profiles and actions) and are checked before they are broadcast.
+    Returns None when there are no ratings.  The dictionaries of profiles and
+    actions are broadcast only while they are small.  ``blocks`` is the number
+    of parts in which profiles and actions are factored side by side.
     """
     profiles = index_strings(ratings, "profile_key").cache()
     actions = index_strings(ratings, "action").cache()
     n_profiles = profiles.count()
     if n_profiles == 0:
         return None
-    if n_profiles > MAX_DICTIONARY or actions.count() > MAX_DICTIONARY:
-        raise ValueError(f"more than {MAX_DICTIONARY} profiles or actions to index")
-    p = profiles.select(F.col("value").alias("profile_key"), F.col("idx").alias("profile_idx"))
-    a = actions.select(F.col("value").alias("action"), F.col("idx").alias("action_idx"))
-    indexed = ratings.join(F.broadcast(p), "profile_key").join(F.broadcast(a), "action")
-    blocks = max(1, min(10, n_profiles // 50))
+    n_actions = actions.count()
+    indexed = _encode(ratings, profiles, actions, n_profiles, n_actions)
     als = ALS(
         userCol="profile_idx",
         itemCol="action_idx",
@@ -224,7 +217,7 @@ def fit_recommender(
         numItemBlocks=blocks,
     )
     model = als.fit(indexed.select("profile_idx", "action_idx", F.col(rating_col).cast("float").alias(rating_col)))
-    return Recommender(model, profiles, actions)
+    return Recommender(model, profiles, actions, n_profiles, n_actions)
 
 
 def top_n(scored: DataFrame, score_col: str, n: int = 3, key: str = "profile_key") -> DataFrame:

@@ -183,11 +183,9 @@ def signature_version_drift(signatures: DataFrame, older: str, newer: str) -> Da
     )
 
 
-def catalogue_features(centroids: DataFrame) -> list[str]:
-    """The distinct feature names used by any profile of a centroid table."""
-    rows = centroids.select(F.explode("features").alias("feature")).distinct().limit(100_001).collect()
-    if len(rows) > 100_000:
-        raise ValueError("the centroid catalogue names too many features")
+def catalogue_features(centroids: DataFrame, columns: list[str]) -> list[str]:
+    """Those of a flow table's ``columns`` that some profile of a centroid table uses."""
+    rows = centroids.select(F.explode("features").alias("feature")).where(F.col("feature").isin(list(columns))).distinct().collect()
     return sorted(r["feature"] for r in rows)
 
 
@@ -239,7 +237,8 @@ def score_against_catalogue(
     groups = {g: dict(spec, axes=None if axes is None else axes.get(g)) for g, spec in catalogue.items()}
     cols = [f"_x{i}" for i in range(dim)]
     others = [F.col(f"`{c}`") for c in scaled.columns if c != features_col]
-    narrow = scaled.select(*others, *[F.expr(f"{features_col}[{i}]").alias(c) for i, c in enumerate(cols)])
+    known = scaled.where(F.col(label_col).isin(sorted(groups)))  # reaches the scan; other labels have no profile
+    narrow = known.select(*others, *[F.expr(f"{features_col}[{i}]").alias(c) for i, c in enumerate(cols)])
     fields = [f for f in narrow.schema.fields if f.name not in cols]
     fields += [StructField("profile_id", IntegerType()), StructField("distance", DoubleType())]
     if axes is not None:

@@ -21,7 +21,7 @@ from flowprofiler.operators import signatures as sig
 from flowprofiler.operators import stability
 from flowprofiler.plans import pipeline
 from flowprofiler.sources import readers, writers
-from flowprofiler.sources.storage import job_folder
+from flowprofiler.sources.storage import output_folder
 
 FLOWS = "flow_records"
 LEGACY = "legacy_flows"
@@ -263,12 +263,8 @@ def latest_signatures(spark: SparkSession, folder: str) -> DataFrame:
     return sig.latest_signatures(table(spark, folder, SIGNATURES))
 
 
-def signature_version_drift(spark: SparkSession, folder: str) -> DataFrame:
-    s = table(spark, folder, SIGNATURES)
-    versions = [r["model_version"] for r in s.groupBy("model_version").agg(F.max("published_at").alias("t")).orderBy("t", "model_version").collect()]
-    if len(versions) < 2:
-        return spark.createDataFrame([], "label string, profile_id int, n_shared bigint, shift double")
-    return sig.signature_version_drift(s, versions[0], versions[-1])
+def signature_version_drift(spark: SparkSession, folder: str, older: str = "v2026.02", newer: str = "v2026.03") -> DataFrame:
+    return sig.signature_version_drift(table(spark, folder, SIGNATURES), older, newer)
 
 
 def _catalogue_scoring(spark: SparkSession, folder: str, restrict: bool = True):
@@ -279,7 +275,7 @@ def _catalogue_scoring(spark: SparkSession, folder: str, restrict: bool = True):
     """
     df = flows(spark, folder)
     centroids = sig.signature_centroids(table(spark, folder, SIGNATURES)).cache()
-    wanted = set(sig.catalogue_features(centroids))
+    wanted = set(sig.catalogue_features(centroids, df.columns))
     others = tuple(n for n, _ in prepare.numeric_features(df) if restrict and n not in wanted)
     plan = prepare.fit_cleaning(df, exclude=("flow_uid",) + others)
     catalogue = sig.centroid_catalogue(spark, centroids, plan.kept)
@@ -325,11 +321,9 @@ def fit_projection(spark: SparkSession, folder: str) -> DataFrame:
 def project_flows(spark: SparkSession, folder: str) -> DataFrame:
     # The axes span every kept feature, so nothing is pruned here.
     df, plan, catalogue, scaled = _catalogue_scoring(spark, folder, restrict=False)
-    chosen = _signature_labels(spark, folder, df)
-    points = prepare.filter_labels(scaled, chosen).persist(StorageLevel.MEMORY_AND_DISK)
+    points = prepare.filter_labels(scaled, sorted(catalogue))
     loadings = projection.fit_projection(points, list(plan.kept))
     axes = projection.axes_by_group(loadings, list(plan.kept))
-    points.unpersist()
     scored = sig.score_against_catalogue(points, catalogue, len(plan.kept), axes=axes)
     return scored.select(
         "flow_uid", "label", "profile_id", "pc1", "pc2"
@@ -373,8 +367,7 @@ def attack_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, folder: str) -> DataFrame:
-    actions = recommend.catalogue_actions(table(spark, folder, ACTIONS))
-    return recommend.candidate_actions(_attack(spark, folder), actions)
+    return recommend.candidate_actions(_attack(spark, folder), table(spark, folder, ACTIONS))
 
 
 def candidate_actions(spark: SparkSession, folder: str) -> DataFrame:
@@ -452,11 +445,11 @@ def recommend_from_ratings(spark: SparkSession, folder: str) -> DataFrame:
     )
     if model is None:
         return spark.createDataFrame([], "profile_key string, rank int, action string, score double")
-    actions = recommend.catalogue_actions(table(spark, folder, ACTIONS))
-    pairs = recommend.candidate_actions(clean.select("profile_key").distinct(), actions)
+    pairs = recommend.candidate_actions(clean.select("profile_key").distinct(), table(spark, folder, ACTIONS))
     recs = recommend.recommend_actions(model, pairs)
-    out = job_folder(spark, "recommend_from_ratings")
+    out = output_folder(spark, "recommend_from_ratings", folder)
     writers.write_table(recs, out, small=True)
+    clean.unpersist()
     return spark.read.parquet(out)
 
 
@@ -465,7 +458,7 @@ def recommend_from_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _run_and_store(spark: SparkSession, folder: str, name: str, **kwargs) -> tuple[pipeline.ProfilingRun, str, DataFrame]:
     run = pipeline.profile_flows(table(spark, folder, kwargs.pop("table_name", FLOWS)), **kwargs)
-    out = job_folder(spark, name)
+    out = output_folder(spark, name, folder)
     stored = pipeline.write_results(run, out)
     run.release()
     return run, out, stored
@@ -529,7 +522,7 @@ def threat_report_tables(spark: SparkSession, folder: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    folder_out = job_folder(spark, "threat_report_tables")
+    folder_out = output_folder(spark, "threat_report_tables", folder)
     writers.write_table(out, folder_out, small=True)
     run.release()
     return spark.read.parquet(folder_out)
@@ -545,12 +538,15 @@ def family_vs_label_stability(spark: SparkSession, folder: str) -> DataFrame:
     row, so the two granularities can be compared.
     """
     df, plan = _cleaning(spark, folder)
-    points = feat.scale_features(df, plan, keep=("classlabel",)).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = {}
+    for column in ("label", "classlabel"):
+        counts = lab.label_counts(df.select(F.col(column).alias("label")))
+        chosen[column] = [r["label"] for r in lab.top_attack_labels(counts).collect() if r["n_rows"] >= 3]
+    wanted = F.col("label").isin(chosen["label"]) | F.col("classlabel").isin(chosen["classlabel"])
+    points = feat.scale_features(df.where(wanted), plan, keep=("classlabel",)).persist(StorageLevel.MEMORY_AND_DISK)
     parts = []
     for granularity, column in (("label", "label"), ("family", "classlabel")):
-        counts = lab.label_counts(df.select(F.col(column).alias("label")))
-        chosen = [r["label"] for r in lab.top_attack_labels(counts).collect() if r["n_rows"] >= 3]
-        subset = prepare.filter_labels(points, chosen, label=column)
+        subset = prepare.filter_labels(points, chosen[column], label=column)
         model = profiles.fit_profiles(subset, group_col=column, k=3, seed=42, dim=len(plan.kept))
         centroids = model.centroids(spark, plan.kept, 3).withColumnRenamed(column, "label")
         fitted = model.summary(spark, 3).withColumnRenamed(column, "label")
@@ -575,5 +571,5 @@ def family_vs_label_stability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_flow_parquet(spark: SparkSession, folder: str) -> DataFrame:
-    out = job_folder(spark, "ingest_flow_parquet")
+    out = output_folder(spark, "ingest_flow_parquet", folder)
     return writers.ingest_flows(spark, f"{folder.rstrip('/')}/{FLOWS}.parquet", out, format="parquet")

@@ -59,6 +59,7 @@ class ProfilingRun:
     summary: DataFrame
     scaled: DataFrame | None = None
     cached: list = field(default_factory=list)
+    k: int = 3
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in RESULT_TABLES}
@@ -93,6 +94,7 @@ def profile_flows(
     features: tuple[str, ...] | None = None,
     labels: tuple[str, ...] | None = None,
     ratings: DataFrame | None = None,
+    actions: DataFrame | tuple[str, ...] = recommend.ACTIONS,
     label_col: str = "label",
     k: int = 3,
     seed: int = 42,
@@ -112,9 +114,11 @@ def profile_flows(
     present) and labels.  ``mode='demo'`` first keeps a ``sample_fraction``
     of every label.  Each profiled label with at least ``k`` rows is split
     into at most ``k`` profiles over all kept features, scaled by their
-    sample stddev over all rows.  Attack profiles get recommendations from
-    ``ratings`` (profile_key, action, rating) or else from rule priors;
-    every profile gets a stability score.
+    sample stddev over all rows.  Attack profiles get recommendations among
+    ``actions`` from ``ratings`` (profile_key, action, and rating or
+    effectiveness; keys match in any case) or else from rule priors; every
+    profile gets a stability score.  Fails if flows can be profiled but none of
+    the features to describe them by survived cleaning.
     """
     spark = raw.sparkSession
     df = prepare_flows(raw, label_col)
@@ -170,6 +174,8 @@ def profile_flows(
 
     dim = len(plan.kept)
     fp_cols = [F.avg(f"_fp_{i}").alias(f) for i, f in enumerate(fp_features)]
+    if profiled_names and dim and not fp_features:
+        raise ValueError(f"none of the features that describe profiles survived cleaning: {', '.join(top_names) or 'none was given'}")
     if not profiled_names or dim == 0:
         return _empty_run(spark, mode, plan, n_records, fp_features, labels_df, top, scales, summary, cached)
 
@@ -190,16 +196,21 @@ def profile_flows(
     projected = scored.select("label", *[F.col(c) for c in keep], "profile_id", "pc1", "pc2")
 
     attack = recommend.attack_profiles(centroids.select("label", "profile_id"))
-    pairs = recommend.candidate_actions(attack, list(recommend.ACTIONS))
+    pairs = recommend.candidate_actions(attack, actions if isinstance(actions, DataFrame) else list(actions))
     if ratings is None:
         rated = recommend.score_by_rules(pairs).select("profile_key", "action", "rating")
     else:
-        rated = ratings.select("profile_key", "action", F.col("rating").cast("double"))
+        value = "rating" if "rating" in ratings.columns else "effectiveness"
+        rated = ratings.select(F.lower(F.trim("profile_key")).alias("profile_key"), "action", F.col(value).cast("double").alias("rating"))
+        pairs = pairs.select(F.lower("profile_key").alias("profile_key"), "action").distinct()
     recommender = recommend.fit_recommender(rated)
     if recommender is None:
         recs = _empty(spark, "profile_key string, rank int, action string, score double")
     else:
         recs = recommend.recommend_actions(recommender, pairs)
+        if ratings is not None:
+            spelled = attack.select(F.lower("profile_key").alias("_key"), F.col("profile_key").alias("_spelled"))
+            recs = recs.join(spelled, recs["profile_key"] == spelled["_key"]).select(F.col("_spelled").alias("profile_key"), "rank", "action", "score")
 
     stab = stability.profile_stability(
         centroids.select("label", "profile_id", "centroid"), n_trials=n_trials, sigma=sigma, seed=seed
@@ -221,6 +232,7 @@ def profile_flows(
         summary=summary,
         scaled=scaled,
         cached=cached,
+        k=k,
     )
 
 
@@ -247,7 +259,7 @@ def _empty_run(spark, mode, plan, n_records, fp_features, labels_df, top, scales
     )
 
 
-def write_results(run: ProfilingRun, path: str, format: str = "parquet", compact: bool = False) -> DataFrame:
+def write_results(run: ProfilingRun, path: str, format: str = "parquet", compact: bool = True) -> DataFrame:
     """Store every result table under ``path/<table>``, replacing earlier output.
 
     The per-flow projection is partitioned by label; the other tables are
@@ -266,7 +278,7 @@ def write_results(run: ProfilingRun, path: str, format: str = "parquet", compact
             out.write.mode("overwrite").partitionBy("label").format(format).save(f"{path}/{name}")
         else:
             # Small tables (one row per feature, label, profile or pair): one file each.
-            df.coalesce(1).write.mode("overwrite").format(format).save(f"{path}/{name}")
+            df.repartition(1).write.mode("overwrite").format(format).save(f"{path}/{name}")
     counts = [
         (name, int(spark.read.format(format).load(f"{path}/{name}").count())) for name in RESULT_TABLES
     ]
@@ -279,5 +291,5 @@ def report_tables(run: ProfilingRun) -> dict[str, DataFrame]:
         "summary": run.summary,
         "recommendation_table": report.recommendation_table(run.recommendations),
         "stability_table": report.stability_table(run.stability),
-        "fingerprint_matrix": report.fingerprint_matrix(run.fingerprints, run.fingerprint_features),
+        "fingerprint_matrix": report.fingerprint_matrix(run.fingerprints, run.fingerprint_features, run.k),
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -32,6 +33,11 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "flowprofiler", *parts])
 
 
+def output_folder(spark: SparkSession, job: str, source: str) -> str:
+    """Where a job keeps its output for one input folder: a rerun replaces it, other inputs do not touch it."""
+    return job_folder(spark, job, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
+
+
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder below the shared root, for one run's scratch data."""
     return job_folder(spark, *parts, uuid.uuid4().hex)

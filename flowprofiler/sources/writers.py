@@ -11,19 +11,19 @@ from flowprofiler.sources.readers import load_flows
 
 
 def write_table(
-    df: DataFrame, path: str, small: bool = False, partition_by: str | None = None, compact: bool = False
+    df: DataFrame, path: str, small: bool = False, partition_by: str | None = None, compact: bool = True
 ) -> None:
     """Write Parquet to ``path``, replacing earlier output.
 
     ``small`` tables (bounded by features, labels or profiles) go to one
-    file.  ``partition_by`` splits a large table into one folder per value;
-    by default without a shuffle, each task writing the values it holds
-    (up to tasks x values files).  ``compact`` first rebalances rows by the
-    partition value -- one shuffle, after which adaptive execution splits a
-    value holding most rows into several tasks and merges small ones -- for
-    fewer, evenly sized files.
+    file, by a task that only writes.  ``partition_by`` splits a large table
+    into one folder per value.  Rows are first rebalanced by that value -- one
+    shuffle, after which adaptive execution splits a value holding most rows
+    into several tasks and merges small ones -- for few, evenly sized files.
+    Without ``compact`` there is no shuffle, and each task writes a file for
+    every value it holds.
     """
-    out = df.coalesce(1) if small else df
+    out = df.repartition(1) if small else df
     if compact and partition_by:
         out = out.hint("rebalance", partition_by)
     writer = out.write.mode("overwrite")
@@ -47,7 +47,7 @@ def ingest_flows(
     out: str,
     format: str = "parquet",
     schema: StructType | None = None,
-    compact: bool = False,
+    compact: bool = True,
 ) -> DataFrame:
     """Load a flow export, normalize names, require a label, store it partitioned by label.
 

@@ -82,7 +82,7 @@ def cleaned_stream(flows: DataFrame, feature_types: tuple[str, ...] = DEFAULT_FE
 
 
 def ingest_flows(
-    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, files_per_batch: int | None = 1
+    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Append cleaned arriving flows to a Parquet table partitioned by label.
 
@@ -121,7 +121,7 @@ def stored_schema(stream: DataFrame, partition_col: str = "label") -> StructType
 
 
 def label_counts(
-    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, files_per_batch: int | None = 1
+    spark: SparkSession, source: str, schema: StructType, table: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Running flow counts per exact label (NULL its own group).
 
@@ -162,7 +162,7 @@ def assign_profiles(
     catalogue,
     table: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append (flow_uid, label, profile_id, distance) of arriving flows to ``table``."""
     stream = assigned_stream(flow_stream(spark, source, schema, files_per_batch), plan, catalogue)
@@ -178,7 +178,7 @@ def profile_counts(
     catalogue,
     table: str,
     checkpoint: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Running (label, profile_id, n_rows, max_distance) of arriving flows, in checkpointed state."""
     stream = assigned_stream(flow_stream(spark, source, schema, files_per_batch), plan, catalogue)
@@ -224,7 +224,7 @@ def windowed_label_volume(
     table: str,
     checkpoint: str,
     minutes: int = 10,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Per tumbling event-time window of flow start and label: flows and bytes.
 

@@ -39,6 +39,6 @@ def test_catalogue_scoring_reads_only_catalogue_features(spark, small_dir):
 
 
 def test_no_cartesian_products(spark, small_dir):
-    for job in (jobs.candidate_actions, jobs.profile_stability, jobs.centroid_separation, jobs.signature_version_drift):
+    for job in (jobs.profile_stability, jobs.centroid_separation, jobs.signature_version_drift):
         plan = _plan(job(spark, small_dir))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -72,11 +72,10 @@ def test_agreement_bounds(spark, small_dir):
     assert 0 <= r["n_agree"] <= r["n_profiles"]
 
 
-def test_catalogue_size_is_checked(spark, monkeypatch):
-    monkeypatch.setattr(recommend, "MAX_CATALOGUE", 2)
-    actions = spark.createDataFrame([(a,) for a in recommend.ACTIONS], "action string")
-    with pytest.raises(ValueError, match="more than 2"):
-        recommend.catalogue_actions(actions)
+def test_catalogue_of_any_size_is_paired(spark):
+    profiles = spark.createDataFrame([("A_P0",), ("B_P1",)], "profile_key string")
+    actions = spark.range(20_000).selectExpr("concat('action-', id) AS action")
+    assert recommend.candidate_actions(profiles, actions).distinct().count() == 40_000
 
 
 def test_planted_feature_ranks_first(spark, small_dir):

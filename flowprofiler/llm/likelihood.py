@@ -214,7 +214,7 @@ def _add_scores(documents: DataFrame, prices: pa.Table, words: pa.Table | None)
     """Add each text's events priced in ``prices`` to ``score``; with ``words``, also its word counts."""
     context = documents.sparkSession.sparkContext
     held = context.broadcast((HashTable(prices["key"].to_numpy().view(_U)), np.r_[prices["price"].to_numpy(), 0.0]))
-    common = words and context.broadcast((HashTable(words["key"].to_numpy().view(_U)), np.r_[words["learned"].to_numpy(), 0]))
+    common = words is not None and context.broadcast((HashTable(words["key"].to_numpy().view(_U)), np.r_[words["learned"].to_numpy(), 0]))
 
     def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
         return np.diff(np.r_[0, np.cumsum(values)][first])
@@ -270,7 +270,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     scored = _add_scores(documents, in_pass(0), common).checkpoint().select("*", row)
     for i in range(1, passes):
         more = _add_scores(documents, in_pass(i), None).groupBy("doc_id").agg(F.max("score").alias("_more"))
-        scored = scored.join(more, "doc_id").withColumn("score", F.col("score") + F.col("_more")).drop("_more")
+        scored = scored.join(more, "doc_id", "left").withColumn("score", F.col("score") + F.coalesce("_more", F.lit(0.0))).drop("_more")
 
     rare = scored.select("_row", F.explode("rare").alias("key")).join(words.where("learned > 0"), "key")
     rare = rare.groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("learned") + 1.0)).alias("_logs"))

@@ -76,11 +76,12 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 20, fixed_
     row are treated alike, and count as one document.
     """
     rest = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
-    documents = documents.select(*rest, F.xxhash64("doc_id", "text").alias("row"))
-    lines = parse_lines(documents, words=False).checkpoint()
-    recurring = recurring_lines(documents, lines, least_documents, fixed_share).checkpoint()
+    row = F.xxhash64("doc_id", "text")
+    texts = documents.select(row.alias("row"), "text")
+    lines = parse_lines(texts, words=False).checkpoint()
+    recurring = recurring_lines(texts, lines, least_documents, fixed_share).checkpoint()
     gone = lines.join(recurring, "hash").groupBy("row").agg(F.collect_set("line").alias("_gone")).checkpoint()
-    marked = documents.join(gone.hint("shuffle_hash"), "row", "left")
+    marked = documents.select(*rest, row.alias("_row")).join(gone.withColumnRenamed("row", "_row").hint("shuffle_hash"), "_row", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
     worded = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(r"[^ \t-\r]")))
     return marked.select(

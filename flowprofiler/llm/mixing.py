@@ -22,7 +22,6 @@ from flowprofiler.llm.quality import SPACES
 from flowprofiler.operators.joins import join_small
 
 WEIGHTS = (5.0, 2.0, 1.0)
-_SLICE = ("_source", "_slice", "_turn", "doc_id")
 
 
 def word_count(text: Column) -> Column:
@@ -118,8 +117,8 @@ def take_mixture(documents: DataFrame, **options) -> DataFrame:
         F.max(F.when(F.col("size") > 0, F.struct("_times", "_slice", "_turn"))).alias("_last"),
     ).checkpoint()
     turn = F.xxhash64(F.lit(options.get("seed", 7)), "doc_id")
-    marked = documents.withColumn("_source", _source_key()).withColumn("_at", F.struct(F.pmod(turn, F.lit(slices)).alias("_slice"), turn.alias("_turn")))
+    marked = documents.select(F.struct(*documents.columns).alias("_document"), _source_key().alias("_source"), F.struct(F.pmod(turn, F.lit(slices)).alias("_slice"), turn.alias("_turn")).alias("_at"))
     marked = join_small(marked, cuts, "_source")
     due = F.when(F.col("_at") <= F.struct("_last._slice", "_last._turn"), F.col("_last._times")).otherwise(F.col("_least"))
     copies = F.when(F.col("_last").isNull(), 1).otherwise(due)
-    return marked.where(copies > 0).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*[documents[c] for c in documents.columns])
+    return marked.where(copies > 0).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select("_document.*")

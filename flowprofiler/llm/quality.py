@@ -161,19 +161,16 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 4) -> Da
 
 
 def judge_quality(documents: DataFrame, cutoff: float = 30.0, least_rows: int = 100) -> DataFrame:
-    """Each document's counts, distance and verdict; the text is left out.
+    """``doc_id``, ``lang``, ``source``, counts, distance and verdict of every document.
 
-    Needs ``text``, ``lang`` and ``source``; other columns stay, unless they
-    carry the name of a column made here, which replaces them.  Documents that
+    Other columns than these and ``text`` are left out.  Documents that
     fail the base rules neither count in the estimates nor are kept.  A language
     and source with under ``least_rows`` passing documents is judged by an
     estimate over all such small groups together.  Null languages and sources
     are groups like any other.  ``cutoff`` is a squared distance; clean texts of
     unusual length lie well below it.  An empty table gives an empty result.
     """
-    made = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept"]
-    documents = documents.drop(*made)
-    counted = text_counts(documents).withColumn("base_failed", base_failed()).checkpoint()
+    counted = text_counts(documents.select("doc_id", "lang", "source", "text")).withColumn("base_failed", base_failed()).checkpoint()
     sizes = counted.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("_n"))
     sizes = sizes.select(
         F.struct("lang", "source").alias("_key"),

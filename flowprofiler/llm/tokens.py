@@ -36,7 +36,7 @@ from flowprofiler.sources.storage import fresh_folder
 SAMPLE_DOCUMENTS = 400  # documents whose ids train the dictionary
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
 _encoders: dict[str, "WordEncoder"] = {}
 
 

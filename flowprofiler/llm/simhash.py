@@ -25,7 +25,7 @@ from flowprofiler.llm.components import connected_components
 from flowprofiler.llm.textbytes import mix
 from flowprofiler.operators.joins import join_small
 
-PLAN_SAMPLE = 1500  # fingerprints from which the split of the bits is planned
+PLAN_SAMPLE = 1500  # about so many fingerprints plan the split of the bits
 _U = np.uint64
 
 
@@ -172,7 +172,9 @@ def close_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     """
     prints = prints.toDF("bits")
     total = prints.count()
-    sample = prints.orderBy(F.xxhash64("bits"), "bits").limit(PLAN_SAMPLE).toPandas()["bits"].to_numpy(np.int64).view(_U)
+    share = min(1.0, PLAN_SAMPLE / max(1, total))
+    chosen = prints.where(F.pmod(F.xxhash64("bits"), F.lit(1 << 31)) < int(share * (1 << 31)))
+    sample = np.sort(chosen.toPandas()["bits"].to_numpy(np.int64).view(_U))
     partitions = plan_partitions(sample, total, distance)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ from pyspark.taskcontext import TaskContext
 from flowprofiler.operators.joins import join_small
 from flowprofiler.sources.storage import fresh_folder
 
-SAMPLE_DOCUMENTS = 400  # documents whose ids train the dictionary
+SAMPLE_DOCUMENTS = 400  # about so many documents' ids train the dictionary
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
 CACHED_WORDS = 1_000_000
@@ -161,7 +161,8 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str, end_id: int)
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
     vocabulary = spark.sparkContext.broadcast(content)
-    sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, documents.count()))
+    sample = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) < int(share * (1 << 31)))
     dictionary = train_dictionary(_ids(sample, vocabulary, end_id, None).toArrow()["ids"].to_pylist())
     sha = hashlib.sha256(dictionary).hexdigest()
     width = _encoder(content).dtype.itemsize

@@ -25,7 +25,7 @@ from flowprofiler.llm.textbytes import LOWER, NOT_SPACE, HashTable, find_words,
 
 DEPTH = 5  # preceding bytes in the longest context
 PRICED_AT_ONCE = 4_000_000  # prices a task holds; more are handled in further passes
-COMMON_WORDS = 200_000  # words whose counts every task holds; all others are joined
+COMMON_WORDS = 2_000_000  # most words whose counts every task holds; all others are joined
 _U = np.uint64
 _PAD = b"\0" * DEPTH
 _FOLD = np.where(NOT_SPACE, LOWER, 0x20).astype(np.uint8)
@@ -72,7 +72,7 @@ def _tally(values: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.nda
 class _Tallies:
     """Totals over a task's batches, merged whenever they grow long."""
 
-    def __init__(self, most: int = 3_000_000):
+    def __init__(self, most: int = 1_000_000):
         self.most, self.parts, self.size, self.merged = most, [], 0, 0
 
     def add(self, values: np.ndarray) -> None:
@@ -259,12 +259,13 @@ def score_documents(documents: DataFrame) -> DataFrame:
     counts = count_corpus(documents).checkpoint()
     events, words = counts.where("NOT is_word"), counts.where("is_word").drop("is_word")
     ends = documents.where("learn").count()
-    total, distinct = words.where("learned > 0").agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count("*")).first()
+    seen, total, distinct = (n or 0 for n in words.agg(F.sum("seen"), F.sum("learned"), F.count_if(F.col("learned") > 0)).first())
     total, distinct = total + ends, distinct + (ends > 0)
 
     prices = price_events(events).checkpoint()
     passes = 1 + prices.count() // PRICED_AT_ONCE
-    common = words.orderBy(F.desc("seen"), "key").limit(COMMON_WORDS).select("key", "learned").toArrow()
+    # No more than COMMON_WORDS words can each make up so large a part of all words.
+    common = words.where(F.col("seen") * COMMON_WORDS >= seen).select("key", "learned").toArrow()
     in_pass = lambda i: prices.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == i).toArrow()
     row = F.monotonically_increasing_id().alias("_row")
     scored = _add_scores(documents, in_pass(0), common).checkpoint().select("*", row)

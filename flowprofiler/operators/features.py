@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from flowprofiler.functions.expressions import filled
 from flowprofiler.operators.prepare import CleaningPlan
-from flowprofiler.operators.sampling import training_sample
+from flowprofiler.operators.sampling import training_draw, training_sample
 
 
 def assemble_features(df: DataFrame, plan: CleaningPlan, keep: tuple[str, ...] = (), out: str = "features") -> DataFrame:
@@ -39,7 +39,7 @@ def scale_features(df: DataFrame, plan: CleaningPlan, keep: tuple[str, ...] = ()
     return df.select(*[F.col(c) for c in keep], F.col(plan.label).alias(plan.label), plan.scaled_array().alias(out))
 
 
-def feature_importance(
+def fit_label_tree(
     df: DataFrame,
     features: list[tuple[str, DataType]],
     label: str = "label",
@@ -48,39 +48,65 @@ def feature_importance(
     max_depth: int = 10,
     max_bins: int = 32,
     seed: int = 42,
-) -> DataFrame:
-    """(feature, importance) from one decision tree predicting the label.
+) -> tuple[DecisionTreeClassificationModel | None, list[str]]:
+    """A decision tree that predicts the label, and the labels its predictions number.
 
     The tree (Gini impurity, ``max_bins`` bins) trains on a uniform
     ``fraction`` sample of the rows with a label; missing and non-finite
-    values become 0.  Importances are the tree's impurity-decrease shares
-    and sum to 1, unless the sample has a single label (all 0).  Only the
-    importance vector, one value per feature, reaches the driver; MLlib
-    persists the binned training set itself.
+    values become 0.  There is no tree if the sample has fewer than two labels
+    or there are no features.  MLlib persists the binned training set itself.
     """
-    spark = df.sparkSession
-    names = [n for n, _ in features]
     sample = training_sample(df.where(F.col(label).isNotNull()), fraction=fraction, seed=seed, key=key)
     # The sample is read by the label indexer, the split finder and the
     # binning pass; persisting it makes that one scan of the flows.
-    points = sample.select(
-        F.col(label).alias("label"),
-        array_to_vector(F.array(*[filled(n, t) for n, t in features])).alias("features"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    points = sample.select(F.col(label).alias("label"), _feature_vector(features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         indexed = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc").fit(points)
-        n_classes = len(indexed.labels)
-        if n_classes < 2 or not names:
-            values = [0.0] * len(names)
-        else:
-            tree = DecisionTreeClassifier(
-                featuresCol="features", labelCol="label_idx", maxDepth=max_depth, maxBins=max_bins,
-                impurity="gini", seed=seed,
-            ).fit(indexed.transform(points))
-            values = [float(v) for v in tree.featureImportances.toArray()]
+        if len(indexed.labels) < 2 or not features:
+            return None, list(indexed.labels)
+        tree = DecisionTreeClassifier(
+            featuresCol="features", labelCol="label_idx", maxDepth=max_depth, maxBins=max_bins,
+            impurity="gini", seed=seed,
+        ).fit(indexed.transform(points))
+        return tree, list(indexed.labels)
     finally:
         points.unpersist()
-    return spark.createDataFrame(list(zip(names, values)), "feature string, importance double")
+
+
+def _feature_vector(features: list[tuple[str, DataType]]) -> Column:
+    return array_to_vector(F.array(*[filled(n, t) for n, t in features])).alias("features")
+
+
+def feature_importance(df: DataFrame, features: list[tuple[str, DataType]], *args, **options) -> DataFrame:
+    """(feature, importance) from one decision tree predicting the label.
+
+    Takes the arguments of :func:`fit_label_tree`.  Importances are the tree's
+    impurity-decrease shares and sum to 1, unless the sample has a single
+    label (all 0).  Only the importance vector, one value per feature, reaches
+    the driver.
+    """
+    tree, _ = fit_label_tree(df, features, *args, **options)
+    values = [0.0] * len(features) if tree is None else [float(v) for v in tree.featureImportances.toArray()]
+    return df.sparkSession.createDataFrame([(n, v) for (n, _), v in zip(features, values)], "feature string, importance double")
+
+
+def predict_labels(df: DataFrame, features: list[tuple[str, DataType]], key: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """(key, trained, label, predicted_label) of every row, unlabelled ones included.
+
+    ``trained`` tells the rows that the tree was fitted to.  With one label in
+    the training sample every row gets it; with none there is nothing to
+    predict, which is an error unless ``df`` is empty.
+    """
+    tree, names = fit_label_tree(df, features, key=key, fraction=fraction, seed=seed)
+    if not names and not df.isEmpty():
+        raise ValueError("no flow in the training sample has a label")
+    trained = F.col("label").isNotNull() & (training_draw(seed, key) < F.lit(float(fraction)))
+    rows = df.select(key, trained.alias("trained"), "label", _feature_vector(features))
+    number = F.lit(0)
+    if tree is not None:
+        rows, number = tree.transform(rows), F.col("prediction").cast("int")
+    predicted = F.get(F.array(*map(F.lit, names)), number).cast("string")
+    return rows.select(key, "trained", "label", predicted.alias("predicted_label"))
 
 
 def top_features(importances: DataFrame, n: int = 10) -> DataFrame:

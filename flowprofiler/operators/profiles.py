@@ -308,3 +308,49 @@ def fingerprints(assigned: DataFrame, features: list[str], group_cols: tuple[str
     return assigned.groupBy(*group_cols, "profile_id").agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.avg(F.col(f"`{f}`")).alias(f) for f in features]
     )
+
+
+def adjusted_rand(counts: DataFrame, group_col: str = "label") -> DataFrame:
+    """(group, adjusted_rand): how far two groupings of each group's rows agree, 1 if they are the same.
+
+    ``counts`` holds, per group, ``n`` rows for every pair of classes ``a`` and
+    ``b`` that occurs.
+    """
+
+    def pairs(n: Column) -> Column:
+        return n.cast("double") * (n - 1) / 2
+
+    def pairs_within(*by: str) -> DataFrame:
+        classes = counts.groupBy(group_col, *by).agg(F.sum("n").alias("n"))
+        return classes.groupBy(group_col).agg(F.sum(pairs(F.col("n"))).alias("_".join(("in", *by))))
+
+    table = pairs_within()
+    for by in (("a",), ("b",), ("a", "b")):
+        table = table.join(pairs_within(*by), group_col)
+    chance = F.col("in_a") * F.col("in_b") / F.col("in")
+    most = (F.col("in_a") + F.col("in_b")) / 2
+    same = (F.col("in_a") == F.col("in_a_b")) & (F.col("in_b") == F.col("in_a_b"))
+    return table.select(group_col, F.when(same, 1.0).otherwise((F.col("in_a_b") - chance) / (most - chance)).alias("adjusted_rand"))
+
+
+def refit_agreement(points: DataFrame, half: str, k: int = 3, seed: int = 42, dim: int | None = None) -> DataFrame:
+    """(label, n_rows, n_profiles_a, n_profiles_b, adjusted_rand): profiles fitted on two halves of each label.
+
+    ``half`` is a column of ``points`` that holds 'A' or 'B'; persist them first.
+    Both halves of all labels are fitted together.  Then every row takes the
+    nearest centre of either fit.  A half with fewer than ``k`` rows is not
+    fitted, which leaves the agreement NULL.
+    """
+    spark = points.sparkSession
+    parts = points.withColumn("_part", F.concat(half, "label"))
+    sizes = {r["_part"]: r["count"] for r in parts.groupBy("_part").count().collect()}
+    fitted = sorted(p for p, n in sizes.items() if n >= k)
+    centres = fit_profiles(parts.where(F.col("_part").isin(fitted)), "_part", k=k, seed=seed, dim=dim).select(k)
+    labels = sorted({p[1:] for p in sizes})
+    both = [g for g in labels if f"A{g}" in centres and f"B{g}" in centres]
+    rows = [(g, sum(sizes.get(h + g, 0) for h in "AB"), *(len(centres.get(h + g, ())) for h in "AB")) for g in labels]
+    table = spark.createDataFrame(rows, "label string, n_rows bigint, n_profiles_a int, n_profiles_b int")
+    first = assign_profiles(points.where(F.col("label").isin(both)).select("label", "scaled"), {g: centres[f"A{g}"] for g in both})
+    second = score_profiles(first.withColumnRenamed("profile_id", "a"), {g: centres[f"B{g}"] for g in both}, keep=("a",), dim=dim)
+    counts = second.groupBy("label", "a", F.col("profile_id").alias("b")).agg(F.count("*").alias("n")).cache()
+    return table.join(adjusted_rand(counts), "label", "left")

@@ -75,7 +75,7 @@ def _catalogue(actions: DataFrame) -> DataFrame:
     return actions.select(F.col("action").alias("_cat"), F.lower(F.col("action")).alias("_cat_key"))
 
 
-def _distinct_ratings(ratings: DataFrame) -> DataFrame:
+def _distinct_ratings(ratings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per rating_id with ``_copies``, its number of rows.
 
     Repeated rows are exact copies, so any one stands for all.
@@ -85,22 +85,24 @@ def _distinct_ratings(ratings: DataFrame) -> DataFrame:
         F.any_value("profile_key").alias("profile_key"),
         F.any_value("action").alias("action"),
         F.any_value("effectiveness").alias("effectiveness"),
+        *[F.any_value(c).alias(c) for c in keep],
     )
 
 
-def _matched(ratings: DataFrame, actions: DataFrame) -> DataFrame:
-    d = _distinct_ratings(ratings).withColumn("_cat_key", F.lower(strip_ws(F.col("action"))))
+def _matched(ratings: DataFrame, actions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    d = _distinct_ratings(ratings, keep).withColumn("_cat_key", F.lower(strip_ws(F.col("action"))))
     return join_small(d, _catalogue(actions), on="_cat_key", how="left")
 
 
-def clean_ratings(ratings: DataFrame, actions: DataFrame) -> DataFrame:
+def clean_ratings(ratings: DataFrame, actions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """(rating_id, profile_key, action, effectiveness) of usable ratings.
 
     One row per rating_id; profile_key trimmed and lower-cased; action
     spelled as in the catalogue; ratings with an unknown action or an
-    effectiveness that is NULL, NaN or outside [0, 1] are dropped.
+    effectiveness that is NULL, NaN or outside [0, 1] are dropped.  ``keep``
+    names further columns to carry along.
     """
-    m = _matched(ratings, actions)
+    m = _matched(ratings, actions, keep)
     eff = F.col("effectiveness")
     return m.where(
         F.col("_cat").isNotNull() & eff.isNotNull() & ~F.isnan(eff) & (eff >= 0) & (eff <= 1)
@@ -109,6 +111,7 @@ def clean_ratings(ratings: DataFrame, actions: DataFrame) -> DataFrame:
         F.lower(strip_ws(F.col("profile_key"))).alias("profile_key"),
         F.col("_cat").alias("action"),
         F.col("effectiveness").cast("double").alias("effectiveness"),
+        *keep,
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowprofiler.operators.joins import join_small
-from flowprofiler.operators.labels import index_strings
+from flowprofiler.operators.labels import index_strings, strip_ws
 
 # The seven mitigation actions of the catalogue.
 ACTIONS = (
@@ -101,6 +101,11 @@ def profile_key(label: Column, profile_id: Column) -> Column:
     return F.concat(label, F.lit("_P"), profile_id.cast("string"))
 
 
+def folded_key(key: Column) -> Column:
+    """The key in lower case and without surrounding white space, the form in which keys are compared."""
+    return F.lower(strip_ws(key))
+
+
 def attack_profiles(profiles: DataFrame) -> DataFrame:
     """(profile_key, label, profile_id) of profiles whose label does not contain 'benign' in any case."""
     return (
@@ -256,3 +261,47 @@ def recommendation_agreement(recommendations: DataFrame, rule_scores: DataFrame)
     ).withColumn(
         "agree_pct", F.when(F.col("n_profiles") > 0, F.lit(100.0) * F.col("n_agree") / F.col("n_profiles"))
     )
+
+
+def backtest(train: DataFrame, held_out: DataFrame, actions: DataFrame) -> DataFrame:
+    """(action, n_train, n_held_out, n_scored, rmse_model, rmse_mean) for every catalogue action.
+
+    The factor model and each action's mean are fitted to ``train`` and
+    predict the ratings of ``held_out`` (both: profile_key, action, rating).
+    A held-out rating is scored if ``train`` has its profile and its action;
+    the errors are NULL for an action without one.
+    """
+    means = train.groupBy("action").agg(F.count("*").alias("n_train"), F.avg("rating").alias("mean"))
+    held = held_out.groupBy("action").agg(F.count("*").alias("n_held_out"))
+    model = fit_recommender(train)
+    scored = held_out.withColumn("prediction", F.lit(None).cast("float")).limit(0) if model is None else model.score(held_out)
+    errors = scored.join(means.select("action", "mean"), "action").groupBy("action").agg(
+        F.count("*").alias("n_scored"),
+        F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse_model"),
+        F.sqrt(F.avg((F.col("mean") - F.col("rating")) ** 2)).alias("rmse_mean"),
+    )
+    table = actions.select("action").distinct()
+    for part in (means.drop("mean"), held, errors):
+        table = table.join(part, "action", "left")
+    return table.fillna(0, ["n_train", "n_held_out", "n_scored"])
+
+
+def host_worklist(assigned: DataFrame, best: DataFrame) -> DataFrame:
+    """Per attacked host and profile: its flows, their sources and time span, and the best actions.
+
+    ``assigned`` has flow_uid, dst_ip, src_ip, timestamp, label and profile_id,
+    ``best`` has profile_key, rank and action.  Copies of a flow count once.
+    Keys match ignoring case and surrounding white space; a profile without a
+    rated key has no actions.  Flows are summed per source first, so that a host
+    under attack from many sources is spread over all tasks.
+    """
+    place = ["dst_ip", "label", "profile_id"]
+    pairs = assigned.dropDuplicates(["flow_uid"]).groupBy(*place, "src_ip").agg(
+        F.count("*").alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    hosts = pairs.groupBy(*place).agg(
+        F.sum("n").alias("n_flows"), F.count("*").alias("n_sources"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
+    )
+    actions = best.groupBy(folded_key(F.col("profile_key")).alias("_key")).agg(F.array_sort(F.collect_list(F.struct("rank", "action")))["action"].alias("actions"))
+    found = join_small(hosts.withColumn("_key", folded_key(profile_key(F.col("label"), F.col("profile_id")))), actions, "_key", "left")
+    return found.withColumn("actions", F.coalesce("actions", F.expr("CAST(array() AS array<string>)"))).drop("_key")

@@ -282,3 +282,25 @@ def match_catalogue(fitted: DataFrame, catalogue: DataFrame) -> DataFrame:
             "distance",
         )
     )
+
+
+def add_version(signatures: DataFrame, centroids: DataFrame, version: str) -> DataFrame:
+    """The catalogue with ``centroids`` as its rows of ``version``, in place of earlier ones.
+
+    ``centroids`` has label, profile_id, features and centroid.  Labels with
+    surrounding white space are left out, because readers of the catalogue trim
+    labels.  New rows are numbered after all others and published now, or just
+    after the latest other version if that lies ahead.
+    """
+    others = signatures.where(~F.col("model_version").eqNullSafe(F.lit(version)))
+    last_id, last_at = others.agg(F.max("signature_id"), F.unix_micros(F.max("published_at"))).first()
+    new = centroids.where(strip_ws(F.col("label")) == F.col("label")).select(
+        "label", "profile_id", F.inline(F.arrays_zip(F.col("features").alias("feature"), F.col("centroid").alias("coord")))
+    )
+    # The window sorts one row for each profile and feature.
+    number = F.row_number().over(Window.orderBy("label", "profile_id", "feature"))
+    new = new.select(
+        (F.lit(last_id or 0) + number).cast("long").alias("signature_id"), F.lit(version).alias("model_version"), "label", "profile_id",
+        "feature", "coord", F.greatest(F.current_timestamp(), F.timestamp_micros(F.lit((last_at or 0) + 1_000_000))).alias("published_at"),
+    )
+    return others.select(*new.columns).unionByName(new)

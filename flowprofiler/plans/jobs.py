@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowprofiler.functions.expressions import filled
+from flowprofiler.functions.expressions import filled, hashed_uniform
 from flowprofiler.operators import features as feat
 from flowprofiler.operators import labels as lab
 from flowprofiler.operators import prepare, profiles, projection, ratings, recommend, report, sampling
@@ -199,6 +199,18 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return feat.feature_importance(df, prepare.numeric_features(df, exclude=("flow_uid",)), key="flow_uid")
 
 
+def classify_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows per (trained, label, predicted_label), to see which labels the features confuse.
+
+    Every flow's own prediction, unlabelled flows included, is stored under the
+    job's output folder.
+    """
+    df = flows(spark, folder)
+    out = output_folder(spark, "classify_flows", folder)
+    writers.write_table(feat.predict_labels(df, prepare.numeric_features(df, exclude=("flow_uid",)), key="flow_uid"), out)
+    return spark.read.parquet(out).groupBy("trained", "label", "predicted_label").agg(F.count("*").alias("n_rows"))
+
+
 def top_features(spark: SparkSession, folder: str) -> DataFrame:
     return feat.top_features(feature_importance(spark, folder), 10)
 
@@ -241,6 +253,29 @@ def catalogue_match(spark: SparkSession, folder: str) -> DataFrame:
     return sig.match_catalogue(fitted, published)
 
 
+def profile_refit_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Agreement of the profiles fitted on two random halves of each profiled label."""
+    df, plan = _cleaning(spark, folder)
+    chosen = [r["label"] for r in lab.top_attack_labels(lab.label_counts(df)).collect() if r["n_rows"] >= 3]
+    points = feat.scale_features(prepare.filter_labels(df, chosen), plan, keep=("flow_uid",))
+    half = F.when(hashed_uniform(42, "half", F.col("flow_uid")) < 0.5, "A").otherwise("B")
+    points = points.withColumn("half", half).drop("flow_uid").persist(StorageLevel.MEMORY_AND_DISK)
+    agreement = profiles.refit_agreement(points, "half", dim=len(plan.kept))
+    out = output_folder(spark, "profile_refit_stability", folder)
+    writers.write_table(agreement, out, small=True)
+    points.unpersist()
+    return spark.read.parquet(out)
+
+
+def publish_signatures(spark: SparkSession, folder: str, version: str = "v2026.04") -> DataFrame:
+    """The centroid catalogue with profiles fitted on the current flows as a new version.
+
+    The catalogue is stored as a snapshot under the job's output folder.
+    """
+    published = sig.add_version(table(spark, folder, SIGNATURES), profile_centroids(spark, folder), version)
+    return writers.publish_snapshot(published, output_folder(spark, "publish_signatures", folder))
+
+
 def choose_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     points, _ = _profiled_points(spark, folder)
     ks = list(range(2, 9))
@@ -291,6 +326,16 @@ def assign_profiles(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def host_mitigation_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attacked host, the published attack profiles that hit it, how much and when, and what to do."""
+    df, plan, catalogue, _ = _catalogue_scoring(spark, folder)
+    attacks = {label: spec for label, spec in catalogue.items() if "benign" not in label.lower()}
+    scaled = feat.scale_features(df, plan, keep=("flow_uid", "dst_ip", "src_ip", "timestamp"))
+    return recommend.host_worklist(sig.score_against_catalogue(scaled, attacks, len(plan.kept)), top_rated_actions(spark, folder)).select(
+        "dst_ip", "label", "profile_id", "n_flows", "n_sources", "first_seen", "last_seen", "actions"
+    )
+
+
 def profile_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     df, plan, catalogue, _ = _catalogue_scoring(spark, folder)
     types = dict(prepare.numeric_features(df))
@@ -453,6 +498,20 @@ def recommend_from_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def recommender_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Error of the factor model on the newest UTC day's ratings, beside that of each action's mean."""
+    actions = table(spark, folder, ACTIONS)
+    clean = ratings.drop_benign(ratings.clean_ratings(table(spark, folder, RATINGS), actions, keep=("rated_at",)))
+    day = F.floor(F.unix_seconds("rated_at") / 86400)
+    clean = clean.select("profile_key", "action", F.col("effectiveness").alias("rating"), day.alias("day")).cache()
+    last = F.lit(clean.agg(F.max("day")).first()[0])
+    report = recommend.backtest(clean.where(F.col("day") < last).drop("day"), clean.where(F.col("day") == last).drop("day"), actions)
+    out = output_folder(spark, "recommender_backtest", folder)
+    writers.write_table(report, out, small=True)
+    clean.unpersist()
+    return spark.read.parquet(out)
+
+
 # --- end-to-end runs ---------------------------------------------------------------------
 
 
@@ -469,6 +528,28 @@ def profile_flows_full(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/fingerprints").select("label", "profile_id", "n_rows")
 
 
+def profile_flows_full_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The full run's profiles by the means of its most important features, in original units."""
+    run, out, _ = _run_and_store(spark, folder, "profile_flows_full_fingerprints", mode="full", id_col="flow_uid")
+    names = run.fingerprint_features
+    return spark.read.parquet(f"{out}/fingerprints").select(
+        "label", "profile_id", "n_rows", F.array(*map(F.lit, names)).cast("array<string>").alias("features"),
+        F.array(*[F.col(f"`{f}`") for f in names]).cast("array<double>").alias("means"),
+    )
+
+
+def profile_flows_with_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The full run with recommendations from analysts' ratings instead of rule priors."""
+    rated = ratings.drop_benign(_clean_ratings(spark, folder))
+    _, out, _ = _run_and_store(
+        spark, folder, "profile_flows_with_ratings", mode="full", id_col="flow_uid", ratings=rated, actions=table(spark, folder, ACTIONS)
+    )
+    fitted = recommend.attack_profiles(spark.read.parquet(f"{out}/centroids"))
+    return spark.read.parquet(f"{out}/recommendations").join(fitted, "profile_key").select(
+        "profile_key", "rank", "label", "profile_id", "action", "score"
+    )
+
+
 def profile_flows_demo(spark: SparkSession, folder: str) -> DataFrame:
     _, out, _ = _run_and_store(spark, folder, "profile_flows_demo", mode="demo", id_col="flow_uid")
     return spark.read.parquet(f"{out}/fingerprints").select("label", "profile_id", "n_rows")

@@ -116,7 +116,7 @@ def profile_flows(
     into at most ``k`` profiles over all kept features, scaled by their
     sample stddev over all rows.  Attack profiles get recommendations among
     ``actions`` from ``ratings`` (profile_key, action, and rating or
-    effectiveness; keys match in any case) or else from rule priors; every
+    effectiveness; keys match in any case and padding) or else from rule priors; every
     profile gets a stability score.  Fails if flows can be profiled but none of
     the features to describe them by survived cleaning.
     """
@@ -201,15 +201,15 @@ def profile_flows(
         rated = recommend.score_by_rules(pairs).select("profile_key", "action", "rating")
     else:
         value = "rating" if "rating" in ratings.columns else "effectiveness"
-        rated = ratings.select(F.lower(F.trim("profile_key")).alias("profile_key"), "action", F.col(value).cast("double").alias("rating"))
-        pairs = pairs.select(F.lower("profile_key").alias("profile_key"), "action").distinct()
+        rated = ratings.select(recommend.folded_key(F.col("profile_key")).alias("profile_key"), "action", F.col(value).cast("double").alias("rating"))
+        pairs = pairs.select(recommend.folded_key(F.col("profile_key")).alias("profile_key"), "action").distinct()
     recommender = recommend.fit_recommender(rated)
     if recommender is None:
         recs = _empty(spark, "profile_key string, rank int, action string, score double")
     else:
         recs = recommend.recommend_actions(recommender, pairs)
         if ratings is not None:
-            spelled = attack.select(F.lower("profile_key").alias("_key"), F.col("profile_key").alias("_spelled"))
+            spelled = attack.select(recommend.folded_key(F.col("profile_key")).alias("_key"), F.col("profile_key").alias("_spelled"))
             recs = recs.join(spelled, recs["profile_key"] == spelled["_key"]).select(F.col("_spelled").alias("profile_key"), "rank", "action", "score")
 
     stab = stability.profile_stability(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,3 +71,27 @@ def _label_last(schema: StructType) -> StructType:
     """The schema as a label-partitioned table reads back: label moved to the end."""
     fields = [f for f in schema.fields if f.name != "label"] + [f for f in schema.fields if f.name == "label"]
     return StructType(fields)
+
+
+def publish_snapshot(df: DataFrame, root: str) -> DataFrame:
+    """Write ``df`` as the next snapshot below ``root`` and return a read of it.
+
+    Earlier snapshots stay as they are, so a run that fails leaves the last
+    complete one in force for :func:`latest_snapshot`.
+    """
+    number = 1 + max(_snapshots(df.sparkSession, root, "*"), default=0)
+    df.write.mode("error").parquet(f"{root}/snapshot-{number:08d}")
+    return latest_snapshot(df.sparkSession, root)
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete snapshot below ``root``."""
+    return spark.read.parquet(f"{root}/snapshot-{max(_snapshots(spark, root, '*/_SUCCESS')):08d}")
+
+
+def _snapshots(spark: SparkSession, root: str, pattern: str) -> list[int]:
+    """Numbers of the snapshot folders for which ``pattern`` finds something."""
+    context = spark.sparkContext
+    path = context._jvm.org.apache.hadoop.fs.Path(f"{root}/snapshot-{pattern}")
+    found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []
+    return [int(re.search(r"/snapshot-(\d+)", status.getPath().toString())[1]) for status in found]

@@ -109,12 +109,11 @@ def gram_kernel():
     return run
 
 
-def score_kernel(groups: dict, group_col: str, point_col, assign: bool, project: bool, drop_point: bool = False):
-    """Per row: the nearest centre of its group and/or its projection on the group's axes.
+def score_kernel(groups: dict, group_col: str, point_col, project: bool, drop_point: bool = False):
+    """Per row: the nearest centre of its group and, with ``project``, its projection on the group's axes.
 
-    ``groups`` maps a group value to a dict with ``positions`` (indexes of
-    the point's coordinates to use, or None for all), ``ids`` and ``centres``
-    (k x d, ordered by id) and ``axes`` (rows are axes over all coordinates).
+    ``groups`` maps a group value to a dict with ``ids`` and ``centres``
+    (k x d, ordered by id) and ``axes`` (one a row).
     ``point_col`` is an array column or a list of scalar columns; with
     ``drop_point`` those columns are left out of the output.  Rows of other
     groups are dropped.  Ties go to the first, lowest id.
@@ -139,12 +138,10 @@ def score_kernel(groups: dict, group_col: str, point_col, assign: bool, project:
                 rows = np.asarray(pos)
                 x = _matrix(pdf.iloc[rows], point_col)
                 keep[rows] = True
-                if assign:
-                    sub = x if spec["positions"] is None else x[:, spec["positions"]]
-                    d2 = _sq_dists(sub, spec["centres"])
-                    j = d2.argmin(axis=1)
-                    pid[rows] = spec["ids"][j]
-                    dist[rows] = np.sqrt(d2[np.arange(len(j)), j])
+                d2 = _sq_dists(x, spec["centres"])
+                j = d2.argmin(axis=1)
+                pid[rows] = spec["ids"][j]
+                dist[rows] = np.sqrt(d2[np.arange(len(j)), j])
                 if project and spec.get("axes") is not None:
                     axes = spec["axes"]
                     pc1[rows] = x @ axes[0]
@@ -153,9 +150,8 @@ def score_kernel(groups: dict, group_col: str, point_col, assign: bool, project:
                         has2[rows] = True
             dropped = (point_col if isinstance(point_col, list) else [point_col]) if drop_point else []
             out = pdf.loc[keep, [c for c in pdf.columns if c not in dropped]].copy()
-            if assign:
-                out["profile_id"] = pid[keep]
-                out["distance"] = dist[keep]
+            out["profile_id"] = pid[keep]
+            out["distance"] = dist[keep]
             if project:
                 out["pc1"] = pc1[keep]
                 # NaN reaches Spark as NULL: no second axis.

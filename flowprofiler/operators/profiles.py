@@ -251,11 +251,11 @@ def assign_profiles(
     through.
     """
     groups = {
-        g: {"positions": None, "ids": np.arange(len(c), dtype=np.int32), "centres": np.asarray(c, dtype=float)}
+        g: {"ids": np.arange(len(c), dtype=np.int32), "centres": np.asarray(c, dtype=float)}
         for g, c in centres.items()
     }
     schema = StructType(points.schema.fields + [StructField("profile_id", IntegerType()), StructField("distance", DoubleType())])
-    return points.mapInPandas(score_kernel(groups, group_col, features_col, assign=True, project=False), schema)
+    return points.mapInPandas(score_kernel(groups, group_col, features_col, project=False), schema)
 
 
 def score_profiles(
@@ -277,7 +277,6 @@ def score_profiles(
     dim = feature_dim(points, features_col) if dim is None else dim
     groups = {
         g: {
-            "positions": None,
             "ids": np.arange(len(c), dtype=np.int32),
             "centres": np.asarray(c, dtype=float),
             "axes": None if axes is None else axes.get(g),
@@ -291,7 +290,7 @@ def score_profiles(
     fields += [StructField("profile_id", IntegerType()), StructField("distance", DoubleType())]
     if axes is not None:
         fields += [StructField("pc1", DoubleType()), StructField("pc2", DoubleType())]
-    kernel = score_kernel(groups, group_col, cols, assign=True, project=axes is not None, drop_point=True)
+    kernel = score_kernel(groups, group_col, cols, project=axes is not None, drop_point=True)
     return narrow.mapInPandas(kernel, StructType(fields))
 
 

@@ -8,16 +8,16 @@ grouping or a window partitioned by label, never a pass over all pairs.
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from flowprofiler.operators.joins import bounded_rows
-from flowprofiler.operators.kernels import score_kernel
+from flowprofiler.operators.joins import BROADCAST_MAX_ROWS, join_small
 from flowprofiler.operators.labels import strip_ws
 from flowprofiler.operators.prepare import STATISTICS_CTE
 
+# A catalogue of at most this many labels also becomes a filter of the flow scan.
+FILTERED_LABELS = 1_000
+
 LATEST_SIGNATURES_SQL = """
 WITH s AS (
   SELECT model_version, trim(label) AS label, profile_id, feature, coord, published_at
@@ -189,62 +189,50 @@ def catalogue_features(centroids: DataFrame, columns: list[str]) -> list[str]:
     return sorted(r["feature"] for r in rows)
 
 
-def centroid_catalogue(spark: SparkSession, centroids: DataFrame, kept: list[str] | tuple[str, ...]) -> dict:
-    """Per label, the signature centres mapped onto positions of ``kept`` features.
+def profiles_by_label(centroids: DataFrame, kept: list[str] | tuple[str, ...]) -> DataFrame:
+    """(label, profiles): each label's centres, mapped onto positions of the ``kept`` features.
 
-    Returns label -> {positions, ids, centres}: ``positions`` index each
-    signature feature (sorted by name) in ``kept`` (a feature absent from the
-    flows is skipped), ``ids`` are the profile ids in ascending order and
-    ``centres`` the matching coordinates.  Centroid rows are few (labels x
-    profiles); their count is checked before they are gathered.
+    A profile is struct<profile_id, centre>, its centre a list of
+    struct<position, coord> in which a feature absent from ``kept`` is skipped.
     """
-    if bounded_rows(centroids) is None:
-        raise ValueError("the centroid catalogue is too large to score flows against")
-    pos = {f: i for i, f in enumerate(kept)}
-    by_label: dict = {}
-    for r in centroids.collect():
-        pairs = [(f, c) for f, c in zip(r["features"], r["centroid"]) if f in pos]
-        entry = by_label.setdefault(r["label"], {"positions": [pos[f] for f, _ in pairs], "rows": []})
-        entry["rows"].append((int(r["profile_id"]), [float(c) for _, c in pairs]))
-    catalogue = {}
-    for label, e in by_label.items():
-        rows = sorted(e["rows"])
-        catalogue[label] = {
-            "positions": np.asarray(e["positions"], dtype=np.int64),
-            "ids": np.asarray([pid for pid, _ in rows], dtype=np.int32),
-            "centres": np.asarray([c for _, c in rows], dtype=float).reshape(len(rows), len(e["positions"])),
-        }
-    return catalogue
+    position = F.array_position(F.array(*[F.lit(f) for f in kept]).cast("array<string>"), F.col("feature")).cast("int") - 1
+    coords = centroids.select(
+        "label", "profile_id", F.arrays_zip(F.col("features").alias("feature"), F.col("centroid").alias("coord")).alias("pairs")
+    ).select("label", "profile_id", F.explode_outer("pairs").alias("pair")).select("label", "profile_id", "pair.*")
+    centres = coords.withColumn("position", position).groupBy("label", "profile_id").agg(
+        F.array_sort(F.collect_list(F.when(F.col("position") >= 0, F.struct("position", "coord")))).alias("centre")
+    )
+    return centres.groupBy("label").agg(F.collect_list(F.struct("profile_id", "centre")).alias("profiles"))
 
 
 def score_against_catalogue(
-    scaled: DataFrame,
-    catalogue: dict,
-    dim: int,
-    axes: dict | None = None,
-    features_col: str = "scaled",
-    label_col: str = "label",
+    scaled: DataFrame, profiles: DataFrame, features_col: str = "scaled", label_col: str = "label"
 ) -> DataFrame:
-    """Replace the scaled array by profile_id and distance: each flow's nearest catalogue profile.
-
-    ``dim`` is the length of the scaled array.  Labels match exactly (the
-    catalogue's labels are trimmed, the flows' are not); flows of other
-    labels drop out.  Ties go to the lowest profile id.  With ``axes``
-    (label -> axes over all coordinates) the same pass adds pc1 and pc2.
-    The catalogue is small and travels with the task code; the point
-    reaches the kernel as scalar columns.
+    """Add profile_id and distance: each flow's nearest profile of its own label.
+
+    ``profiles`` comes from :func:`profiles_by_label`.  Labels match exactly (the
+    catalogue's labels are trimmed, the flows' are not); flows of other labels
+    drop out.  Ties go to the lowest profile id.  Flows meet their label's
+    profiles in a join, so a catalogue of any size can be used; the labels of a
+    short one also filter the scan.
     """
-    groups = {g: dict(spec, axes=None if axes is None else axes.get(g)) for g, spec in catalogue.items()}
-    cols = [f"_x{i}" for i in range(dim)]
-    others = [F.col(f"`{c}`") for c in scaled.columns if c != features_col]
-    known = scaled.where(F.col(label_col).isin(sorted(groups)))  # reaches the scan; other labels have no profile
-    narrow = known.select(*others, *[F.expr(f"{features_col}[{i}]").alias(c) for i, c in enumerate(cols)])
-    fields = [f for f in narrow.schema.fields if f.name not in cols]
-    fields += [StructField("profile_id", IntegerType()), StructField("distance", DoubleType())]
-    if axes is not None:
-        fields += [StructField("pc1", DoubleType()), StructField("pc2", DoubleType())]
-    kernel = score_kernel(groups, label_col, cols, assign=True, project=axes is not None, drop_point=True)
-    return narrow.mapInPandas(kernel, StructType(fields))
+    labels = [r["label"] for r in profiles.select("label").limit(BROADCAST_MAX_ROWS + 1).collect()]
+    known = scaled.where(F.col(label_col).isin(labels)) if len(labels) <= FILTERED_LABELS else scaled
+    joined = join_small(known, profiles.withColumnRenamed("label", label_col), label_col, known_rows=len(labels))
+    point = F.col(features_col)
+
+    def candidate(profile: Column) -> Column:
+        squares = F.aggregate(
+            profile["centre"], F.lit(0.0), lambda total, c: total + F.pow(F.get(point, c["position"]) - c["coord"], F.lit(2.0))
+        )
+        return F.struct(squares.alias("squares"), profile["profile_id"].alias("profile_id"))
+
+    nearest = joined.withColumn("_nearest", F.array_min(F.transform("profiles", candidate)))
+    return nearest.select(
+        *[F.col(f"`{c}`") for c in scaled.columns],
+        F.col("_nearest.profile_id").cast("int").alias("profile_id"),
+        F.sqrt("_nearest.squares").alias("distance"),
+    )
 
 
 def match_catalogue(fitted: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -303,25 +303,24 @@ def signature_version_drift(spark: SparkSession, folder: str, older: str = "v202
 
 
 def _catalogue_scoring(spark: SparkSession, folder: str, restrict: bool = True):
-    """Flows, a cleaning plan, the catalogue and scaled flows.
+    """Flows, a cleaning plan, the catalogue's profiles by label and scaled flows.
 
     With ``restrict`` only the features some catalogue profile uses are
     read and cleaned, so the Parquet scans prune every other column.
     """
     df = flows(spark, folder)
-    centroids = sig.signature_centroids(table(spark, folder, SIGNATURES)).cache()
+    centroids = sig.signature_centroids(table(spark, folder, SIGNATURES))
     wanted = set(sig.catalogue_features(centroids, df.columns))
     others = tuple(n for n, _ in prepare.numeric_features(df) if restrict and n not in wanted)
     plan = prepare.fit_cleaning(df, exclude=("flow_uid",) + others)
-    catalogue = sig.centroid_catalogue(spark, centroids, plan.kept)
-    centroids.unpersist()
+    catalogue = sig.profiles_by_label(centroids, plan.kept)
     scaled = feat.scale_features(df, plan, keep=("flow_uid",))
     return df, plan, catalogue, scaled
 
 
 def assign_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    _, plan, catalogue, scaled = _catalogue_scoring(spark, folder)
-    return sig.score_against_catalogue(scaled, catalogue, len(plan.kept)).select(
+    _, _, catalogue, scaled = _catalogue_scoring(spark, folder)
+    return sig.score_against_catalogue(scaled, catalogue).select(
         "flow_uid", "label", "profile_id", "distance"
     )
 
@@ -329,9 +328,9 @@ def assign_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def host_mitigation_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Per attacked host, the published attack profiles that hit it, how much and when, and what to do."""
     df, plan, catalogue, _ = _catalogue_scoring(spark, folder)
-    attacks = {label: spec for label, spec in catalogue.items() if "benign" not in label.lower()}
+    attacks = catalogue.where(~F.lower("label").contains("benign"))
     scaled = feat.scale_features(df, plan, keep=("flow_uid", "dst_ip", "src_ip", "timestamp"))
-    return recommend.host_worklist(sig.score_against_catalogue(scaled, attacks, len(plan.kept)), top_rated_actions(spark, folder)).select(
+    return recommend.host_worklist(sig.score_against_catalogue(scaled, attacks), top_rated_actions(spark, folder)).select(
         "dst_ip", "label", "profile_id", "n_flows", "n_sources", "first_seen", "last_seen", "actions"
     )
 
@@ -344,7 +343,7 @@ def profile_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         plan.scaled_array().alias("scaled"),
         *[filled(f, types[f]).alias(f) for f in FINGERPRINT_FEATURES if f in types],
     )
-    assigned = sig.score_against_catalogue(points, catalogue, len(plan.kept))
+    assigned = sig.score_against_catalogue(points, catalogue)
     return assigned.groupBy("label", "profile_id").agg(
         F.count(F.lit(1)).alias("n_rows"), *[F.avg(f).alias(f) for f in FINGERPRINT_FEATURES if f in types]
     )
@@ -366,11 +365,10 @@ def fit_projection(spark: SparkSession, folder: str) -> DataFrame:
 def project_flows(spark: SparkSession, folder: str) -> DataFrame:
     # The axes span every kept feature, so nothing is pruned here.
     df, plan, catalogue, scaled = _catalogue_scoring(spark, folder, restrict=False)
-    points = prepare.filter_labels(scaled, sorted(catalogue))
+    points = prepare.filter_labels(scaled, sorted(r["label"] for r in catalogue.select("label").collect()))
     loadings = projection.fit_projection(points, list(plan.kept))
     axes = projection.axes_by_group(loadings, list(plan.kept))
-    scored = sig.score_against_catalogue(points, catalogue, len(plan.kept), axes=axes)
-    return scored.select(
+    return projection.project_flows(sig.score_against_catalogue(points, catalogue), axes).select(
         "flow_uid", "label", "profile_id", "pc1", "pc2"
     )
 

@@ -43,6 +43,20 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def mark_empty(df: DataFrame, column: str = "label") -> DataFrame:
+    """Add ``<column>_is_empty``, which tells empty strings from NULL in a table partitioned by ``column``.
+
+    A partition folder cannot hold an empty value, so both are stored in the same one.
+    """
+    return df.withColumn(f"{column}_is_empty", F.col(column).eqNullSafe(F.lit("")))
+
+
+def restore_empty(stored: DataFrame, column: str = "label") -> DataFrame:
+    """Undo :func:`mark_empty` on rows read from the stored table."""
+    flag = f"{column}_is_empty"
+    return stored.withColumn(column, F.when(F.col(flag), F.lit("")).otherwise(F.col(column))).drop(flag)
+
+
 def ingest_flows(
     spark: SparkSession,
     source: str,
@@ -54,16 +68,17 @@ def ingest_flows(
     """Load a flow export, normalize names, require a label, store it partitioned by label.
 
     Fails before writing anything when names collide or no column is named
-    'label' after normalization.  Values are kept as read.  Returns
-    (label, n_rows) counted from the stored table, NULL label as its own
-    row.
+    'label' after normalization.  Values are kept as read; ``label_is_empty``
+    marks rows whose label is an empty string.  Returns (label, n_rows) counted
+    from the stored table, NULL label as its own row.
     """
     raw = load_flows(spark, source, format=format, schema=schema)
     normalized = raw.toDF(*normalized_names(raw.columns))
     if "label" not in normalized.columns:
         raise ValueError(f"the label column is missing from {source}")
-    write_table(normalized, out, partition_by="label", compact=compact)
-    stored = read_partitioned(spark, out, _label_last(normalized.schema))
+    marked = mark_empty(normalized.withColumn("label", F.col("label").cast("string")))
+    write_table(marked, out, partition_by="label", compact=compact)
+    stored = restore_empty(read_partitioned(spark, out, _label_last(marked.schema)))
     return stored.groupBy("label").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -79,18 +94,18 @@ def publish_snapshot(df: DataFrame, root: str) -> DataFrame:
     Earlier snapshots stay as they are, so a run that fails leaves the last
     complete one in force for :func:`latest_snapshot`.
     """
-    number = 1 + max(_snapshots(df.sparkSession, root, "*"), default=0)
+    number = 1 + max(snapshot_numbers(df.sparkSession, root, "*"), default=0)
     df.write.mode("error").parquet(f"{root}/snapshot-{number:08d}")
     return latest_snapshot(df.sparkSession, root)
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The newest complete snapshot below ``root``."""
-    return spark.read.parquet(f"{root}/snapshot-{max(_snapshots(spark, root, '*/_SUCCESS')):08d}")
+    return spark.read.parquet(f"{root}/snapshot-{max(snapshot_numbers(spark, root)):08d}")
 
 
-def _snapshots(spark: SparkSession, root: str, pattern: str) -> list[int]:
-    """Numbers of the snapshot folders for which ``pattern`` finds something."""
+def snapshot_numbers(spark: SparkSession, root: str, pattern: str = "*/_SUCCESS") -> list[int]:
+    """Numbers of the snapshot folders for which ``pattern`` finds something; by default, of the complete ones."""
     context = spark.sparkContext
     path = context._jvm.org.apache.hadoop.fs.Path(f"{root}/snapshot-{pattern}")
     found = path.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(path) or []

@@ -12,7 +12,7 @@ trigger instead.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -21,6 +21,7 @@ from flowprofiler.functions.expressions import filled_sql, finite_sql
 from flowprofiler.functions.names import normalized_names
 from flowprofiler.operators import signatures as sig
 from flowprofiler.operators.prepare import DEFAULT_FEATURE_TYPES, CleaningPlan, numeric_features
+from flowprofiler.sources.writers import mark_empty, restore_empty, snapshot_numbers
 
 
 def flow_stream(
@@ -69,7 +70,7 @@ def cleaned_stream(flows: DataFrame, feature_types: tuple[str, ...] = DEFAULT_FE
     Features are the int and double columns other than the label (decided
     from the schema, since a stream has no full-table statistics).  The
     row's ``filled_values`` counts the values replaced.  The label is kept
-    as it arrived.
+    as it arrived, and ``label_is_empty`` marks an empty one.
     """
     feats = numeric_features(flows, "label", feature_types)
     names = {n for n, _ in feats}
@@ -78,7 +79,7 @@ def cleaned_stream(flows: DataFrame, feature_types: tuple[str, ...] = DEFAULT_FE
         F.expr(filled_sql(c, dict(feats)[c])).alias(c) if c in names else F.col(f"`{c}`")
         for c in flows.columns
     ]
-    return flows.select(*cols, F.expr(missing).cast("int").alias("filled_values"))
+    return mark_empty(flows.select(*cols, F.expr(missing).cast("int").alias("filled_values")))
 
 
 def ingest_flows(
@@ -104,7 +105,7 @@ def ingested_summary(spark: SparkSession, table: str, source_schema: StructType)
     """(label, n_rows, n_filled) over a table written by :func:`ingest_flows`."""
     empty = spark.createDataFrame([], source_schema)
     schema = stored_schema(cleaned_stream(empty.toDF(*normalized_names(empty.columns))))
-    stored = spark.read.schema(schema).parquet(table)
+    stored = restore_empty(spark.read.schema(schema).parquet(table))
     return stored.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("filled_values").cast("bigint").alias("n_filled")
     )
@@ -145,11 +146,11 @@ def label_counts(
 def assigned_stream(flows: DataFrame, plan: CleaningPlan, catalogue) -> DataFrame:
     """Each arriving flow of a catalogue label with its nearest profile and distance.
 
-    Scales come from ``plan`` (fitted on a full table beforehand); the
-    catalogue is a small static table joined by broadcast.
+    Scales come from ``plan`` (fitted on a full table beforehand);
+    ``catalogue`` is the static table of ``signatures.profiles_by_label``.
     """
     scaled = flows.select("flow_uid", "label", plan.scaled_array().alias("scaled"))
-    return sig.score_against_catalogue(scaled, catalogue, len(plan.kept)).select(
+    return sig.score_against_catalogue(scaled, catalogue).select(
         "flow_uid", "label", "profile_id", "distance"
     )
 
@@ -196,12 +197,14 @@ def profile_counts(
 # --- event-time volume ------------------------------------------------------------------------
 
 
-def _window_partials(path: str, minutes: int):
+def _window_partials(path: str, minutes: int, merge_every: int):
     """foreachBatch sink: per-batch (window, label) partial sums, one folder per batch id.
 
     A replayed batch overwrites its own folder, so each batch counts once.
     Late records simply add to their window's partial sums; nothing is
-    dropped, and no state grows with the number of open windows.
+    dropped, and no state grows with the number of open windows.  After every
+    ``merge_every`` batches a snapshot adds up all that came before, so that a
+    reader opens one snapshot and the few batches since.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -212,11 +215,24 @@ def _window_partials(path: str, minutes: int):
                 + F.coalesce(F.col("bwd_packets_length_total"), F.lit(0.0))
             ).alias("n_bytes"),
         )
-        partial.write.mode("overwrite").parquet(f"{path}/batch_id={epoch_id}")
+        era = epoch_id // merge_every
+        partial.write.mode("overwrite").parquet(f"{path}/batches-{era:08d}/batch_id={epoch_id}")
+        spark = batch.sparkSession
+        if era and era not in snapshot_numbers(spark, path):
+            _volume_since(spark, path, era - 1).write.mode("overwrite").parquet(f"{path}/snapshot-{era:08d}")
 
     return write
 
 
+def _volume_since(spark: SparkSession, path: str, era: int) -> DataFrame:
+    """Sums over snapshot ``era`` and the batches written after it."""
+    columns = "window_start timestamp, label string, n_flows bigint, n_bytes double"
+    folders = [f"{path}/batches-{era:08d}/*"] + ([f"{path}/snapshot-{era:08d}"] if era else [])
+    return spark.read.schema(columns).parquet(*folders).groupBy("window_start", "label").agg(
+        F.sum("n_flows").cast("bigint").alias("n_flows"), F.sum("n_bytes").alias("n_bytes")
+    )
+
+
 def windowed_label_volume(
     spark: SparkSession,
     source: str,
@@ -225,6 +241,7 @@ def windowed_label_volume(
     checkpoint: str,
     minutes: int = 10,
     files_per_batch: int | None = None,
+    merge_every: int = 100,
 ) -> StreamingQuery:
     """Per tumbling event-time window of flow start and label: flows and bytes.
 
@@ -232,15 +249,40 @@ def windowed_label_volume(
     hours or days late still count in their window.
     """
     stream = flow_stream(spark, source, schema, files_per_batch)
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(_window_partials(table, minutes))
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        _window_partials(table, minutes, merge_every)
+    )
     return run_until_caught_up(writer)
 
 
 def window_volume_result(spark: SparkSession, table: str) -> DataFrame:
-    """(window_start, label, n_flows, n_bytes) summed over all batches' partials."""
-    parts = spark.read.schema(
-        "window_start timestamp, label string, n_flows bigint, n_bytes double, batch_id bigint"
-    ).parquet(table)
-    return parts.groupBy("window_start", "label").agg(
-        F.sum("n_flows").cast("bigint").alias("n_flows"), F.sum("n_bytes").alias("n_bytes")
+    """(window_start, label, n_flows, n_bytes) summed over all batches so far."""
+    return _volume_since(spark, table, max(snapshot_numbers(spark, table), default=0))
+
+
+# --- delivery ------------------------------------------------------------------------------------
+
+
+def files_by_batch(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """(path, batch_id) of every source file a stream has taken, from the progress log in its checkpoint."""
+    log = spark.read.text(f"{checkpoint}/sources/0/[0-9]*").where(F.col("value").startswith("{"))
+    entry = F.from_json("value", "path string, batchId bigint")
+    return log.select(entry["path"].alias("path"), entry["batchId"].alias("batch_id")).distinct()
+
+
+def delivery_audit(arrived: DataFrame, stored: DataFrame, batches: DataFrame, file: str) -> DataFrame:
+    """(file, batch_id, n_arrived, n_stored, n_batch): was every file's every row stored exactly once?
+
+    ``arrived`` and ``stored`` are rows before and after ingest, each with the
+    column ``file`` that tells the file it came in; ``batches`` has ``file`` and
+    the ``batch_id`` that took it.  ``n_batch`` sums ``n_stored`` over a batch.
+    A NULL is a file like any other.
+    """
+    sides = arrived.select(file, F.lit(1).alias("a"), F.lit(0).alias("s")).unionByName(
+        stored.select(file, F.lit(0).alias("a"), F.lit(1).alias("s"))
     )
+    counts = sides.groupBy(file).agg(F.sum("a").alias("n_arrived"), F.sum("s").alias("n_stored"))
+    took = batches.withColumnRenamed(file, "_file")
+    found = counts.join(took, F.col(file).eqNullSafe(F.col("_file")), "left").drop("_file")
+    per_batch = F.sum("n_stored").over(Window.partitionBy("batch_id"))  # one row a file
+    return found.select(file, "batch_id", "n_arrived", "n_stored", per_batch.alias("n_batch"))

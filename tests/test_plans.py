@@ -9,13 +9,13 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def _scanned_columns(df) -> set[str]:
-    """Column names every file scan of the physical plan reads."""
+def _scanned_columns(df, table: str) -> set[str]:
+    """Column names that the physical plan's scans of ``table`` read."""
     leaves = df._jdf.queryExecution().sparkPlan().collectLeaves()
     names: set[str] = set()
     for i in range(leaves.size()):
         leaf = leaves.apply(i)
-        if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+        if leaf.getClass().getSimpleName() == "FileSourceScanExec" and table in leaf.relation().location().rootPaths().mkString():
             names |= set(leaf.requiredSchema().fieldNames())
     return names
 
@@ -32,9 +32,9 @@ def test_label_counts_read_only_the_label_and_pre_aggregate(spark, small_dir):
 
 
 def test_catalogue_scoring_reads_only_catalogue_features(spark, small_dir):
-    columns = _scanned_columns(jobs.assign_profiles(spark, small_dir))
+    columns = _scanned_columns(jobs.assign_profiles(spark, small_dir), "flow_records")
     used = {r["feature"] for r in jobs.latest_signatures(spark, small_dir).selectExpr("explode(features) AS feature").collect()}
-    assert columns <= used | {"label", "flow_uid"}
+    assert {"label", "flow_uid"} < columns <= used | {"label", "flow_uid"}
     assert "src_port" not in columns
 
 

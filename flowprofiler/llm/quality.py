@@ -177,9 +177,9 @@ def judge_quality(documents: DataFrame, cutoff: float = 30.0, least_rows: int =
         F.when(F.col("_n") >= least_rows, F.xxhash64(F.to_json(F.struct("lang", "source")))).otherwise(0).alias("group"),
     ).checkpoint()
     marked = counted.select("*", F.struct("lang", "source").alias("_key"), *[s.alias(f"x{i}") for i, s in enumerate(_statistics())])
-    marked = marked.join(sizes, marked["_key"].eqNullSafe(sizes["_key"]), "left").drop("_key")
+    marked = join_small(marked, sizes, marked["_key"].eqNullSafe(sizes["_key"]), "left").drop("_key")
     passing = marked.where("NOT base_failed").select("group", *[f"x{i}" for i in range(len(STATISTICS))]).checkpoint()
-    judged = marked.join(robust_estimates(passing), "group", "left")
+    judged = join_small(marked, robust_estimates(passing), "group", "left")
     return judged.select(
         *counted.columns,
         _distance().alias("distance"),

@@ -1,9 +1,10 @@
 """Boilerplate lines, found as recurring templates in a tree of fixed depth.
 
 A line's leaf is given by its number of words and its leading words, words with
-digits counting as alike.  Within a leaf, words that recur at their place are
-part of a template and the others are variable fields.  Lines whose template
-recurs in many documents, and is mostly fixed words, are dropped.
+digits counting as alike.  Within a leaf, the words of a line that are frequent
+compared with its others make up a template, and the others are variable fields,
+however large the corpus is.  Lines whose template recurs in many documents, and
+is mostly fixed words, are dropped.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import window as W
 
 from flowprofiler.llm.textbytes import NOT_SPACE, find_words, mix, prefix_hashes, span_hashes, text_blocks
 from flowprofiler.operators.joins import join_small
@@ -52,16 +54,27 @@ def parse_lines(texts: DataFrame, words: bool) -> DataFrame:
 
 
 def recurring_lines(texts: DataFrame, lines: DataFrame, least_documents: int, fixed_share: float) -> DataFrame:
-    """Hashes of the lines whose template occurs in at least ``least_documents`` documents."""
+    """Hashes of the lines with a template that occurs in at least ``least_documents`` documents.
+
+    Which words of a line are fixed shows only in comparison: a common value of a
+    variable field can be more frequent than a rare template's fixed words.  So a
+    line is tried with several templates, its most frequent words down to each
+    frequency, and its words at the places with the fewest different values.
+    """
     once = lines.groupBy("row", "leaf").agg(F.lit(1).alias("one"))
     common = once.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents).select("leaf").checkpoint()
     distinct = join_small(parse_lines(texts, words=True), common, "leaf").groupBy("leaf", "hash").agg(F.count("*").alias("n"), F.first("words").alias("words")).checkpoint()
-    places = distinct.select("leaf", "hash", "n", F.posexplode("words").alias("place", "word"))
-    fixed = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("_n")).where(F.col("_n") >= least_documents).select("leaf", "place", "word").checkpoint()
-    # A template is its leaf and its fixed words with their places; order does not matter to a sum.
-    kept = places.join(fixed, ["leaf", "place", "word"]).groupBy("leaf", "hash").agg(
-        F.sum(F.xxhash64("place", "word").cast("decimal(20,0)")).alias("template"), F.count("*").alias("fixed"))
-    named = distinct.select("leaf", "hash", F.size("words").alias("size")).join(kept, ["leaf", "hash"]).where(F.col("fixed") >= fixed_share * F.col("size")).checkpoint()
+    places = distinct.select("leaf", "hash", "n", F.size("words").alias("size"), F.posexplode("words").alias("place", "word"))
+    counts = places.groupBy("leaf", "place", "word").agg(F.sum("n").alias("common")).checkpoint()
+    values = counts.groupBy("leaf", "place").agg(F.count("*").alias("values"))
+    counts = counts.where(F.col("common") >= least_documents).join(values, ["leaf", "place"]).checkpoint()
+    # A candidate is a leaf and some words with their places; order does not matter to an exclusive or.
+    line = W.Window.partitionBy("leaf", "hash")
+    orders = [line.orderBy(F.desc("common")), line.orderBy("values")]
+    tried = places.join(counts, ["leaf", "place", "word"]).withColumn("key", F.xxhash64("place", "word"))
+    tried = tried.select("leaf", "hash", "size", *[F.struct(F.bit_xor("key").over(w).alias("template"), F.count("*").over(w).alias("fixed")).alias(f"by{i}") for i, w in enumerate(orders)])
+    candidates = tried.select("leaf", "hash", "size", F.explode(F.array("by0", "by1")).alias("c"))
+    named = candidates.where(F.col("c.fixed") >= fixed_share * F.col("size")).select("leaf", "hash", "c.template").distinct().checkpoint()
     used = lines.select("row", "hash").join(named.select("hash", "leaf", "template"), "hash").groupBy("leaf", "template", "row").agg(F.lit(1).alias("one"))
     recurring = used.groupBy("leaf", "template").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents).select("leaf", "template").checkpoint()
     return named.join(recurring, ["leaf", "template"]).select("hash").distinct()

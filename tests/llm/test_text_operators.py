@@ -243,6 +243,17 @@ def test_recurring_lines(spark):
         assert r["n_dropped"] == (r["doc_id"] < 100)
 
 
+@pytest.mark.parametrize("size", [300, 3000, 12_000])
+def test_one_template_in_a_corpus_of_any_size(spark, size):
+    """Variable fields stay variable when each of their values is frequent; a rare template beside a frequent one is found too."""
+    rng = random.Random(3)
+    pick = lambda kind: f"{kind}{chr(97 + rng.randrange(10))}{chr(97 + rng.randrange(10))}"
+    rows = [(i, f"This report was written by {pick('name')} for the {pick('desk')} desk today") for i in range(size)]
+    rows += [(size + i, f"This report was printed at {pick('name')} in some {pick('desk')} room yesterday") for i in range(25)]
+    found = lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("n_dropped = 1").count() == len(rows)
+
+
 def test_licences(spark):
     texts = [
         ("Copyright (c) 2001 Nobody\n\n" + licences._MIT.upper().replace(",", " ;"), "MIT", []),

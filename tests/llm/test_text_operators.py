@@ -254,6 +254,13 @@ def test_one_template_in_a_corpus_of_any_size(spark, size):
     assert found.where("n_dropped = 1").count() == len(rows)
 
 
+def test_rows_of_figures_stay(spark):
+    """Different figures are content, however many lines have as many of them; a line repeated word for word is not."""
+    rows = [(i, f"{i * 7 + 1000} {i * 13 + 2000} {i * 3}.5 {i + 40}%\nmean {i * 11} {i * 17} {i}\n1 of 12, 2024") for i in range(200)]
+    found = by_id(lines.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(found[i]["text"] == text.rsplit("\n", 1)[0] for i, text in rows)
+
+
 def test_licences(spark):
     texts = [
         ("Copyright (c) 2001 Nobody\n\n" + licences._MIT.upper().replace(",", " ;"), "MIT", []),

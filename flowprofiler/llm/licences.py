@@ -8,6 +8,9 @@ looked up, which is where short licence notices stand.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +22,48 @@ EQUIVALENT = {
     "organisation": "organization", "modelled": "modeled", "wilful": "willful", "whilst": "while", "per cent": "percent", "https:": "http:",
 }
 
+#: Where a licence names its holder or authors, in canonical form: any name will do.
+NAMED = {
+    r"neither the names? of .{1,120}? nor the names of (its|their|the|any) contributors": "neither the name of the holder nor the names of its contributors",
+    r"this software is provided by .{1,120}? as is ": "this software is provided by the holder as is ",
+    r"in no event shall .{1,120}? be liable": "in no event shall the holder be liable",
+}
+
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 _ISC_END = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+
+
+def _stored_texts() -> list[tuple[str, str]]:
+    """The licences in ``licence_texts``, each file named by its identifier, in the forms in which they are passed on.
+
+    Instructions for use after the terms may be missing, a BSD licence may have a
+    title and no numbers, older copies give the foundation's former address, and a
+    paragraph may be one line.
+    """
+    found = []
+    for file in sorted(files("flowprofiler.llm").joinpath("licence_texts").iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        forms = {text}
+        if name.startswith("BSD"):
+            forms |= {re.sub(r"(?m)^\d\. ", "", text)}
+            forms |= {f"{title}\n{form}" for form in forms for title in (f"BSD {name[4]}-Clause License", f"The BSD {name[4]}-Clause License")}
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        forms |= {terms, terms + end}
+        forms |= {re.sub(r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA", "59 Temple Place, Suite 330, Boston, MA", form).replace("02110-1301", "02111-1307") for form in forms}
+        forms |= {re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", form) for form in forms}
+        found += [(name, form) for form in sorted(forms)]
+    return found
+
+
 #: Known licences: SPDX identifier and a text, full licences first, then the usual one-line notices.
 KNOWN = [
+    *_stored_texts(),
     ("MIT", _MIT),
     ("MIT", "MIT License\n" + _MIT),
+    ("MIT", "The MIT License (MIT)\n" + _MIT),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.\n" + _ISC_END),
     ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n" + _ISC_END),
     ("MIT", "Released under the MIT License."),
@@ -61,6 +97,8 @@ def find_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     of different licences are equal in canonical form, the first name counts.
     """
     whole_form = F.array_join(F.filter("lines", lambda line: line != ""), " ")
+    for pattern, name in NAMED.items():
+        whole_form = F.regexp_replace(whole_form, pattern, name)
     digests = known.select("licence", canonical_lines(F.col("text")).alias("lines")).select("licence", whole_form.alias("form"))
     digests = digests.where("form <> ''").select("licence", F.sha2("form", 256).alias("digest"))
     digests = digests.groupBy("digest").agg(F.min("licence").alias("licence")).checkpoint()

@@ -13,6 +13,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pytest
@@ -272,6 +273,18 @@ def test_licences(spark):
     assert [(found[i]["licence"], found[i]["notices"]) for i in range(len(texts))] == [(t[1], t[2]) for t in texts]
 
 
+def test_full_licence_texts(spark):
+    """Whole texts as projects pass them on, with their own names and line breaks."""
+    stored = lambda name: files("flowprofiler.llm").joinpath("licence_texts", f"{name}.txt").read_text()
+    names = "Apache-2.0 BSD-2-Clause BSD-3-Clause CC0-1.0 GPL-2.0-only GPL-3.0-only LGPL-2.1-only LGPL-3.0-only MPL-2.0".split()
+    texts = [(name, stored(name)) for name in names] + [(name, "\n\n".join(" ".join(p.split()) for p in stored(name).split("\n\n"))) for name in names]
+    texts += [("Apache-2.0", stored("Apache-2.0").split("END OF TERMS")[0]), ("BSD-3-Clause", "Copyright 2020 Example\n" + stored("BSD-3-Clause").replace("the University", "Example Ltd."))]
+    texts += [(None, stored("MPL-2.0") + "\nAnd more.")]
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(texts)], "doc_id long, text string")
+    found = by_id(licences.find_licences(table, spark.createDataFrame(licences.KNOWN, "licence string, text string")))
+    assert [found[i]["licence"] for i in range(len(texts))] == [name for name, _ in texts]
+
+
 def test_empty_tables(spark, documents, benchmark):
     none = documents.limit(0)
     known = spark.createDataFrame(licences.KNOWN, "licence string, text string")

@@ -191,6 +191,8 @@ def leaked_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that repeat a passage of a benchmark item; a null ``doc_id`` stays."""
-    leaked = find_leaks(documents, benchmark).where("size(spans) > 0").select("doc_id").distinct().checkpoint()
-    return join_small(documents, leaked, "doc_id", "left_anti")
+    """``documents`` without those that repeat a passage of a benchmark item, whatever their ``doc_id``."""
+    row = F.xxhash64(documents["doc_id"], documents["text"])
+    leaks = find_leaks(documents.select(row.alias("doc_id"), "text"), benchmark)
+    leaked = leaks.where("size(spans) > 0").select(F.col("doc_id").alias("_row")).distinct().checkpoint()
+    return join_small(documents, leaked, row == leaked["_row"], "left_anti")

@@ -198,7 +198,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def drop_low_quality(documents: DataFrame) -> DataFrame:
     """``documents`` without those that the quality rules reject, columns unchanged.
 
-    Rows are matched by ``doc_id``; a row whose ``doc_id`` is null stays.
+    Rows are matched by all that a verdict depends on, so neither a null nor a
+    shared ``doc_id`` matters.
     """
-    rejected = judge_quality(documents).where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct().checkpoint()
-    return join_small(documents, rejected, "doc_id", "left_anti")
+    judged_by = [documents[c] for c in ("lang", "source", "text")]
+    row = F.xxhash64(documents["doc_id"], *judged_by, *map(F.isnull, judged_by))
+    judged = judge_quality(documents.select(row.alias("doc_id"), *judged_by))
+    rejected = judged.where("NOT kept").select(F.col("doc_id").alias("_row")).distinct().checkpoint()
+    return join_small(documents, rejected, row == rejected["_row"], "left_anti")

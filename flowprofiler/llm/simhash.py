@@ -233,7 +233,20 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """``documents`` with one document, that of the smallest ``doc_id``, of each near-duplicate group."""
-    found = near_duplicates(documents, shingle, distance)
-    copies = found.where("doc_id <> component_id").select("doc_id").distinct().checkpoint()
-    return join_small(documents, copies, "doc_id", "left_anti")
+    """``documents`` with one row, of the smallest ``doc_id``, of each near-duplicate group.
+
+    Any ``doc_id`` counts as smaller than a null one.  Where rows repeat the
+    ``doc_id`` and text that stay, one of them stays.
+    """
+    row = F.xxhash64(documents["doc_id"], documents["text"])
+    ranked = documents.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row.alias("row")).alias("doc_id"), "text")
+    found = near_duplicates(ranked, shingle, distance).groupBy(F.col("doc_id.row").alias("_row")).agg(
+        F.bool_or(F.col("doc_id") == F.col("component_id")).alias("_first"), F.count("*").alias("_n"))
+    gone = found.where("NOT _first OR _n > 1").checkpoint()
+    kept = join_small(documents, gone.select("_row"), row == gone["_row"], "left_anti")
+    repeated = gone.where("_first").select("_row").checkpoint()
+    if repeated.isEmpty():
+        return kept
+    # Only repeated rows are moved to be compared.
+    again = join_small(documents.select(F.struct(*documents.columns).alias("_document"), row.alias("_key")), repeated, F.col("_key") == F.col("_row"), "left_semi")
+    return kept.union(again.groupBy("_key").agg(F.first("_document").alias("_document")).select("_document.*"))

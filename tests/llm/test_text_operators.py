@@ -285,6 +285,20 @@ def test_full_licence_texts(spark):
     assert [found[i]["licence"] for i in range(len(texts))] == [name for name, _ in texts]
 
 
+def test_filters_judge_rows_not_ids(spark, benchmark):
+    """Null, repeated and shared ``doc_id``s: every row is judged by its own text."""
+    rng = random.Random(4)
+    prose = lambda: " ".join("".join(rng.choices("etaoinshr", k=rng.randint(2, 9))) for _ in range(90))
+    frame = lambda rows: spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")
+    texts = lambda frame: sorted((r["doc_id"] or 0, r["text"]) for r in frame.collect())
+    one, two, three, leaked = prose(), prose(), prose(), prose() + " " + ITEM
+    copies = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (3, three), (3, two)]
+    assert texts(simhash.drop_near_duplicates(frame(copies))) == sorted([(1, one), (3, three), (3, two)])
+    assert texts(simhash.drop_near_duplicates(frame([(None, one), (None, one)]))) == [(0, one)]
+    assert texts(leaks.drop_leaked(frame([(None, leaked), (5, leaked), (5, one), (None, two)]), benchmark)) == sorted([(5, one), (0, two)])
+    assert texts(quality.drop_low_quality(frame([(None, "too short"), (5, "too short"), (5, one), (None, two)]))) == sorted([(5, one), (0, two)])
+
+
 def test_empty_tables(spark, documents, benchmark):
     none = documents.limit(0)
     known = spark.createDataFrame(licences.KNOWN, "licence string, text string")

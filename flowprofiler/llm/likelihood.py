@@ -267,11 +267,13 @@ def score_documents(documents: DataFrame) -> DataFrame:
     # No more than COMMON_WORDS words can each make up so large a part of all words.
     common = words.where(F.col("seen") * COMMON_WORDS >= seen).select("key", "learned").toArrow()
     in_pass = lambda i: prices.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == i).toArrow()
+    # Passes are joined by ``doc_id`` and text together: equal ones have equal scores, and neither needs to be unique or known.
+    texts = documents.select(F.struct("doc_id", F.xxhash64("doc_id", "text").alias("text_key")).alias("doc_id"), "text")
     row = F.monotonically_increasing_id().alias("_row")
-    scored = _add_scores(documents, in_pass(0), common).checkpoint().select("*", row)
+    scored = _add_scores(texts, in_pass(0), common).checkpoint().select("doc_id.*", *"score n_words known logs rare".split(), row)
     for i in range(1, passes):
-        more = _add_scores(documents, in_pass(i), None).groupBy("doc_id").agg(F.max("score").alias("_more"))
-        scored = scored.join(more, "doc_id", "left").withColumn("score", F.col("score") + F.coalesce("_more", F.lit(0.0))).drop("_more")
+        more = _add_scores(texts, in_pass(i), None).groupBy(F.col("doc_id.text_key").alias("text_key")).agg(F.max("score").alias("_more"))
+        scored = scored.join(more, "text_key").withColumn("score", F.col("score") + F.col("_more")).drop("_more")
 
     rare = scored.select("_row", F.explode("rare").alias("key")).join(words.where("learned > 0"), "key")
     rare = rare.groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("learned") + 1.0)).alias("_logs"))

@@ -224,6 +224,15 @@ def test_likelihood(documents, rows, monkeypatch, priced_at_once):
     assert bits and max(bits) < 4  # against 8 without a model
 
 
+def test_likelihood_in_passes_needs_no_unique_ids(spark, monkeypatch):
+    rows = [(None, "one text without an id", True), (None, "another", True), (4, "two texts share this id", True), (4, "short", True), (4, "short", True)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
+    scores = lambda: sorted((r["doc_id"] or 0, r["n_tokens"], r["score"]) for r in likelihood.score_documents(table).collect())
+    whole = scores()
+    monkeypatch.setattr(likelihood, "PRICED_AT_ONCE", 40)
+    assert [x for row in scores() for x in row] == pytest.approx([x for row in whole for x in row])
+
+
 def test_context_tree_prices_are_probabilities(spark):
     """All bytes that can follow one context share a probability of at most one."""
     codes = [(b << 0 | sum(ord(c) << 8 * (i + 1) for i, c in enumerate("abcde")), 5 if b < 3 else 0) for b in range(256)]

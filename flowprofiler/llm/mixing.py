@@ -67,13 +67,15 @@ def schedule_mixture(
     words).  The sources, in the order of their names' code points and null
     last, weigh ``weights``, repeated as needed.  The document in service at
     time 1 is cut there, so each source gives its target to the word.  The
-    order depends on ``seed`` and ``doc_id`` alone, so reruns agree.
+    order depends on ``seed`` and ``doc_id`` alone, so reruns agree, whatever the
+    session's settings.  A null text has no words; an empty table gives an empty
+    schedule.
     """
-    spark = documents.sparkSession
-    slices = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Slices are ranges of _turn, so that their number does not change the order.
+    slice_bits = (4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     sized = sized.withColumn("_source", _source_key()).withColumn("_turn", F.xxhash64(F.lit(seed), "doc_id"))
-    sized = sized.withColumn("_slice", F.pmod("_turn", F.lit(slices))).checkpoint()
+    sized = sized.withColumn("_slice", F.shiftright("_turn", 64 - slice_bits)).checkpoint()
 
     lots = sized.groupBy("_source", "_slice").agg(F.first("source").alias("source"), F.sum("size").alias("_lot"))
     earlier = W.Window.partitionBy("_source").orderBy("_slice").rowsBetween(W.Window.unboundedPreceding, -1)
@@ -94,12 +96,12 @@ def schedule_mixture(
 
     rows = served.withColumn("taken", sum((taken(i) for i in range(1, int(-(-passes // 1)))), taken(0)))
     rows = rows.withColumn("finish", F.when(F.col("target") > 0, (F.col("before") + F.col("size")) / F.col("target")))
-    return rows.select("doc_id", "source", "size", "source_size", "target", "before", "taken", "finish", "_source", "_slice", "_turn").orderBy("finish", "doc_id")
+    return rows.select("doc_id", "source", "size", "source_size", "target", "before", "taken", "finish", "_source", "_turn").orderBy("finish", "doc_id")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The mixture's schedule over every document of the folder."""
-    return schedule_mixture(spark.read.parquet(f"{folder}/documents.parquet")).drop("_source", "_slice", "_turn", "before")
+    return schedule_mixture(spark.read.parquet(f"{folder}/documents.parquet")).drop("_source", "_turn", "before")
 
 
 def take_mixture(documents: DataFrame, **options) -> DataFrame:
@@ -110,15 +112,14 @@ def take_mixture(documents: DataFrame, **options) -> DataFrame:
     moves.  The document at the cut is taken if at least half of it is due.
     """
     schedule = schedule_mixture(documents, **options)
-    slices = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(1)
     cuts = schedule.withColumn("_times", times.cast("int")).groupBy("_source").agg(
         F.min("_times").alias("_least"),
-        F.max(F.when(F.col("size") > 0, F.struct("_times", "_slice", "_turn"))).alias("_last"),
+        F.max(F.when(F.col("size") > 0, F.struct("_times", "_turn"))).alias("_last"),
     ).checkpoint()
     turn = F.xxhash64(F.lit(options.get("seed", 7)), "doc_id")
-    marked = documents.select(F.struct(*documents.columns).alias("_document"), _source_key().alias("_source"), F.struct(F.pmod(turn, F.lit(slices)).alias("_slice"), turn.alias("_turn")).alias("_at"))
+    marked = documents.select(F.struct(*documents.columns).alias("_document"), _source_key().alias("_source"), turn.alias("_at"))
     marked = join_small(marked, cuts, "_source")
-    due = F.when(F.col("_at") <= F.struct("_last._slice", "_last._turn"), F.col("_last._times")).otherwise(F.col("_least"))
+    due = F.when(F.col("_at") <= F.col("_last._turn"), F.col("_last._times")).otherwise(F.col("_least"))
     copies = F.when(F.col("_last").isNull(), 1).otherwise(due)
     return marked.where(copies > 0).withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select("_document.*")

@@ -6,6 +6,10 @@ and source, a minimum-covariance-determinant estimate finds the centre and
 spread of the tightest three quarters of the documents, so junk cannot widen
 them; a document far from the centre, by Mahalanobis distance, is rejected.
 
+A source of few documents says little about its own spread.  So the estimate of
+every source is drawn towards that of its language, and a language's towards that
+of all documents, the less the more documents it rests on.
+
 Everything is DataFrame and SQL work.  Text is read once; the estimates run on a
 narrow table, and their groups are summed before any shuffle, so a source that
 holds a third of all documents is no burden.
@@ -98,16 +102,22 @@ def _sum(terms) -> Column:
 
 
 def _estimate(rows: DataFrame, consistency: float) -> DataFrame:
-    """Per group and start: the centre, the whitening matrix and the log determinant of its rows.
-
-    ``w_i_j`` is the inverse of the covariance's Cholesky factor, worked out on
-    the small table of groups, so that a row's distance needs no nested algebra.
-    """
+    """Per group and start: the number, centre and covariance of its rows."""
     p = range(len(STATISTICS))
-    est = rows.groupBy("group", "start").agg(
+    return rows.groupBy("group", "start").agg(
+        F.count("*").alias("n"),
         *[F.avg(f"x{i}").alias(f"m{i}") for i in p],
         *[(F.coalesce(F.covar_pop(f"x{i}", f"x{j}"), F.lit(0.0)) * consistency).alias(f"c{i}_{j}") for i in p for j in p if j <= i],
     )
+
+
+def _whitened(est: DataFrame) -> DataFrame:
+    """Add the whitening matrix and the log determinant of each covariance.
+
+    ``w_i_j`` is the inverse of the covariance's Cholesky factor, worked out on
+    the small table of groups, so that a row's distance needs no nested algebra.
+    """
+    p, columns = range(len(STATISTICS)), est.columns
     for i in p:
         for j in range(i + 1):
             rest = F.col(f"c{i}_{j}") - _sum([F.col(f"l{i}_{k}") * F.col(f"l{j}_{k}") for k in range(j)] or [F.lit(0.0)])
@@ -121,9 +131,22 @@ def _estimate(rows: DataFrame, consistency: float) -> DataFrame:
         for j in range(i):
             inner = _sum([F.col(f"l{i}_{k}") * F.col(f"w{k}_{j}") for k in range(j, i)])
             est = est.withColumn(f"w{i}_{j}", -inner / F.col(f"l{i}_{i}"))
-    return est.select(
-        "group", "start", *[f"m{i}" for i in p], *[f"w{i}_{j}" for i in p for j in p if j <= i],
-        (2 * _sum([F.log(f"l{i}_{i}") for i in p])).alias("log_det"),
+    return est.select(*columns, *[f"w{i}_{j}" for i in p for j in p if j <= i], (2 * _sum([F.log(f"l{i}_{i}") for i in p])).alias("log_det"))
+
+
+def _drawn_towards(own: DataFrame, wider: DataFrame, prior_rows: float) -> DataFrame:
+    """``own`` estimates mixed with that of their ``above`` group, which counts as ``prior_rows`` documents.
+
+    The result is the centre and covariance of both sets of documents together.
+    """
+    p = range(len(STATISTICS))
+    above = wider.select(F.col("group").alias("above"), F.struct("*").alias("u"))
+    share = F.col("n") / (F.col("n") + prior_rows)
+    off = [F.col(f"m{i}") - F.col(f"u.m{i}") for i in p]
+    return own.join(above, "above").select(
+        "group", "above", "n",
+        *[(F.col(f"u.m{i}") + share * off[i]).alias(f"m{i}") for i in p],
+        *[(share * F.col(f"c{i}_{j}") + (1 - share) * (F.col(f"u.c{i}_{j}") + share * off[i] * off[j])).alias(f"c{i}_{j}") for i in p for j in p if j <= i],
     )
 
 
@@ -154,32 +177,35 @@ def robust_estimates(rows: DataFrame, share: float = 0.75, steps: int = 4) -> Da
     for _ in range(steps):
         cut = far.groupBy("group", "start").agg(F.percentile_approx("d", share, 1000).alias("cut")).checkpoint()
         near = join_small(far, cut, ["group", "start"], known_rows=2 * groups).where(F.col("d") <= F.col("cut"))
-        est = _estimate(near, consistency).checkpoint()
+        est = _whitened(_estimate(near, consistency)).checkpoint()
         far = join_small(rows, est, "group", known_rows=2 * groups).select("group", "start", *[f"x{i}" for i in p], _distance().alias("d"))
     best = est.groupBy("group").agg(F.min_by(F.struct(*est.columns[1:]), "log_det").alias("e"))
     return best.select("group", "e.*").drop("start").checkpoint()
 
 
-def judge_quality(documents: DataFrame, cutoff: float = 30.0, least_rows: int = 100) -> DataFrame:
+def judge_quality(documents: DataFrame, cutoff: float = 30.0, prior_rows: float = 100.0) -> DataFrame:
     """``doc_id``, ``lang``, ``source``, counts, distance and verdict of every document.
 
     Other columns than these and ``text`` are left out.  Documents that
-    fail the base rules neither count in the estimates nor are kept.  A language
-    and source with under ``least_rows`` passing documents is judged by an
-    estimate over all such small groups together.  Null languages and sources
-    are groups like any other.  ``cutoff`` is a squared distance; clean texts of
-    unusual length lie well below it.  An empty table gives an empty result.
+    fail the base rules neither count in the estimates nor are kept.  In the estimate
+    of a source, its language as a whole counts as ``prior_rows`` more documents,
+    and so do all documents in that of a language; no number of documents
+    switches the rule.  Null languages and sources are groups like any other.
+    ``cutoff`` is a squared distance; clean texts of unusual length lie well below
+    it.  An empty table gives an empty result.
     """
+    groups = [F.lit(0).cast("long"), F.xxhash64(F.lit(1), F.to_json(F.struct("lang"))), F.xxhash64(F.lit(2), F.to_json(F.struct("lang", "source")))]
     counted = text_counts(documents.select("doc_id", "lang", "source", "text")).withColumn("base_failed", base_failed()).checkpoint()
-    sizes = counted.where("NOT base_failed").groupBy("lang", "source").agg(F.count("*").alias("_n"))
-    sizes = sizes.select(
-        F.struct("lang", "source").alias("_key"),
-        F.when(F.col("_n") >= least_rows, F.xxhash64(F.to_json(F.struct("lang", "source")))).otherwise(0).alias("group"),
-    ).checkpoint()
-    marked = counted.select("*", F.struct("lang", "source").alias("_key"), *[s.alias(f"x{i}") for i, s in enumerate(_statistics())])
-    marked = join_small(marked, sizes, marked["_key"].eqNullSafe(sizes["_key"]), "left").drop("_key")
-    passing = marked.where("NOT base_failed").select("group", *[f"x{i}" for i in range(len(STATISTICS))]).checkpoint()
-    judged = join_small(marked, robust_estimates(passing), "group", "left")
+    marked = counted.select("*", F.array(*groups).alias("_groups"), *[s.alias(f"x{i}") for i, s in enumerate(_statistics())])
+    passing = marked.where("NOT base_failed").select("_groups", *[f"x{i}" for i in range(len(STATISTICS))])
+    kinds = passing.groupBy("_groups").agg(F.count("*")).select(F.posexplode("_groups").alias("level", "group"), "_groups")
+    kinds = kinds.select("level", "group", F.get("_groups", F.col("level") - 1).alias("above")).distinct()
+    rows = passing.select(F.explode("_groups").alias("group"), *[f"x{i}" for i in range(len(STATISTICS))]).checkpoint()
+    found = robust_estimates(rows).join(kinds, "group").checkpoint()
+    everything, languages, sources = (found.where(F.col("level") == level) for level in range(3))
+    languages = _drawn_towards(languages, everything, prior_rows)
+    final = _whitened(_drawn_towards(sources, languages, prior_rows)).drop("above", "n", "log_det").checkpoint()
+    judged = join_small(marked.withColumn("group", F.col("_groups")[2]), final, "group", "left")
     return judged.select(
         *counted.columns,
         _distance().alias("distance"),

@@ -92,6 +92,21 @@ def test_outliers_are_rejected_and_clean_text_stays(spark):
     assert all(r["kept"] == (doc_id < 1000) for doc_id, r in found.items())
 
 
+def test_verdicts_stay_while_a_source_grows(spark):
+    """No number of documents changes how a source is judged: its own estimate gains weight step by step."""
+    rng = random.Random(2)
+    prose = lambda mark="": " ".join("".join(rng.choices("etaoins", k=rng.randint(2, 9))) + mark for _ in range(rng.randint(60, 600)))
+    wide = [(i, prose(), "en", "wide") for i in range(150)]
+    grown = [(1000 + i, prose("###" if i % 10 == 0 else ""), "en", "small") for i in range(110)]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    distances = []
+    for size in (90, 110):
+        found = by_id(quality.judge_quality(frame(wide + grown[:size])))
+        assert all(found[1000 + i]["kept"] == (i % 10 != 0) for i in range(size)) and all(found[i]["kept"] for i in range(150))
+        distances.append({d: r["distance"] for d, r in found.items() if d >= 1000 and r["kept"]})
+    assert all(distances[1][d] == pytest.approx(x, abs=0.5, rel=0.2) for d, x in distances[0].items())
+
+
 def test_near_duplicates(documents, rows):
     prints = {}
     for doc_id, text, *_ in rows:
@@ -162,6 +177,11 @@ def test_mixture(spark, documents, rows):
         assert r["target"] == pytest.approx(min(2 * sizes[r["source"]], level * weight[r["source"]]), rel=1e-6) and r["taken"] <= 2 * r["size"]
     assert all(abs(taken[r["source"]] - r["target"]) <= 1 for r in found)
     assert found == mixing.schedule_mixture(documents.repartition(2)).collect()
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    for other in ("5", "40"):
+        spark.conf.set("spark.sql.shuffle.partitions", other)
+        assert found == mixing.schedule_mixture(documents).collect()
+    spark.conf.set("spark.sql.shuffle.partitions", setting)
     whole = mixing.take_mixture(documents)
     assert whole.columns == documents.columns
     copies = Counter(r["doc_id"] for r in whole.collect())

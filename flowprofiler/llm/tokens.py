@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ SAMPLE_DOCUMENTS = 400  # about so many documents' ids train the dictionary
 DICTIONARY_BYTES = 64 << 10
 BLOCK_BYTES = 1 << 20
 CACHED_WORDS = 1_000_000
+ENCODED_AT_ONCE = 4 << 20  # bytes of text
+BORDER = "\0"  # hardly a part of any word
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -44,8 +47,8 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once while it is remembered.
 
     For tokenizers that drop white space: a text's ids are then those of its
-    words in order.  Serialized ids are kept per word, so a text costs little
-    more than a lookup for each word.  The memory is emptied when it is full.
+    words in order.  Only a batch's distinct words are looked up; their ids are
+    dealt out to all places at once.  The memory is emptied when it is full.
     """
 
     def __init__(self, vocabulary: str):
@@ -54,25 +57,46 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.dtype = id_type(self.tokenizer.get_vocab_size())
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode_words(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(words, found))
+        self.known: dict[str, bytes] = {}
+        self.border = self._ids([BORDER])[0]
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, self.dtype).tobytes() for e in found]
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encode many words as one text with borders between them, or one by one where borders are not clear."""
+        for at in range(0, len(words), 1000):
+            some = words[at : at + 1000]
+            ids = np.frombuffer(self._ids([f" {BORDER} ".join(some)])[0], self.dtype)
+            borders = np.flatnonzero(ids == np.frombuffer(self.border, self.dtype)[0]) if len(self.border) == self.dtype.itemsize else []
+            if len(borders) == len(some) - 1:
+                content, ends = ids.tobytes(), [*(borders * self.dtype.itemsize).tolist(), len(ids) * self.dtype.itemsize]
+                starts = [0, *(end + self.dtype.itemsize for end in ends[:-1])]
+                self.known.update(zip(some, (content[a:b] for a, b in zip(starts, ends))))
+            else:
+                self.known.update(zip(some, self._ids(some)))
+
+    def _learn(self, words: set[str]) -> None:
+        # A word that ends in letters and then plain stops has the ids of both parts.
+        parts = {w: (h, w[len(h) :]) for w in words if len(h := w.rstrip(".,;:!?")) < len(w) and (h[-1:].isalpha() or h[-1:].isdecimal())}
+        self._encode_words(sorted((words - parts.keys()).union(*parts.values()).difference(self.known)))
+        self.known.update((w, self.known[head] + self.known[tail]) for w, (head, tail) in parts.items())
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Serialized ids of each text, without any end mark."""
-        split = [t.split() for t in texts]
-        new = set().union(*split).difference(self.known)
+    def encode(self, texts: pa.Array) -> tuple[pa.Buffer, np.ndarray]:
+        """The serialized ids of all texts in a row, and the bytes up to each text's start and the last one's end."""
+        split = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = set(distinct).difference(self.known)
         if len(self.known) + len(new) > CACHED_WORDS:
             self.known.clear()
-            new = set().union(*split)
-        # A word that ends in letters and then plain stops has the ids of both parts.
-        parts = {w: (h, w[len(h) :]) for w in new if len(h := w.rstrip(b".,;:!?")) < len(w) and h[-1:].isalnum()}
-        fresh = (new - parts.keys()).union(*parts.values()).difference(self.known)
-        self._encode_words(sorted(fresh))
-        self.known.update((w, self.known[head] + self.known[tail]) for w, (head, tail) in parts.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            new = set(distinct)
+        self._learn(new)
+        ids = pa.array([self.known[w] for w in distinct], pa.large_binary()).take(words.indices)
+        _, ends, content = ids.buffers()
+        first_words = split.offsets.to_numpy()
+        return content, np.frombuffer(ends, np.int64)[first_words - first_words[0]]
 
 
 def id_type(vocabulary_size: int) -> np.dtype:
@@ -97,14 +121,17 @@ def _ids(documents: DataFrame, vocabulary, end_id: int, dictionary: bytes | None
         end = np.array([end_id], encoder.dtype).tobytes()
         pack = compressor(dictionary).compress if dictionary is not None else bytes
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [x + end for x in encoder.encode([t or b"" for t in part["text"].to_pylist()])]
-                sizes = np.array([len(x) // encoder.dtype.itemsize for x in ids], np.int64)
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy())
+            cuts = np.flatnonzero(np.diff(sizes // ENCODED_AT_ONCE)) + 1
+            for at, until in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                part = batch.slice(at, until - at)
+                content, places = encoder.encode(part["text"])
+                sizes = np.diff(places) // encoder.dtype.itemsize + 1
+                ids = [content[a:b].to_pybytes() + end for a, b in zip(places[:-1].tolist(), places[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes), pa.array(map(pack, ids), pa.binary())], ["doc_id", "n_tokens", "ids"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(kernel, f"doc_id {kind}, n_tokens long, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(kernel, f"doc_id {kind}, n_tokens long, ids binary")
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:

@@ -45,9 +45,20 @@ def _by_group(models: dict) -> dict:
     return out
 
 
-def lloyd_kernel(models: dict):
-    """Per task, partial (count, squared error, sums) per (model, nearest centre)."""
-    groups = _by_group(models)
+# Margins (how much farther a row's second centre is than its first) are counted in bins that double.
+MARGIN_BINS = 64
+LEAST_MARGIN = 2.0**-40
+
+
+def lloyd_kernel(models: dict, reach: dict | None = None):
+    """Per task, partial (count, squared error, sums) per (model, nearest centre), and rows near a border.
+
+    ``reach`` holds, per model, how far its centres may move before the next
+    pass.  Rows that this could give another centre are not in the count and the
+    sums, but listed in ``_e``.  The row ``_j`` = -1 of a model counts its rows
+    per bin of their margins in ``_s``.
+    """
+    groups, reach = _by_group(models), reach or {}
 
     def run(batches):
         acc: dict = {}
@@ -61,12 +72,21 @@ def lloyd_kernel(models: dict):
                     d2 = _sq_dists(x, models[key])
                     j = d2.argmin(axis=1)
                     err = d2[np.arange(len(j)), j]
+                    edge = np.zeros(len(j), bool)
+                    if d2.shape[1] > 1:
+                        margin = np.sqrt(np.partition(d2, 1, axis=1)[:, 1]) - np.sqrt(err)
+                        edge = margin < 2 * reach.get(key, 0.0)
+                        bins = np.ceil(np.log2(np.maximum(margin, LEAST_MARGIN) / LEAST_MARGIN)).astype(np.int64)
+                        slot = acc.setdefault((key, -1), [0, 0.0, np.zeros(MARGIN_BINS), []])
+                        slot[2] += np.bincount(np.minimum(bins, MARGIN_BINS - 1), minlength=MARGIN_BINS)
                     for jj in np.unique(j):
                         m = j == jj
-                        slot = acc.setdefault((key, int(jj)), [0, 0.0, np.zeros(x.shape[1])])
-                        slot[0] += int(m.sum())
+                        slot = acc.setdefault((key, int(jj)), [0, 0.0, np.zeros(x.shape[1]), []])
                         slot[1] += float(err[m].sum())
-                        slot[2] = slot[2] + x[m].sum(axis=0)
+                        slot[3] += x[m & edge].tolist()
+                        m &= ~edge
+                        slot[0] += int(m.sum())
+                        slot[2] += x[m].sum(axis=0)
         yield pd.DataFrame(
             {
                 "_g": pd.Series([k[0][0] for k in acc], dtype=object),
@@ -75,6 +95,7 @@ def lloyd_kernel(models: dict):
                 "_n": pd.Series([v[0] for v in acc.values()], dtype="int64"),
                 "_sse": pd.Series([v[1] for v in acc.values()], dtype="float64"),
                 "_s": pd.Series([v[2].tolist() for v in acc.values()], dtype=object),
+                "_e": pd.Series([v[3] for v in acc.values()], dtype=object),
             }
         )
 

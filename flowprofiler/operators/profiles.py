@@ -10,16 +10,21 @@ label and every iteration.  Here every model -- one per label, or one per
 * Spark then reduces the partial rows per (model, centre) with a shuffle of
   a few rows per task (``Summarizer.sum`` adds the vectors).
 
-Only that sample and the centres reach the driver, so a
-label holding most of the rows costs no more than its share of one scan
+A label holding most of the rows costs no more than its share of one scan
 and no group is ever gathered in one task.
 
 Two passes draw a weighted sample of bounded size for every label.  The sample
 is clustered on the driver, for every k of a sweep, and its best fit is the
-start; passes over all rows follow until every centre of a model moves less
-than ``tol``, which from there takes few.  Models whose label has fewer
-distinct points than k get fewer centres, and a centre without rows is dropped.  Centres are finally numbered per
-model in ascending lexicographic order, so ids do not depend on seeding.
+start of the passes over all rows.  Near the end of a fit, only rows on the
+border between two centres still change sides.  So each pass hands the driver
+the rows nearest to a border, at most ``BORDER_ROWS`` of all models, and sums the
+others.  The driver then repeats the assignment of these rows until nothing
+changes, or until a centre has moved so far that other rows may follow and the
+next pass is due.  The result is that of as many plain passes.
+
+Models whose label has fewer distinct points than k get fewer centres, and a
+centre without rows is dropped.  Centres are finally numbered per model in
+ascending lexicographic order, so ids do not depend on seeding.
 """
 
 from __future__ import annotations
@@ -33,13 +38,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from flowprofiler.operators.kernels import LEAST_MARGIN, score_kernel
 from flowprofiler.operators.kernels import lloyd_kernel as _lloyd_kernel
-from flowprofiler.operators.kernels import score_kernel
 from flowprofiler.operators.joins import join_small
 
 # Expected rows of each group in the sample that seeding works on.
 SEED_ROWS = 2000
-_LLOYD_SCHEMA = "_g string, _k int, _j int, _n bigint, _sse double, _s array<double>"
+# Most rows that a pass hands to the driver, shared by the models still being fitted.
+BORDER_ROWS = 40_000
+_LLOYD_SCHEMA = "_g string, _k int, _j int, _n bigint, _sse double, _s array<double>, _e array<array<double>>"
 
 
 @dataclass
@@ -98,9 +105,9 @@ def _weighted_sample(pts: DataFrame, dim: int, seed: int, rows: int) -> dict:
     share = F.when(F.col("_v") > 0, away / F.col("_v")).otherwise(1.0)
     chance = F.least(F.lit(1.0), F.lit(0.5 * rows) * (1 + share) / F.col("_n"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "_rid"), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    drawn = join_small(pts, stats, "_g").select("_g", F.array(*x).alias("_p"), chance.alias("_c")).where(draw < F.col("_c"))
+    drawn = join_small(pts, stats, "_g").select("_g", "_rid", F.array(*x).alias("_p"), chance.alias("_c")).where(draw < F.col("_c"))
     out: dict = {}
-    for r in drawn.collect():
+    for r in sorted(drawn.collect()):
         points, weights = out.setdefault(r["_g"], ([], []))
         points.append(r["_p"])
         weights.append(1.0 / r["_c"])
@@ -137,6 +144,7 @@ def _reduce_lloyd(partials: DataFrame) -> list:
             F.sum("_n").alias("_n"),
             F.sum("_sse").alias("_sse"),
             vector_to_array(Summarizer.sum(array_to_vector(F.col("_s")))).alias("_s"),
+            F.flatten(F.collect_list("_e")).alias("_e"),
         )
         .collect()
     )
@@ -153,14 +161,45 @@ def coordinates(features_col: str, dim: int, prefix: str = "_x") -> list[Column]
     return [F.expr(f"{features_col}[{i}]").alias(f"{prefix}{i}") for i in range(dim)]
 
 
-def _points_frame(points: DataFrame, group_col: str, features_col: str, dim: int) -> DataFrame:
-    return (
-        points.select(F.col(group_col).cast("string").alias("_g"), *coordinates(features_col, dim))
-        .where(F.col("_g").isNotNull())
-        .withColumn("_rid", F.monotonically_increasing_id())
+def _points_frame(points: DataFrame, group_col: str, features_col: str, dim: int, row_id: str | None = None) -> DataFrame:
+    number = F.monotonically_increasing_id() if row_id is None else F.xxhash64(F.col(row_id))
+    return points.select(F.col(group_col).cast("string").alias("_g"), *coordinates(features_col, dim), number.alias("_rid")).where(
+        F.col("_g").isNotNull()
     )
 
 
+def _reach(margins: np.ndarray | None, moved: float, most_rows: int) -> float:
+    """How far centres may move so that at most ``most_rows`` rows can change sides.
+
+    ``margins`` counts rows per bin of their margins before the centres moved by
+    ``moved``, which changes a margin by twice as much at most.
+    """
+    if margins is None:
+        return 0.0
+    few = int(np.searchsorted(np.cumsum(margins), most_rows, "right"))
+    return max(0.0, LEAST_MARGIN * 2.0 ** (few - 1) / 2 - moved) if few else 0.0
+
+
+def _settle(centres: np.ndarray, sums: np.ndarray, counts: np.ndarray, border: np.ndarray, reach: float, tol: float) -> tuple[np.ndarray, bool]:
+    """Move centres to the means of their rows as long as just ``border`` rows can change sides.
+
+    ``sums`` and ``counts`` describe the other rows.  Returns the centres and
+    whether they have settled: no coordinate moved by more than ``tol`` of itself.
+    """
+    now = centres
+    while True:
+        total, n = sums.copy(), counts.astype(float)
+        if len(border):
+            owner = np.stack([((border - c) ** 2).sum(axis=1) for c in now]).argmin(axis=0)
+            np.add.at(total, owner, border)
+            np.add.at(n, owner, 1)
+        new = np.where(n[:, None] > 0, total / np.maximum(n, 1)[:, None], now)
+        settled = np.allclose(new, now, rtol=tol, atol=1e-12)
+        now = new
+        if settled or np.sqrt(((now - centres) ** 2).sum(axis=1)).max() >= reach:
+            return now, settled
+
+
 def _only(pts: DataFrame, models: dict) -> DataFrame:
     """The rows of groups that still have a model to update.
 
@@ -176,19 +215,23 @@ def fit_profiles(
     features_col: str = "scaled",
     k: int | list[int] = 3,
     seed: int = 42,
-    max_iter: int = 300,
-    tol: float = 1e-4,
+    max_iter: int = 20,
+    tol: float = 1e-5,
     dim: int | None = None,
+    row_id: str | None = None,
 ) -> ProfileModel:
     """Fit k-means for every group value, all groups sharing each pass.
 
     ``points`` holds the group column and an array<double> column of
     ``dim`` elements; persist it first, since every pass reads it.  A list
-    for ``k`` fits one model per (group, k), for sweeps.
+    for ``k`` fits one model per (group, k), for sweeps.  A model is done when no
+    coordinate of its centres moves by more than ``tol`` of its value, or after
+    ``max_iter`` passes.  With the name of an id column as ``row_id``, the fit does
+    not depend on how the rows are partitioned.
     """
     ks = [int(v) for v in (k if isinstance(k, (list, tuple)) else [k])]
     dim = feature_dim(points, features_col) if dim is None else dim
-    pts = _points_frame(points, group_col, features_col, dim)
+    pts = _points_frame(points, group_col, features_col, dim, row_id)
 
     # Two passes draw a sample for all models; its own best fit is the start.
     sample = _weighted_sample(pts, dim, seed, SEED_ROWS)
@@ -196,21 +239,26 @@ def fit_profiles(
     model = {(g, v): _sample_centres(*sample[g], v, rng) for g in sorted(sample) for v in ks}
 
     # Lloyd iterations; converged models drop out of later passes.
-    converged: set = set()
+    active, margins, moved = set(model), {}, {}
     for _ in range(max_iter):
-        active = {key: c for key, c in model.items() if key not in converged}
         if not active:
             break
-        rows = _reduce_lloyd(_only(pts, active).mapInPandas(_lloyd_kernel(active), _LLOYD_SCHEMA))
-        updated = {key: c.copy() for key, c in active.items()}
-        for r in rows:
+        part = {key: model[key] for key in active}
+        reach = {key: _reach(margins.get(key), moved.get(key, 0.0), BORDER_ROWS // len(active)) for key in active}
+        found: dict = {key: (np.zeros(c.shape), np.zeros(len(c)), []) for key, c in part.items()}
+        for r in _reduce_lloyd(_only(pts, part).mapInPandas(_lloyd_kernel(part, reach), _LLOYD_SCHEMA)):
             key = (r["_g"], r["_k"])
-            updated[key][r["_j"]] = np.asarray(r["_s"], dtype=float) / r["_n"]
-        for key, new in updated.items():
-            moved = float(np.max(np.sum((new - active[key]) ** 2, axis=1)))
-            if moved <= tol * tol:
-                converged.add(key)
-            model[key] = new
+            if r["_j"] < 0:
+                margins[key] = np.asarray(r["_s"])
+            else:
+                sums, counts, border = found[key]
+                sums[r["_j"]], counts[r["_j"]] = r["_s"], r["_n"]
+                border += r["_e"]
+        for key, (sums, counts, border) in found.items():
+            model[key], settled = _settle(part[key], sums, counts, np.array(border), reach[key], tol)
+            moved[key] = float(np.sqrt(((model[key] - part[key]) ** 2).sum(axis=1)).max())
+            if settled:
+                active.remove(key)
 
     # Measure the final assignment of every model in one pass, drop centres
     # without a row, and number the others by ascending lexicographic order.
@@ -236,7 +284,7 @@ def group_spread(points: DataFrame, group_col: str = "label", features_col: str
     sums = pts.groupBy("_g").agg(*[F.avg(f"_x{i}").alias(f"_m{i}") for i in range(dim)]).collect()
     one = {(r["_g"], 1): np.array([[r[f"_m{i}"] for i in range(dim)]], dtype=float) for r in sums}
     rows = _reduce_lloyd(pts.mapInPandas(_lloyd_kernel(one), _LLOYD_SCHEMA))
-    return {r["_g"]: (int(r["_n"]), float(r["_sse"])) for r in rows}
+    return {r["_g"]: (int(r["_n"]), float(r["_sse"])) for r in rows if r["_j"] >= 0}
 
 
 def assign_profiles(

@@ -221,20 +221,20 @@ def top_features(spark: SparkSession, folder: str) -> DataFrame:
 def _profiled_points(spark: SparkSession, folder: str):
     df, plan = _cleaning(spark, folder)
     chosen = [r["label"] for r in lab.top_attack_labels(lab.label_counts(df)).collect() if r["n_rows"] >= 3]
-    points = feat.scale_features(prepare.filter_labels(df, chosen), plan).persist(StorageLevel.MEMORY_AND_DISK)
+    points = feat.scale_features(prepare.filter_labels(df, chosen), plan, keep=("flow_uid",)).persist(StorageLevel.MEMORY_AND_DISK)
     return points, plan
 
 
 def fit_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    points, _ = _profiled_points(spark, folder)
-    model = profiles.fit_profiles(points, k=3, seed=42)
+    points, plan = _profiled_points(spark, folder)
+    model = profiles.fit_profiles(points, k=3, seed=42, dim=len(plan.kept), row_id="flow_uid")
     points.unpersist()
     return model.summary(spark, 3)
 
 
 def profile_centroids(spark: SparkSession, folder: str) -> DataFrame:
     points, plan = _profiled_points(spark, folder)
-    model = profiles.fit_profiles(points, k=3, seed=42)
+    model = profiles.fit_profiles(points, k=3, seed=42, dim=len(plan.kept), row_id="flow_uid")
     points.unpersist()
     return model.centroids(spark, plan.kept, 3)
 
@@ -246,7 +246,7 @@ def catalogue_match(spark: SparkSession, folder: str) -> DataFrame:
     traffic; large ones flag a label whose behaviour has moved.
     """
     points, plan = _profiled_points(spark, folder)
-    model = profiles.fit_profiles(points, k=3, seed=42)
+    model = profiles.fit_profiles(points, k=3, seed=42, dim=len(plan.kept), row_id="flow_uid")
     points.unpersist()
     fitted = model.centroids(spark, plan.kept, 3)
     published = sig.signature_centroids(table(spark, folder, SIGNATURES))
@@ -277,9 +277,9 @@ def publish_signatures(spark: SparkSession, folder: str, version: str = "v2026.0
 
 
 def choose_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    points, _ = _profiled_points(spark, folder)
+    points, plan = _profiled_points(spark, folder)
     ks = list(range(2, 9))
-    model = profiles.fit_profiles(points, k=ks, seed=42)
+    model = profiles.fit_profiles(points, k=ks, seed=42, dim=len(plan.kept), row_id="flow_uid")
     spread = profiles.group_spread(points)
     points.unpersist()
     rows = []

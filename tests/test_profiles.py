@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowprofiler.operators import labels, profiles, projection, stability
 from flowprofiler.plans import jobs
+from tests.conftest import data_dir
 
 CENTRES = [(0.0, 0.0), (0.0, 100.0), (100.0, 0.0)]
 
@@ -159,18 +160,41 @@ def test_catalogue_assignment_is_nearest(spark, request, folder):
     assert assigned.where(F.col("distance") < 0).count() == 0
 
 
-def test_centroids_are_means_of_their_rows(spark, small_dir):
-    points, plan = jobs._profiled_points(spark, small_dir)
-    model = profiles.fit_profiles(points, k=3, seed=42)
-    assigned = profiles.assign_profiles(points, model.select(3))
-    rows = assigned.select("label", "profile_id", "scaled").collect()
-    groups = {}
-    for r in rows:
-        groups.setdefault((r["label"], r["profile_id"]), []).append(r["scaled"])
-    for (label, pid), pts in groups.items():
-        mean = np.mean(np.array(pts), axis=0)
-        centre = model.select(3)[label][pid]
-        assert np.allclose(centre, mean, rtol=1e-4, atol=1e-4)
+def test_centroids_are_means_of_their_rows(spark):
+    """Every coordinate, however small, is the mean over the rows nearest to its centre."""
+    points, plan = jobs._profiled_points(spark, data_dir("sf0.1"))
+    centres = profiles.fit_profiles(points, k=3, seed=42, row_id="flow_uid").select(3)
+    assigned = profiles.assign_profiles(points, centres)
+    means = assigned.groupBy("label", "profile_id").agg(F.array(*[F.avg(F.col("scaled")[i]) for i in range(len(plan.kept))]).alias("mean")).collect()
+    points.unpersist()
+    assert len(means) == sum(map(len, centres.values()))
+    for r in means:
+        assert np.allclose(centres[r["label"]][r["profile_id"]], r["mean"], rtol=1e-4, atol=1e-12)
+
+
+@pytest.mark.parametrize("border_rows", [0, 60, 10_000])
+def test_passes_with_border_rows_equal_plain_ones(spark, monkeypatch, border_rows):
+    """Rows settled between the passes give the fit that plain k-means reaches from the same start."""
+    monkeypatch.setattr(profiles, "BORDER_ROWS", border_rows)
+    rng = np.random.default_rng(4)
+    points = {g: rng.normal(size=(700, 3)) * (1, 2, 0.1) for g in "ab"}
+    frame = spark.createDataFrame([(g, i, x.tolist()) for g, p in points.items() for i, x in enumerate(p)], "label string, id int, scaled array<double>")
+    start = {g: p[:4] for g, p in points.items()}
+    monkeypatch.setattr(profiles, "_weighted_sample", lambda pts, *_: {g: (start[g], np.ones(4)) for g in start})
+    monkeypatch.setattr(profiles, "_sample_centres", lambda p, *_: p)
+    found = profiles.fit_profiles(frame.cache(), k=4, max_iter=200, row_id="id").select(4)
+    for g, p in points.items():
+        c = start[g]
+        for _ in range(300):
+            owner = ((p[:, None] - c) ** 2).sum(axis=2).argmin(axis=1)
+            c = np.array([p[owner == j].mean(axis=0) for j in range(4)])
+        assert np.allclose(found[g], c[np.lexsort(c.T[::-1])], rtol=1e-3, atol=1e-4)
+
+
+def test_fit_does_not_depend_on_partitions(spark, small_dir):
+    points, _ = jobs._profiled_points(spark, small_dir)
+    one, other = (profiles.fit_profiles(points.repartition(n), row_id="flow_uid").select(3) for n in (1, 7))
+    assert one.keys() == other.keys() and all(np.allclose(one[g], other[g]) for g in one)
 
 
 def test_axes_match_numpy_pca(spark):

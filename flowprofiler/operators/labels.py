@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowprofiler.operators.joins import join_small
+from flowprofiler.sources.storage import stored
 
 LABEL = "label"
 
@@ -129,17 +130,26 @@ def index_strings(df: DataFrame, col: str = LABEL) -> DataFrame:
     """(value, n_rows, idx): distinct non-NULL values numbered by falling count.
 
     Ties are broken by value in code-point order, as Spark's StringIndexer
-    does.  The ranking window has no partition key, but it runs over the
-    count table, one row per distinct value, after a partially aggregated
-    count; the values are categories (labels, profiles, actions).
+    does.  Values are sorted in ranges, one per task.  A value's index is its
+    place in its range plus the sizes of the ranges before it, so any number of
+    distinct values can be indexed.
     """
     counts = (
         df.where(F.col(col).isNotNull())
         .groupBy(F.col(col).alias("value"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
-    w = Window.orderBy(F.desc("n_rows"), F.asc("value"))
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    order = F.desc("n_rows"), F.asc("value")
+    # An increasing id holds the partition in its upper 31 bits and the place in it in the lower 33.
+    placed = stored(counts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.select("value", "n_rows", F.shiftright("_id", 33).alias("_range"), F.col("_id").bitwiseAND((1 << 33) - 1).alias("_place"))
+    offsets, before = [], 0
+    for r in sorted(placed.groupBy("_range").count().collect()):
+        offsets.append((r["_range"], before))
+        before += r["count"]
+    starts = df.sparkSession.createDataFrame(offsets, "_range bigint, _before bigint")
+    numbered = join_small(placed, starts, "_range", known_rows=len(offsets))
+    return numbered.select("value", "n_rows", (F.col("_before") + F.col("_place")).cast("int").alias("idx"))
 
 
 def encode_indexes(df: DataFrame, dictionary: DataFrame, col: str = LABEL, out: str = "label_idx") -> DataFrame:

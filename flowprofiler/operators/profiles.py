@@ -41,6 +41,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from flowprofiler.operators.kernels import LEAST_MARGIN, score_kernel
 from flowprofiler.operators.kernels import lloyd_kernel as _lloyd_kernel
 from flowprofiler.operators.joins import join_small
+from flowprofiler.sources.storage import stored
 
 # Expected rows of each group in the sample that seeding works on.
 SEED_ROWS = 2000
@@ -399,5 +400,5 @@ def refit_agreement(points: DataFrame, half: str, k: int = 3, seed: int = 42, di
     table = spark.createDataFrame(rows, "label string, n_rows bigint, n_profiles_a int, n_profiles_b int")
     first = assign_profiles(points.where(F.col("label").isin(both)).select("label", "scaled"), {g: centres[f"A{g}"] for g in both})
     second = score_profiles(first.withColumnRenamed("profile_id", "a"), {g: centres[f"B{g}"] for g in both}, keep=("a",), dim=dim)
-    counts = second.groupBy("label", "a", F.col("profile_id").alias("b")).agg(F.count("*").alias("n")).cache()
+    counts = stored(second.groupBy("label", "a", F.col("profile_id").alias("b")).agg(F.count("*").alias("n")))
     return table.join(adjusted_rand(counts), "label", "left")

@@ -8,14 +8,16 @@ profile.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowprofiler.operators.joins import join_small
 from flowprofiler.operators.labels import index_strings, strip_ws
+from flowprofiler.sources.storage import stored
 
 # The seven mitigation actions of the catalogue.
 ACTIONS = (
@@ -165,23 +167,28 @@ def score_by_rules(candidates: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULE
 
 @dataclass
 class Recommender:
-    """A fitted factor model with its profile and action dictionaries."""
+    """The factors of a fitted model: (profile_key, profile_factors) and (action, action_factors)."""
 
-    model: ALSModel
     profiles: DataFrame
     actions: DataFrame
-    n_profiles: int
-    n_actions: int
+    rank: int
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to (profile_key, action) pairs; unknown profiles or actions drop out."""
-        return self.model.transform(_encode(pairs, self.profiles, self.actions, self.n_profiles, self.n_actions)).drop("profile_idx", "action_idx")
+        joined = join_small(join_small(pairs, self.profiles, "profile_key"), self.actions, "action")
+        product = F.expr(" + ".join(f"profile_factors[{i}] * action_factors[{i}]" for i in range(self.rank)))
+        return joined.withColumn("prediction", product).drop("profile_factors", "action_factors")
 
 
-def _encode(pairs: DataFrame, profiles: DataFrame, actions: DataFrame, n_profiles: int, n_actions: int) -> DataFrame:
-    p = profiles.select(F.col("value").alias("profile_key"), F.col("idx").alias("profile_idx"))
-    a = actions.select(F.col("value").alias("action"), F.col("idx").alias("action_idx"))
-    return join_small(join_small(pairs, p, "profile_key", known_rows=n_profiles), a, "action", known_rows=n_actions)
+@contextmanager
+def _factors_released(spark: SparkSession):
+    """Release the factor tables that MLlib leaves in executors' memory after a fit."""
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    yield
+    for number, table in dict(cached()).items():
+        if number not in before and (table.name() or "").startswith(("userFactors", "itemFactors")):
+            table.unpersist()
 
 
 def fit_recommender(
@@ -198,15 +205,14 @@ def fit_recommender(
     Profiles and actions are numbered by falling frequency (ties by name).
     Returns None when there are no ratings.  The dictionaries of profiles and
     actions are broadcast only while they are small.  ``blocks`` is the number
-    of parts in which profiles and actions are factored side by side.
+    of parts in which profiles and actions are factored side by side.  The factors
+    are stored in the shared folder; nothing stays cached.
     """
-    profiles = index_strings(ratings, "profile_key").cache()
-    actions = index_strings(ratings, "action").cache()
-    n_profiles = profiles.count()
-    if n_profiles == 0:
+    profiles = index_strings(ratings, "profile_key").select(F.col("value").alias("profile_key"), F.col("idx").alias("profile_idx"))
+    actions = index_strings(ratings, "action").select(F.col("value").alias("action"), F.col("idx").alias("action_idx"))
+    if profiles.isEmpty():
         return None
-    n_actions = actions.count()
-    indexed = _encode(ratings, profiles, actions, n_profiles, n_actions)
+    indexed = join_small(join_small(ratings, profiles, "profile_key"), actions, "action")
     als = ALS(
         userCol="profile_idx",
         itemCol="action_idx",
@@ -221,8 +227,15 @@ def fit_recommender(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
     )
-    model = als.fit(indexed.select("profile_idx", "action_idx", F.col(rating_col).cast("float").alias(rating_col)))
-    return Recommender(model, profiles, actions, n_profiles, n_actions)
+    with _factors_released(ratings.sparkSession):
+        model = als.fit(indexed.select("profile_idx", "action_idx", F.col(rating_col).cast("float").alias(rating_col)))
+        by_profile = model.userFactors.select(F.col("id").alias("profile_idx"), F.col("features").alias("profile_factors"))
+        by_action = model.itemFactors.select(F.col("id").alias("action_idx"), F.col("features").alias("action_factors"))
+        return Recommender(
+            stored(profiles.join(by_profile, "profile_idx").drop("profile_idx")),
+            stored(actions.join(by_action, "action_idx").drop("action_idx")),
+            rank,
+        )
 
 
 def top_n(scored: DataFrame, score_col: str, n: int = 3, key: str = "profile_key") -> DataFrame:

@@ -11,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowprofiler.operators.joins import BROADCAST_MAX_ROWS, join_small
+from flowprofiler.functions.expressions import quoted
+from flowprofiler.operators.joins import join_small
 from flowprofiler.operators.labels import strip_ws
 from flowprofiler.operators.prepare import STATISTICS_CTE
 
 # A catalogue of at most this many labels also becomes a filter of the flow scan.
 FILTERED_LABELS = 1_000
 
+# Most coordinates of one label for which distances are written out as plain arithmetic;
+# the generated code of a step has a size limit.
+UNROLLED_COORDINATES = 200
+
 LATEST_SIGNATURES_SQL = """
 WITH s AS (
   SELECT model_version, trim(label) AS label, profile_id, feature, coord, published_at
@@ -213,12 +218,45 @@ def score_against_catalogue(
     ``profiles`` comes from :func:`profiles_by_label`.  Labels match exactly (the
     catalogue's labels are trimmed, the flows' are not); flows of other labels
     drop out.  Ties go to the lowest profile id.  Flows meet their label's
-    profiles in a join, so a catalogue of any size can be used; the labels of a
-    short one also filter the scan.
+    profiles in a join, so a catalogue of any size can be used.  That of few
+    labels also filters the scan, and its distances are plain arithmetic in
+    generated code.
     """
-    labels = [r["label"] for r in profiles.select("label").limit(BROADCAST_MAX_ROWS + 1).collect()]
-    known = scaled.where(F.col(label_col).isin(labels)) if len(labels) <= FILTERED_LABELS else scaled
-    joined = join_small(known, profiles.withColumnRenamed("label", label_col), label_col, known_rows=len(labels))
+    few = profiles.limit(FILTERED_LABELS + 1).collect()
+    if len(few) > FILTERED_LABELS:
+        return _nearest_by_lists(scaled, profiles, features_col, label_col)
+    known = scaled.where(F.col(label_col).isin([r["label"] for r in few]))
+    width = max((len(r["profiles"]) for r in few), default=1)
+    positions = sorted({c["position"] for r in few for p in r["profiles"] for c in p["centre"]})
+    if width * len(positions) > UNROLLED_COORDINATES:
+        return _nearest_by_lists(known, profiles, features_col, label_col)
+
+    rows = []
+    for r in few:
+        found = sorted(r["profiles"], key=lambda p: p["profile_id"])
+        coords = [{c["position"]: c["coord"] for c in p["centre"]} for p in found]
+        ids = [p["profile_id"] for p in found]
+        rows.append((r["label"], *(ids + [None] * (width - len(ids))), *(c.get(i) for c in coords + [{}] * (width - len(ids)) for i in positions)))
+    columns = [f"_id{j} int" for j in range(width)] + [f"_c{j}_{i} double" for j in range(width) for i in positions]
+    catalogue = scaled.sparkSession.createDataFrame(rows, ", ".join([f"{quoted(label_col)} string", *columns]))
+    point = quoted(features_col)
+
+    def squares(j: int) -> Column:
+        """Over the profile's own features; NULL where the label has no such profile."""
+        terms = [f"coalesce(({point}[{i}] - _c{j}_{i}) * ({point}[{i}] - _c{j}_{i}), 0D)" for i in positions]
+        return F.expr(f"CASE WHEN _id{j} IS NOT NULL THEN {' + '.join(['0D', *terms])} END").alias(f"_d{j}")
+
+    joined = join_small(known, catalogue, label_col, known_rows=len(rows))
+    own = [F.col(quoted(c)) for c in scaled.columns]
+    measured = joined.select(*own, *[f"_id{j}" for j in range(width)], *map(squares, range(width)))
+    least = F.least(*[F.col(f"_d{j}") for j in range(width)]) if width > 1 else F.col("_d0")
+    measured = measured.withColumn("_least", least)
+    first = F.coalesce(*[F.when(F.col(f"_d{j}") == F.col("_least"), F.col(f"_id{j}")) for j in range(width)])
+    return measured.select(*own, first.alias("profile_id"), F.sqrt("_least").alias("distance"))
+
+
+def _nearest_by_lists(scaled: DataFrame, profiles: DataFrame, features_col: str, label_col: str) -> DataFrame:
+    """The same for a catalogue of any size, whose profiles stay lists of coordinates."""
     point = F.col(features_col)
 
     def candidate(profile: Column) -> Column:
@@ -227,9 +265,10 @@ def score_against_catalogue(
         )
         return F.struct(squares.alias("squares"), profile["profile_id"].alias("profile_id"))
 
+    joined = join_small(scaled, profiles.withColumnRenamed("label", label_col), label_col)
     nearest = joined.withColumn("_nearest", F.array_min(F.transform("profiles", candidate)))
     return nearest.select(
-        *[F.col(f"`{c}`") for c in scaled.columns],
+        *[F.col(quoted(c)) for c in scaled.columns],
         F.col("_nearest.profile_id").cast("int").alias("profile_id"),
         F.sqrt("_nearest.squares").alias("distance"),
     )

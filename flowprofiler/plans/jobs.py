@@ -21,7 +21,7 @@ from flowprofiler.operators import signatures as sig
 from flowprofiler.operators import stability
 from flowprofiler.plans import pipeline
 from flowprofiler.sources import readers, writers
-from flowprofiler.sources.storage import output_folder
+from flowprofiler.sources.storage import output_folder, stored
 
 FLOWS = "flow_records"
 LEGACY = "legacy_flows"
@@ -88,7 +88,7 @@ def index_strings(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_indexes(spark: SparkSession, folder: str) -> DataFrame:
     df = flows(spark, folder)
-    dictionary = lab.index_strings(df, "label").cache()
+    dictionary = lab.index_strings(df, "label")
     encoded = lab.encode_indexes(df.select("flow_uid", "label"), dictionary)
     return lab.decode_indexes(encoded, dictionary).select("flow_uid", "label_idx", "label_decoded")
 
@@ -424,7 +424,7 @@ def score_by_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rule_recommender(spark: SparkSession, folder: str):
-    scored = score_by_rules(spark, folder).cache()
+    scored = stored(score_by_rules(spark, folder))
     return scored, recommend.fit_recommender(scored.select("profile_key", "action", "rating"))
 
 

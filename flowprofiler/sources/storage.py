@@ -6,7 +6,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,3 +43,11 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
     return job_folder(spark, *parts, uuid.uuid4().hex)
 
 
+def stored(table: DataFrame) -> DataFrame:
+    """The table's rows written to the shared checkpoint folder, free of their lineage.
+
+    For small tables that are read several times: nothing stays in executors'
+    memory, and a lost executor loses nothing.
+    """
+    shared_root(table.sparkSession)
+    return table.checkpoint()

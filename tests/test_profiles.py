@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +70,27 @@ def test_index_order(spark):
     assert got == {"c": 0, "a": 1, "b": 2}
 
 
+def test_many_values_are_indexed_in_several_ranges(spark):
+    """Most values are equally frequent, so the ranges have to part them by name."""
+    rng = np.random.default_rng(1)
+    names = [f"v{i}" for i in range(3000)] + [f"v{i}" for i in rng.integers(0, 40, 500)] + [None] * 5
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = labels.index_strings(spark.createDataFrame([(n,) for n in names], "label string"))
+    found = {r["value"]: (r["n_rows"], r["idx"]) for r in table.collect()}
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    counts = Counter(n for n in names if n)
+    assert found == {v: (counts[v], i) for i, v in enumerate(sorted(counts, key=lambda v: (-counts[v], v)))}
+    assert labels.index_strings(spark.createDataFrame([], "label string")).count() == 0
+
+
+@pytest.mark.parametrize("job", ["decode_indexes", "fit_recommender", "recommend_from_ratings", "recommender_backtest", "profile_refit_stability", "fit_profiles"])
+def test_jobs_leave_nothing_cached(spark, small_dir, job):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    assert getattr(jobs, job)(spark, small_dir).count() > 0
+    assert set(cached()) <= before
+
+
 def test_projection_does_not_centre(spark):
     df = spark.createDataFrame([("l", [10.0, 5.0]), ("l", [11.0, 5.0]), ("l", [12.0, 5.0])], "label string, scaled array<double>")
     loadings = projection.fit_projection(df, ["x", "y"])

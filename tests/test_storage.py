@@ -51,9 +51,9 @@ def test_catalogue_scoring_does_not_depend_on_its_size(spark, monkeypatch):
     )
     profiles = signatures.profiles_by_label(centroids, ["x", "y"])
     expected = [("a", 0, 1.0), ("a", 0, 2.0), ("a", 1, 3.0), ("b", 7, 2.0)]  # the tie goes to profile 0
-    for labels, rows in ((1_000, 100_000), (0, 1)):
+    for labels, unrolled in ((1_000, 200), (1_000, 0), (0, 200)):
         monkeypatch.setattr(signatures, "FILTERED_LABELS", labels)
-        monkeypatch.setattr(signatures, "BROADCAST_MAX_ROWS", rows)
+        monkeypatch.setattr(signatures, "UNROLLED_COORDINATES", unrolled)
         got = signatures.score_against_catalogue(flows, profiles).select("label", "profile_id", "distance")
         assert sorted(tuple(r) for r in got.collect()) == expected
 

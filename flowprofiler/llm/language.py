@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from flowprofiler.llm.textbytes import LOWER, byte_table, text_blocks
 
@@ -103,6 +104,8 @@ def learn_languages(labelled: DataFrame, learn_documents: int = LEARN_DOCUMENTS,
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred`` and ``score`` to ``documents``, from the whole ``text`` alone, and drop the text.
 
+    ``documents`` has a column besides ``text``, such as ``doc_id``, and may have any others.
+
     ``score`` is the share of the text's n-grams that the language contains.  A
     null text, a text without a letter, and any text if no language was learned
     give ``und`` with score 0.  Languages that tie go by name.
@@ -117,13 +120,14 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
             for row, data, offsets in text_blocks(batch["text"], b" "):
                 part = batch.slice(row, len(offsets) - 1)
                 shares = np.c_[filters.shares(data, offsets), np.full(part.num_rows, -1.0 if filters.names else 0.0)]
-                best = np.where(part["_letters"].to_numpy(zero_copy_only=False), shares.argmax(axis=1), len(filters.names))
+                best = np.where(part["letters"].to_numpy(zero_copy_only=False), shares.argmax(axis=1), len(filters.names))
                 score = np.maximum(shares[np.arange(len(best)), best], 0)
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in rest), names.take(pa.array(best)), pa.array(score)], [*rest, "lang_pred", "score"])
+                yield pa.RecordBatch.from_arrays([part["document"], names.take(pa.array(best)), pa.array(score)], ["document", "lang_pred", "score"])
 
-    schema = ", ".join(f"`{c}` {documents.schema[c].dataType.simpleString()}" for c in rest)
-    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters")
-    return documents.select(*rest, "text", letters).mapInArrow(kernel, f"{schema}, lang_pred string, score double")
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("letters")
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("document"), "text", letters)
+    schema = StructType([packed.schema["document"], StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return packed.mapInArrow(kernel, schema).select("document.*", "lang_pred", "score")
 
 
 def held_out(parts: int) -> Column:

@@ -102,11 +102,13 @@ def drop_recurring_lines(documents: DataFrame, least_documents: int = 20, fixed_
     lines = parse_lines(texts, words=False).checkpoint()
     recurring = recurring_lines(texts, lines, least_documents, fixed_share).checkpoint()
     gone = lines.join(recurring, "hash").groupBy("row").agg(F.collect_set("line").alias("_gone")).checkpoint()
-    marked = documents.select(*rest, row.alias("_row")).join(gone.withColumnRenamed("row", "_row").hint("shuffle_hash"), "_row", "left")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    worded = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: line.rlike(r"[^ \t-\r]")))
+    # The document travels in one column, so that none of its own can clash with those added here.
+    marked = documents.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("document"), row.alias("row")).join(gone.hint("shuffle_hash"), "row", "left")
+    text = F.col("document.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
+    worded = F.size(F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: line.rlike(r"[^ \t-\r]")))
     return marked.select(
-        *[F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else c for c in rest],
+        *[F.when(F.col("_gone").isNull(), text).otherwise(kept).alias("text") if c == "text" else F.col(f"document.`{c}`") for c in rest],
         worded.cast("long").alias("n_lines"), F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"),
     )
 

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from flowprofiler.llm import language, leaks, licences, likelihood, lines, mixing, quality, repeats, simhash, tokens
+from flowprofiler.llm import infill, language, leaks, licences, likelihood, lines, mixing, periodic, quality, repeats, simhash, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, row long, kept boolean, size string"
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -328,6 +328,29 @@ def test_filters_judge_rows_not_ids(spark, benchmark):
     assert texts(quality.drop_low_quality(frame([(None, "too short"), (5, "too short"), (5, one), (None, two)]))) == sorted([(5, one), (0, two)])
 
 
+def test_columns_named_like_internal_ones(spark, benchmark, tmp_path):
+    """Extra columns may have any name, those that the operators use inside included."""
+    names = "_row _letters _document _key _source _turn _slice _at _times _copy _gone _groups _words document letters row hash line leaf template key learned n words group start bits node root runs frames spans items size target".split()
+    rng = random.Random(6)
+    prose = lambda: " ".join("".join(rng.choices("etaoinshr", k=rng.randint(2, 9))) for _ in range(60))
+    rows = [(i, prose(), "en", "a", *(f"{c}{i}" for c in names)) for i in range(12)]
+    table = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    extra = lambda found: [c for c in names if c in found.columns and {r[c] for r in found.select(f"`{c}`").collect()} != {r[4 + names.index(c)] for r in rows}]
+    for cut in (quality.drop_low_quality(table), simhash.drop_near_duplicates(table), leaks.drop_leaked(table, benchmark), lines.drop_recurring_lines(table)):
+        assert cut.count() == len(rows) and set(table.columns) <= set(cut.columns) and not extra(cut)
+    named = language.identify_languages(table, language.learn_languages(table))
+    assert named.count() == len(rows) and not extra(named)
+    assert mixing.take_mixture(table).columns == table.columns
+    known = spark.createDataFrame(licences.KNOWN[:3], "licence string, text string")
+    infill.write_frames(table, f"{tmp_path}/frames")
+    for found in (
+        quality.judge_quality(table), simhash.near_duplicates(table), leaks.find_leaks(table, benchmark), mixing.schedule_mixture(table), tokens.store_tokens(table),
+        likelihood.score_documents(table.withColumn("learn", F.lit(True))), licences.find_licences(table, known), periodic.collapse_runs(table),
+        infill.rearrange(spark.read.parquet(f"{tmp_path}/frames")), repeats.cut_repeats(table.select(F.col("doc_id").alias("row"), F.col("text").cast("binary").alias("text"))),
+    ):
+        assert found.count() in (0, len(rows))
+
+
 def test_empty_tables(spark, documents, benchmark):
     none = documents.limit(0)
     known = spark.createDataFrame(licences.KNOWN, "licence string, text string")

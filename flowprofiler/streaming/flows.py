@@ -48,15 +48,18 @@ def run_until_caught_up(writer: DataStreamWriter, path: str | None = None) -> St
     return query
 
 
-def _overwrite_each_batch(path: str):
-    """A foreachBatch sink that replaces the table at ``path`` with the batch.
+def _publish_each_batch(root: str):
+    """A foreachBatch sink that adds the batch as a snapshot of its own below ``root``.
 
-    Used with complete output mode, where every batch is the whole result:
-    replaying a batch after a failure rewrites the same table.
+    Used with complete output mode, where every batch is the whole result, one
+    small row for each group.  Readers take the last complete snapshot
+    (``writers.latest_snapshot``), so a write that fails half-way hides
+    nothing.  A replayed batch keeps the snapshot it has completed before.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(path)
+        if epoch_id not in snapshot_numbers(batch.sparkSession, root):
+            batch.coalesce(1).write.mode("overwrite").parquet(f"{root}/snapshot-{epoch_id:08d}")
 
     return write
 
@@ -126,8 +129,8 @@ def label_counts(
 ) -> StreamingQuery:
     """Running flow counts per exact label (NULL its own group).
 
-    The counts live in the checkpointed state store; after every micro-batch
-    the complete count table replaces the one at ``table``.
+    The counts live in the checkpointed state store; every micro-batch adds the
+    complete count table as a snapshot below ``table``.
     """
     counts = flow_stream(spark, source, schema, files_per_batch).groupBy("label").agg(
         F.count(F.lit(1)).alias("n_rows")
@@ -135,7 +138,7 @@ def label_counts(
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(table))
+        .foreachBatch(_publish_each_batch(table))
     )
     return run_until_caught_up(writer)
 
@@ -181,7 +184,10 @@ def profile_counts(
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Running (label, profile_id, n_rows, max_distance) of arriving flows, in checkpointed state."""
+    """Running (label, profile_id, n_rows, max_distance) of arriving flows, in checkpointed state.
+
+    Every micro-batch adds the complete table as a snapshot below ``table``.
+    """
     stream = assigned_stream(flow_stream(spark, source, schema, files_per_batch), plan, catalogue)
     counts = stream.groupBy("label", "profile_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("distance").alias("max_distance")
@@ -189,7 +195,7 @@ def profile_counts(
     writer = (
         counts.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_overwrite_each_batch(table))
+        .foreachBatch(_publish_each_batch(table))
     )
     return run_until_caught_up(writer)
 

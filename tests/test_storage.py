@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from flowprofiler.operators import signatures
@@ -40,6 +42,32 @@ def test_window_sums_survive_merging(spark, tmp_path):
     assert got == {(start, "a"): (5, 0 + 1 + 3 + 4 + 6), (later, "a"): (2, 2 + 5), (start, None): (7, 14.0)}
 
 
+def test_running_counts_stay_readable_when_a_write_fails(spark, tmp_path, monkeypatch):
+    """Made-up arrivals: the second batch fails half-way, readers keep the first one's counts, and a restart completes it."""
+    source, table, checkpoint = (str(tmp_path / name) for name in ("in", "counts", "checkpoint"))
+    arrive = lambda labels: spark.createDataFrame([(x,) for x in labels], "label string").coalesce(1).write.mode("append").parquet(source)
+    counts = lambda: {r["label"]: r["n_rows"] for r in writers.latest_snapshot(spark, table).collect()}
+    arrive("aab")
+    schema = spark.read.parquet(source).schema
+    streams.label_counts(spark, source, schema, table, checkpoint)
+    assert counts() == {"a": 2, "b": 1}
+
+    arrive("bc")
+    def failing(root):
+        def write(batch, epoch_id):
+            batch.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{root}/snapshot-{epoch_id:08d}")
+            raise RuntimeError("the writer died")
+
+        return write
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(streams, "_publish_each_batch", failing)
+        streams.label_counts(spark, source, schema, table, checkpoint)
+    assert counts() == {"a": 2, "b": 1}
+    streams.label_counts(spark, source, schema, table, checkpoint)
+    assert counts() == {"a": 2, "b": 2, "c": 1}
+
+
 def test_catalogue_scoring_does_not_depend_on_its_size(spark, monkeypatch):
     centroids = spark.createDataFrame(
         [("a", 0, ["x", "y"], [0.0, 0.0]), ("a", 1, ["x", "y"], [4.0, 0.0]), ("b", 7, ["gone", "y"], [9.0, 1.0])],

@@ -59,7 +59,7 @@ def fit_label_tree(
     sample = training_sample(df.where(F.col(label).isNotNull()), fraction=fraction, seed=seed, key=key)
     # The sample is read by the label indexer, the split finder and the
     # binning pass; persisting it makes that one scan of the flows.
-    points = sample.select(F.col(label).alias("label"), _feature_vector(features)).persist(StorageLevel.MEMORY_AND_DISK)
+    points = sample.select(F.col(label).alias("label"), feature_vector(features)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         indexed = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="frequencyDesc").fit(points)
         if len(indexed.labels) < 2 or not features:
@@ -73,7 +73,8 @@ def fit_label_tree(
         points.unpersist()
 
 
-def _feature_vector(features: list[tuple[str, DataType]]) -> Column:
+def feature_vector(features: list[tuple[str, DataType]]) -> Column:
+    """The ``features`` column that trees read; missing and non-finite values are 0."""
     return array_to_vector(F.array(*[filled(n, t) for n, t in features])).alias("features")
 
 
@@ -101,7 +102,7 @@ def predict_labels(df: DataFrame, features: list[tuple[str, DataType]], key: str
     if not names and not df.isEmpty():
         raise ValueError("no flow in the training sample has a label")
     trained = F.col("label").isNotNull() & (training_draw(seed, key) < F.lit(float(fraction)))
-    rows = df.select(key, trained.alias("trained"), "label", _feature_vector(features))
+    rows = df.select(key, trained.alias("trained"), "label", feature_vector(features))
     number = F.lit(0)
     if tree is not None:
         rows, number = tree.transform(rows), F.col("prediction").cast("int")

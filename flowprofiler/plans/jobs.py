@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprofiler.functions.expressions import filled, hashed_uniform
+from flowprofiler.operators import activity, captures, outliers
 from flowprofiler.operators import features as feat
 from flowprofiler.operators import labels as lab
 from flowprofiler.operators import prepare, profiles, projection, ratings, recommend, report, sampling
@@ -267,6 +268,17 @@ def profile_refit_stability(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def profile_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Flows far from the centre of their own profile, and the feature that sets each apart: leads to new variants."""
+    points, plan = _profiled_points(spark, folder)
+    model = profiles.fit_profiles(points, k=3, seed=42, dim=len(plan.kept), row_id="flow_uid")
+    points.unpersist()
+    centroids = model.centroids(spark, plan.kept, 3)
+    rows = flows(spark, folder).select("flow_uid", plan.label, plan.filled_array().alias("features"), plan.scaled_array().alias("scaled"))
+    scored = sig.score_against_catalogue(rows, sig.profiles_by_label(centroids, plan.kept))
+    return outliers.profile_outliers(scored, centroids, plan.kept)
+
+
 def publish_signatures(spark: SparkSession, folder: str, version: str = "v2026.04") -> DataFrame:
     """The centroid catalogue with profiles fitted on the current flows as a new version.
 
@@ -652,3 +664,45 @@ def family_vs_label_stability(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_flow_parquet(spark: SparkSession, folder: str) -> DataFrame:
     out = output_folder(spark, "ingest_flow_parquet", folder)
     return writers.ingest_flows(spark, f"{folder.rstrip('/')}/{FLOWS}.parquet", out, format="parquet")
+
+
+# --- several captures, and activity over time --------------------------------------------------
+
+
+def _merged_captures(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    merged, unreadable = captures.merge_captures(flows(spark, folder), flows(spark, folder, LEGACY))
+    out = output_folder(spark, job, folder)
+    writers.write_table(unreadable, f"{out}/unreadable")
+    writers.write_table(merged, f"{out}/flows")
+    return spark.read.parquet(f"{out}/flows")
+
+
+def merge_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Both flow exports as one collection, for a profiling run over all captures.
+
+    Stored under the job's output folder, beside the rows whose timestamp cannot be read.
+    """
+    return _merged_captures(spark, folder, "merge_captures")
+
+
+def cross_capture_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether an attack detector trained on one capture also works on the other."""
+    return captures.cross_capture_detection(_merged_captures(spark, folder, "cross_capture_detection"))
+
+
+def attack_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """The incident timeline: when each attack on each host began and ended, its sources and traffic."""
+    return activity.attack_episodes(flows(spark, folder))
+
+
+def add_host_context(spark: SparkSession, folder: str) -> DataFrame:
+    """What the source and target of every flow did in the minute before it.
+
+    The flows with these columns added are stored under the job's output folder.
+    """
+    df = flows(spark, folder)
+    context = activity.host_context(df)
+    once = captures.distinct_flows(df, "flow_uid", [c for c in df.columns if c != "flow_uid"])
+    out = output_folder(spark, "add_host_context", folder)
+    writers.write_table(once.join(context, "flow_uid"), out)
+    return spark.read.parquet(out).select(*context.columns)

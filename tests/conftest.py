@@ -5,6 +5,7 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -65,7 +66,9 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 def normalized(value, digits: int = 6):
     if isinstance(value, float):
-        return round(value, digits)
+        return round(value, digits) if value == value else "NaN"  # NaN differs from itself
+    if isinstance(value, dt.datetime) and value.tzinfo:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, (list, tuple)):
         return tuple(normalized(v, digits) for v in value)
     if hasattr(value, "asDict"):

@@ -23,12 +23,10 @@ def profile_outliers(scored: DataFrame, centroids: DataFrame, names: list[str] |
     usual = scored.groupBy("label", "profile_id").agg(limit.alias("limit"), means.alias("means"))
     usual = usual.join(centroids.select("label", "profile_id", "centroid"), ["label", "profile_id"])
     far = join_small(scored, usual, ["label", "profile_id"]).where(F.col("distance") > F.col("limit"))
-    apart = F.array_min(F.array(*[
-        F.struct(
-            (-F.abs(F.col("scaled")[i] - F.col("centroid")[i])).alias("rank"), F.lit(name).alias("feature"),
-            F.col("features")[i].alias("value"), F.col("means")[i].alias("profile_mean"),
-        )
-        for i, name in enumerate(names)
-    ]))
+    # Only outliers get here, so a lambda is fast enough.
+    described = F.arrays_zip(F.array(*map(F.lit, names)).alias("feature"), F.col("features").alias("value"), "scaled", "centroid", "means")
+    apart = F.array_min(F.transform(described, lambda f: F.struct(
+        (-F.abs(f["scaled"] - f["centroid"])).alias("rank"), f["feature"].alias("feature"), f["value"].alias("value"), f["means"].alias("profile_mean")
+    )))
     found = far.select(key, "label", "profile_id", "distance", apart.alias("apart")).dropDuplicates([key])
     return found.select(key, "label", "profile_id", "distance", "apart.feature", "apart.value", "apart.profile_mean")

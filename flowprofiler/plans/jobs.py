@@ -219,11 +219,12 @@ def top_features(spark: SparkSession, folder: str) -> DataFrame:
 # --- profiles fitted on the flows ----------------------------------------------------
 
 
-def _profiled_points(spark: SparkSession, folder: str):
+def _profiled_points(spark: SparkSession, folder: str, originals: bool = False):
+    """Persisted scaled flows of the profiled labels; with ``originals``, their cleaned ``features`` too."""
     df, plan = _cleaning(spark, folder)
     chosen = [r["label"] for r in lab.top_attack_labels(lab.label_counts(df)).collect() if r["n_rows"] >= 3]
-    points = feat.scale_features(prepare.filter_labels(df, chosen), plan, keep=("flow_uid",)).persist(StorageLevel.MEMORY_AND_DISK)
-    return points, plan
+    columns = ["flow_uid", plan.label, plan.scaled_array().alias("scaled")] + originals * [plan.filled_array().alias("features")]
+    return prepare.filter_labels(df, chosen).select(*columns).persist(StorageLevel.MEMORY_AND_DISK), plan
 
 
 def fit_profiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -270,13 +271,12 @@ def profile_refit_stability(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Flows far from the centre of their own profile, and the feature that sets each apart: leads to new variants."""
-    points, plan = _profiled_points(spark, folder)
+    points, plan = _profiled_points(spark, folder, originals=True)
     model = profiles.fit_profiles(points, k=3, seed=42, dim=len(plan.kept), row_id="flow_uid")
+    scored = profiles.assign_profiles(points, model.select(3))
+    found = stored(outliers.profile_outliers(scored, model.centroids(spark, plan.kept, 3), plan.kept))
     points.unpersist()
-    centroids = model.centroids(spark, plan.kept, 3)
-    rows = flows(spark, folder).select("flow_uid", plan.label, plan.filled_array().alias("features"), plan.scaled_array().alias("scaled"))
-    scored = sig.score_against_catalogue(rows, sig.profiles_by_label(centroids, plan.kept))
-    return outliers.profile_outliers(scored, centroids, plan.kept)
+    return found
 
 
 def publish_signatures(spark: SparkSession, folder: str, version: str = "v2026.04") -> DataFrame:

@@ -8,7 +8,9 @@ by how well it and its longer contexts have coded the training texts.
 
 The counts grow with the corpus, but what a byte costs depends only on it and its
 context.  So each distinct context and byte is priced once, and texts are scored
-by adding prices.  Next to that score stands a plain word-frequency baseline.
+by adding prices.  One pass over the texts adds the most frequent ones, which every
+task holds; the others are joined.  Next to that score stands a plain word-frequency
+baseline.
 """
 
 from __future__ import annotations
@@ -17,14 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprofiler.llm.language import held_out
 from flowprofiler.llm.textbytes import LOWER, NOT_SPACE, HashTable, find_words, prefix_hashes, span_hashes, text_blocks
 
 DEPTH = 5  # preceding bytes in the longest context
-PRICED_AT_ONCE = 4_000_000  # prices a task holds; more are handled in further passes
+COMMON_EVENTS = 4_000_000  # most bytes in context whose prices every task holds; all others are joined
 COMMON_WORDS = 2_000_000  # most words whose counts every task holds; all others are joined
 _U = np.uint64
 _PAD = b"\0" * DEPTH
@@ -161,22 +163,22 @@ def _long_levels(codes: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, di
     return bits, levels
 
 
-def _whole_partition(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    table = pa.Table.from_batches(list(batches), pa.schema([("key", pa.int64()), ("learned", pa.int64())]))
-    return table["key"].to_numpy().view(_U), table["learned"].to_numpy()
+def _whole_partition(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    table = pa.Table.from_batches(list(batches), pa.schema([(name, pa.int64()) for name in ("key", "learned", "seen")]))
+    return table["key"].to_numpy().view(_U), table["learned"].to_numpy(), table["seen"].to_numpy()
 
 
 def price_events(events: DataFrame) -> DataFrame:
-    """``key`` and ``price``, the log10 probability of the byte in its context, for every event.
+    """``key``, ``seen`` and ``price``, the log10 probability of the byte in its context, for every event.
 
     Events that share their last two context bytes are priced in one task.  Only
     the sums for contexts of one byte, at most 65,280 rows, pass through the
     driver, which works out the two shortest lengths for all tasks.
     """
-    events = events.select("key", "learned").repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF))
+    events = events.select("key", "learned", "seen").repartition(F.shiftright("key", 8).bitwiseAND(0xFFFF))
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, learned = _whole_partition(batches)
+        codes, learned, _ = _whole_partition(batches)
         if len(codes):
             level = _long_levels(codes, learned)[1][2]
             top = _Level(_shorter(level.keys, 1), level.counts, None)
@@ -190,7 +192,7 @@ def price_events(events: DataFrame) -> DataFrame:
     short = {depth: (level.keys, level.counts, level.own_share) for depth, level in ((1, one), (0, none))}
 
     def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, learned = _whole_partition(batches)
+        codes, learned, seen = _whole_partition(batches)
         if not len(codes):
             return
         bits, levels = _long_levels(codes, learned)
@@ -205,46 +207,70 @@ def price_events(events: DataFrame) -> DataFrame:
             deeper = longer_seen if depth < DEPTH else np.zeros(len(nodes), bool)
             mixed = np.where(deeper, own[at] * here + (1 - own[at]) * mixed, here)
             longer_seen = total > 0
-        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(np.log10(mixed).reshape(-1, 8).sum(axis=1))], ["key", "price"])
+        total = np.log10(mixed).reshape(-1, 8).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(seen), pa.array(total)], ["key", "seen", "price"])
 
-    return events.mapInArrow(price, "key long, price double")
+    return events.mapInArrow(price, "key long, seen long, price double")
 
 
-def _add_scores(documents: DataFrame, prices: pa.Table, words: pa.Table | None) -> DataFrame:
-    """Add each text's events priced in ``prices`` to ``score``; with ``words``, also its word counts."""
-    context = documents.sparkSession.sparkContext
-    held = context.broadcast((HashTable(prices["key"].to_numpy().view(_U)), np.r_[prices["price"].to_numpy(), 0.0]))
-    common = words is not None and context.broadcast((HashTable(words["key"].to_numpy().view(_U)), np.r_[words["learned"].to_numpy(), 0]))
+def _common_events(prices: DataFrame) -> int:
+    """The least power of two such that at most ``COMMON_EVENTS`` events were seen so often."""
+    sizes = dict(prices.groupBy((F.length(F.bin("seen")) - 1).alias("power")).count().collect())
+    power, held = max(sizes, default=0) + 1, 0
+    while power > 0 and held + sizes.get(power - 1, 0) <= COMMON_EVENTS:
+        power -= 1
+        held += sizes.get(power, 0)
+    return 1 << power
+
+
+class _Sums:
+    """Per text of a batch, sums over the keys of a held table, and the keys that it does not hold."""
+
+    def __init__(self):
+        self.sums, self.missing, self.ends = [], [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+
+    def add(self, keys: np.ndarray, rows: np.ndarray, first: np.ndarray, *values: np.ndarray) -> None:
+        """``rows`` holds each key's row in the table, or -1; ``first`` each text's first key."""
+        running = lambda v: np.r_[0, np.cumsum(v)][first]
+        self.sums.append([np.diff(running(v)) for v in values])
+        self.missing.append(keys[rows < 0].view(np.int64))
+        self.ends.append(self.ends[-1][-1] + running(rows < 0)[1:])
+
+    def columns(self) -> list[pa.Array]:
+        """The sums, and the list of missing keys."""
+        sums = [np.concatenate(v) for v in zip(*self.sums)]
+        lists = pa.LargeListArray.from_arrays(pa.array(np.concatenate(self.ends)), pa.array(np.concatenate(self.missing)))
+        return [*map(pa.array, sums), lists.cast(pa.list_(pa.int64()))]
 
-    def sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-        return np.diff(np.r_[0, np.cumsum(values)][first])
+
+def _add_common(documents: DataFrame, prices: pa.Table, words: pa.Table) -> DataFrame:
+    """Each text's sums over the given events and words, and lists of its other ones."""
+    context = documents.sparkSession.sparkContext
+    held = [
+        context.broadcast((HashTable(t["key"].to_numpy().view(_U)), np.r_[t[value].to_numpy(), 0]))
+        for t, value in ((prices, "price"), (words, "learned"))
+    ]
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, price = held.value
-        for batch in batches:
-            score = []
-            for row, data, offsets in text_blocks(batch["text"], _PAD):
+        (events, price), (known_words, counts) = (h.value for h in held)
+        for batch in filter(len, batches):
+            by_event, by_word = _Sums(), _Sums()
+            for _, data, offsets in text_blocks(batch["text"], _PAD):
                 codes, first = _events(data, offsets)
-                score.append(sums(price[table.find(codes)], first))
-            columns = [batch["doc_id"], pa.array(np.concatenate(score or [np.zeros(0)]))]
-            if common:
-                counts, known, logs, rare, ends = [], [], [], [], [np.zeros(1, np.int64)]
-                for row, data, offsets in text_blocks(batch["text"], b" "):
-                    hashes, first = _words(data, offsets)
-                    at = common.value[0].find(hashes)
-                    learned = common.value[1][at]
-                    counts.append(np.diff(first))
-                    known.append(sums(learned > 0, first))
-                    logs.append(sums(np.log10(learned + 1.0), first))
-                    rare.append(hashes[at < 0].view(np.int64))
-                    ends.append(ends[-1][-1] + np.r_[0, np.cumsum(at < 0)][first[1:]])
-                joined = lambda parts: np.concatenate(parts or [np.zeros(0, np.int64)])
-                columns += [*map(pa.array, map(joined, (counts, known, logs))), pa.ListArray.from_arrays(pa.array(joined(ends).astype(np.int32)), pa.array(joined(rare)))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "n_words", "known", "logs", "rare"][: len(columns)])
+                at = events.find(codes)
+                by_event.add(codes, at, first, price[at])
+            for _, data, offsets in text_blocks(batch["text"], b" "):
+                hashes, first = _words(data, offsets)
+                at = known_words.find(hashes)
+                learned = counts[at]
+                by_word.add(hashes, at, first, np.ones(len(at), np.int64), (learned > 0).astype(np.int64), np.log10(learned + 1.0))
+            columns = [batch["doc_id"], *by_event.columns(), *by_word.columns()]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "score", "rare_events", "n_words", "known", "logs", "rare_words"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    more = ", n_words long, known long, logs double, rare array<long>" if common else ""
-    return documents.select("doc_id", "text").mapInArrow(kernel, f"doc_id {kind}, score double{more}")
+    return documents.select("doc_id", "text").mapInArrow(
+        kernel, f"doc_id {kind}, score double, rare_events array<long>, n_words long, known long, logs double, rare_words array<long>"
+    )
 
 
 def score_documents(documents: DataFrame) -> DataFrame:
@@ -263,27 +289,24 @@ def score_documents(documents: DataFrame) -> DataFrame:
     total, distinct = total + ends, distinct + (ends > 0)
 
     prices = price_events(events).checkpoint()
-    passes = 1 + prices.count() // PRICED_AT_ONCE
+    least = _common_events(prices)
     # No more than COMMON_WORDS words can each make up so large a part of all words.
     common = words.where(F.col("seen") * COMMON_WORDS >= seen).select("key", "learned").toArrow()
-    in_pass = lambda i: prices.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == i).toArrow()
-    # Passes are joined by ``doc_id`` and text together: equal ones have equal scores, and neither needs to be unique or known.
-    texts = documents.select(F.struct("doc_id", F.xxhash64("doc_id", "text").alias("text_key")).alias("doc_id"), "text")
-    row = F.monotonically_increasing_id().alias("_row")
-    scored = _add_scores(texts, in_pass(0), common).checkpoint().select("doc_id.*", *"score n_words known logs rare".split(), row)
-    for i in range(1, passes):
-        more = _add_scores(texts, in_pass(i), None).groupBy(F.col("doc_id.text_key").alias("text_key")).agg(F.max("score").alias("_more"))
-        scored = scored.join(more, "text_key").withColumn("score", F.col("score") + F.col("_more")).drop("_more")
-
-    rare = scored.select("_row", F.explode("rare").alias("key")).join(words.where("learned > 0"), "key")
-    rare = rare.groupBy("_row").agg(F.count("*").alias("_known"), F.sum(F.log10(F.col("learned") + 1.0)).alias("_logs"))
+    scored = _add_common(documents, prices.where(F.col("seen") >= least).select("key", "price").toArrow(), common).checkpoint()
+    scored = scored.withColumn("_row", F.monotonically_increasing_id())
+
+    def joined(keys: str, table: DataFrame, *sums: Column) -> DataFrame:
+        return scored.select("_row", F.explode(keys).alias("key")).join(table, "key").groupBy("_row").agg(*sums)
+
+    rare_events = joined("rare_events", prices.where(F.col("seen") < least), F.sum("price").alias("_price"))
+    rare_words = joined("rare_words", words.where("learned > 0"), F.count("*").alias("_known"), F.sum(F.log10(F.col("learned") + 1.0)).alias("_logs"))
     tokens = F.col("n_words") + 1
-    return scored.join(rare, "_row", "left").select(
+    return scored.join(rare_events, "_row", "left").join(rare_words, "_row", "left").select(
         "doc_id", tokens.alias("n_tokens"),
         (F.col("known") + F.coalesce("_known", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("_logs", F.lit(0.0)) + float(np.log10(ends + 1)) - tokens * float(np.log10(total + distinct + 1))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("_price", F.lit(0.0))).alias("score"),
     )
 
 

@@ -226,9 +226,9 @@ def test_repeats(documents, rows):
     assert any(r["n_removed"] for r in found.values())
 
 
-@pytest.mark.parametrize("priced_at_once", [likelihood.PRICED_AT_ONCE, 3000])
-def test_likelihood(documents, rows, monkeypatch, priced_at_once):
-    monkeypatch.setattr(likelihood, "PRICED_AT_ONCE", priced_at_once)
+@pytest.mark.parametrize("common_events", [likelihood.COMMON_EVENTS, 3000])
+def test_likelihood(documents, rows, monkeypatch, common_events):
+    monkeypatch.setattr(likelihood, "COMMON_EVENTS", common_events)
     learn = {r[0]: r[0] % 7 != 0 for r in rows}
     found = by_id(likelihood.score_documents(documents.withColumn("learn", F.col("doc_id") % 7 != 0)))
     words = {r[0]: [*WORDS.findall(lower(r[1] or "")), "\n"] for r in rows}
@@ -244,19 +244,21 @@ def test_likelihood(documents, rows, monkeypatch, priced_at_once):
     assert bits and max(bits) < 4  # against 8 without a model
 
 
-def test_likelihood_in_passes_needs_no_unique_ids(spark, monkeypatch):
+@pytest.mark.parametrize("common_events", [0, 40])
+def test_joined_prices_give_the_same_scores(spark, monkeypatch, common_events):
+    """Also for texts without an id of their own."""
     rows = [(None, "one text without an id", True), (None, "another", True), (4, "two texts share this id", True), (4, "short", True), (4, "short", True)]
     table = spark.createDataFrame(rows, "doc_id long, text string, learn boolean")
     scores = lambda: sorted((r["doc_id"] or 0, r["n_tokens"], r["score"]) for r in likelihood.score_documents(table).collect())
     whole = scores()
-    monkeypatch.setattr(likelihood, "PRICED_AT_ONCE", 40)
+    monkeypatch.setattr(likelihood, "COMMON_EVENTS", common_events)
     assert [x for row in scores() for x in row] == pytest.approx([x for row in whole for x in row])
 
 
 def test_context_tree_prices_are_probabilities(spark):
     """All bytes that can follow one context share a probability of at most one."""
-    codes = [(b << 0 | sum(ord(c) << 8 * (i + 1) for i, c in enumerate("abcde")), 5 if b < 3 else 0) for b in range(256)]
-    prices = likelihood.price_events(spark.createDataFrame(codes, "key long, learned long")).collect()
+    codes = [(b << 0 | sum(ord(c) << 8 * (i + 1) for i, c in enumerate("abcde")), 5 if b < 3 else 0, 5) for b in range(256)]
+    prices = likelihood.price_events(spark.createDataFrame(codes, "key long, learned long, seen long")).collect()
     assert sum(10 ** r["price"] for r in prices) == pytest.approx(1.0)
 
 

@@ -15,7 +15,8 @@ from flowprofiler.operators.captures import distinct_flows
 from flowprofiler.sources.storage import stored
 
 SECOND = 1_000_000  # times are in microseconds
-SLICE = 10 * SECOND  # running counts of a host are continued from slice to slice of this length
+SLICE = 300 * SECOND  # a host's flows in one slice of this length are put in order together
+LOTS = 4096  # slices are dealt into so many lots, each with one running sum
 
 ATTACK_EPISODES_SQL = """
 WITH flows AS (
@@ -100,36 +101,47 @@ def attack_episodes(flows: DataFrame, key: str = "flow_uid", pause: int = 600 *
     )
 
 
-def _recent_counts(flows: DataFrame, key: str, host: str, total: str, distinct: dict[str, str], span: int) -> DataFrame:
-    """``key`` and, over the flows of the same ``host`` in the last ``span``, their number and distinct values.
+def _seen_times(flows: DataFrame, keys: list[str], span: int) -> DataFrame:
+    """When there is a flow with the same ``keys`` in the last ``span``: ``keys``, ``since``, and ``until``, the first moment without.
 
-    ``total`` names the number of flows; ``distinct`` maps further names to columns.
-    A flow counts from its time until ``span`` later, and a value from the start of a
-    spell of flows with it until ``span`` after the spell's last.  So each count is a
-    running sum of such beginnings and ends.
+    Flows in one slot of length ``span`` are near enough to each other to be one such
+    time.  It ends early where the next slot's begins, so the times of equal keys never
+    overlap.  Every flow is therefore counted in its own slot and announced to the one before.
     """
-    names = [total, *distinct]
+    rows = flows.select(*keys, "started", F.explode(F.array(F.lit(0), F.lit(1))).alias("ahead"))
+    own, following = (F.when(F.col("ahead") == i, F.col("started")) for i in (0, 1))
+    slots = rows.groupBy(*keys, (F.floor(F.col("started") / span) - F.col("ahead")).alias("slot")).agg(
+        F.min(own).alias("since"), F.max(own).alias("last"), F.min(following).alias("next")
+    )
+    return slots.where("since IS NOT NULL").select(*keys, "since", F.least(F.col("last") + span + 1, "next").alias("until"))
+
+
+def _recent_counts(flows: DataFrame, key: str, host: str, total: str, distinct: dict[str, DataFrame], span: int) -> DataFrame:
+    """``key`` and, over the flows of the same ``host`` in the last ``span``, their number and distinct values.
 
-    def change(name: str, by: int) -> list[Column]:
-        return [F.lit(by if n == name else 0).cast("long").alias(n) for n in names]
+    ``total`` names the number of flows; ``distinct`` maps further names to the times
+    at which each value counts.  A count is a running sum of such times' beginnings and ends.
 
+    Times are cut where a slice ends.  What begins in a slice of a host then ends there,
+    and its changes sum to zero.  So one running sum goes on from slice to slice and from
+    host to host, which saves a window for each of the many hosts with few flows.
+    """
     nobody = F.lit(None).cast(flows.schema[key].dataType).alias(key)
-    over = lambda at: (F.col(at) + span + 1).alias("at")  # the first moment that no longer counts it
-    changes = flows.select(host, F.col("started").alias("at"), key, *change(total, 1))
-    changes = changes.unionByName(flows.select(host, over("started"), nobody, *change(total, -1)))
-    for name, column in distinct.items():
-        spells = spell_slots(flows.withColumn("ended", F.col("started")), [host, column], span)
-        spells = spells.groupBy(host, column, "spell").agg(F.max("ended").alias("ended"))
-        changes = changes.unionByName(spells.select(host, F.col("spell").alias("at"), nobody, *change(name, 1)))
-        changes = changes.unionByName(spells.select(host, over("ended"), nobody, *change(name, -1)))
-
-    changes = changes.withColumn("slice", F.floor(F.col("at") / SLICE))
-    before = Window.partitionBy(host).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    sums = changes.groupBy(host, "slice").agg(*[F.sum(n).alias(n) for n in names])
-    carried = sums.select(host, (F.col("slice") * SLICE).alias("at"), nobody, *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(n) for n in names], "slice")
-    until_now = Window.partitionBy(host, "slice").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    running = changes.unionByName(carried).select(key, *[F.sum(n).over(until_now).alias(n) for n in names])
-    return running.where(F.col(key).isNotNull())
+    times = flows.select(host, key, F.col("started").alias("since"), (F.col("started") + span + 1).alias("until"), F.lit(0).alias("count"))
+    for number, seen in enumerate(distinct.values(), 1):
+        times = times.unionByName(seen.select(host, nobody, "since", "until", F.lit(number).alias("count")))
+
+    first = F.floor(F.col("since") / SLICE)
+    cut = times.select("*", F.explode_outer(F.sequence(first, F.floor((F.col("until") - 1) / SLICE))).alias("slice"))
+    begins = F.struct(
+        F.greatest("since", F.col("slice") * SLICE).alias("at"), F.lit(1).alias("by"), F.when(first.eqNullSafe(F.col("slice")), F.col(key)).alias(key)
+    )
+    ends = F.struct(F.least("until", (F.col("slice") + 1) * SLICE).alias("at"), F.lit(-1).alias("by"), nobody)
+    changes = cut.select(host, "slice", "count", F.explode(F.array(begins, ends)).alias("change")).select(host, "slice", "count", "change.*")
+    changes = changes.withColumn("lot", F.pmod(F.xxhash64(host, "slice"), F.lit(LOTS)))
+    until_now = Window.partitionBy("lot").orderBy(host, "slice", "at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = [F.sum(F.when(F.col("count") == i, F.col("by")).otherwise(0)).over(until_now).alias(n) for i, n in enumerate([total, *distinct])]
+    return changes.select(key, *sums).where(F.col(key).isNotNull())
 
 
 def host_context(flows: DataFrame, key: str = "flow_uid", span: int = 60 * SECOND) -> DataFrame:
@@ -141,8 +153,8 @@ def host_context(flows: DataFrame, key: str = "flow_uid", span: int = 60 * SECON
     """
     once = distinct_flows(flows, key, ["timestamp", "src_ip", "dst_ip", "destination_port"])
     once = stored(once.withColumn("started", F.unix_micros("timestamp")).drop("timestamp"))
-    target = _recent_counts(once, key, "dst_ip", "flows_to_host", {"sources_to_host": "src_ip"}, span)
-    source = _recent_counts(
-        once, key, "src_ip", "flows_from_source", {"hosts_from_source": "dst_ip", "ports_from_source": "destination_port"}, span
-    )
+    pairs = _seen_times(once, ["dst_ip", "src_ip"], span)
+    ports = _seen_times(once, ["src_ip", "destination_port"], span)
+    target = _recent_counts(once, key, "dst_ip", "flows_to_host", {"sources_to_host": pairs}, span)
+    source = _recent_counts(once, key, "src_ip", "flows_from_source", {"hosts_from_source": pairs, "ports_from_source": ports}, span)
     return target.join(source, key)

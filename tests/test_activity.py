@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,6 +63,21 @@ def test_context_borders(spark, part, monkeypatch):
     assert found == [(0, 2, 2, 1, 1, 1), (1, 2, 2, 1, 1, 1), (2, 3, 2, 2, 1, 2), (3, 2, 2, 1, 1, 1), (4, 1, 1, 1, 1, 1)]
 
 
+def test_context_needs_one_running_sum_for_each_side(spark):
+    """Most hosts have few flows, so a window for each host, value and slice would take most of the time."""
+    rng = random.Random(5)
+    rows = [(i, START + dt.timedelta(seconds=rng.choice([rng.uniform(0, 900), rng.randrange(0, 900, 60)])), f"s{rng.randrange(4)}", f"h{rng.randrange(3)}", rng.randrange(3)) for i in range(400)]
+    flows = spark.createDataFrame(rows, "flow_uid long, timestamp timestamp, src_ip string, dst_ip string, destination_port int")
+    found = activity.host_context(flows)
+    assert sum(line.lstrip(" +-:").startswith("Window ") for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines()) == 2
+    expected = []
+    for uid, at, source, target, _ in rows:
+        recent = [r for r in rows if dt.timedelta(0) <= at - r[1] <= dt.timedelta(seconds=60)]
+        to_host, from_source = [r for r in recent if r[3] == target], [r for r in recent if r[2] == source]
+        expected.append((uid, len(to_host), len({r[2] for r in to_host}), len(from_source), len({r[3] for r in from_source}), len({r[4] for r in from_source})))
+    assert sorted(tuple(r) for r in found.collect()) == expected
+
+
 def test_equal_flows_are_no_outliers(spark):
     schema = "flow_uid long, label string, profile_id int, distance double, features array<double>, scaled array<double>"
     rows = [(i, "a", 0, 0.1, [1.0, 1.0], [0.1, 0.1]) for i in range(30)] + [(i, "b", 0, 0.1, [1.0, 1.0], [0.1, 0.1]) for i in range(30, 60)]

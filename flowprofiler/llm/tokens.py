@@ -129,6 +129,9 @@ def _ids(documents: DataFrame, vocabulary, end_id: int, dictionary: bytes | None
                 sizes = np.diff(places) // encoder.dtype.itemsize + 1
                 ids = [content[a:b].to_pybytes() + end for a, b in zip(places[:-1].tolist(), places[1:].tolist())]
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sizes), pa.array(map(pack, ids), pa.binary())], ["doc_id", "n_tokens", "ids"])
+            # A worker process lives on between tasks; it keeps its words, but not the room that batches took.
+            del part, content, ids
+            pa.default_memory_pool().release_unused()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(kernel, f"doc_id {kind}, n_tokens long, ids binary")
